@@ -15,7 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.clock import UTC
-from strata.plans import analytics, layers
+from pyspark.sql import functions as F
+
+from strata.plans import analytics, layers, snapshots
 from strata.session import run_dir, use_utc
 from strata.sources import sinks
 from strata.sources.tables import read_crawl_records, read_landing_batches, read_layer
@@ -125,3 +127,104 @@ def top_brands_by_price(spark: SparkSession, root: str) -> DataFrame:
 def category_distribution(spark: SparkSession, root: str) -> DataFrame:
     pair = layers.brand_category_summary(_silver(spark, root), NOW)
     return analytics.category_distribution(pair)
+
+
+# ---------------------------------------------------------------------------
+# Daily snapshots: one bronze snapshot per run date from the files landed for it.
+# ---------------------------------------------------------------------------
+
+
+def _daily_bronze(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return layers.daily_bronze(read_crawl_records(spark, root), read_landing_batches(spark, root))
+
+
+def _daily_silver(spark: SparkSession, root: str) -> DataFrame:
+    return layers.to_silver(_daily_bronze(spark, root), NOW)
+
+
+def _written_daily_bronze(spark: SparkSession, root: str, name: str) -> tuple[str, DataFrame]:
+    path = f"{run_dir(spark, name)}/bronze"
+    sinks.write_snapshot(_daily_bronze(spark, root), path)
+    return path, read_layer(spark, path)
+
+
+def bronze_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Every run date's bronze snapshot, written partitioned by date and read back."""
+    return _written_daily_bronze(spark, root, "bronze_daily_snapshots")[1]
+
+
+def silver_for_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Silver of the latest run date's snapshot only; the bronze scan is pruned to that date."""
+    latest = read_landing_batches(spark, root).agg(F.max("run_date")).first()[0]
+    path, _ = _written_daily_bronze(spark, root, "silver_for_snapshot")
+    return layers.to_silver(read_layer(spark, path, latest), NOW)
+
+
+def snapshot_gold_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Brand KPIs over all daily snapshots: a product counts once per date it appears."""
+    return layers.brand_summary(_daily_silver(spark, root), NOW)
+
+
+def daily_brand_kpis(spark: SparkSession, root: str) -> DataFrame:
+    out = snapshots.daily_brand_kpis(_daily_silver(spark, root))
+    path = f"{run_dir(spark, 'daily_brand_kpis')}/daily_brand_kpis"
+    sinks.write_snapshot(out, path)
+    return read_layer(spark, path).select(*snapshots.DAILY_BRAND_COLUMNS)
+
+
+def daily_category_kpis(spark: SparkSession, root: str) -> DataFrame:
+    out = snapshots.daily_category_kpis(_daily_silver(spark, root))
+    path = f"{run_dir(spark, 'daily_category_kpis')}/daily_category_kpis"
+    sinks.write_snapshot(out, path)
+    return read_layer(spark, path).select(
+        "ingestion_date", "category_norm", "total_products", "avg_selling_price", "avg_rating",
+        "avg_discount_ratio",
+    )
+
+
+def daily_out_of_stock_rate(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.daily_out_of_stock_rate(_daily_silver(spark, root))
+
+
+def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze suite per snapshot date; appends one pass metric per date."""
+    results = snapshots.daily_quality(_daily_bronze(spark, root))
+    path = f"{run_dir(spark, 'daily_quality_metrics')}"
+    results.write.mode("overwrite").parquet(f"{path}/results")
+    written = spark.read.parquet(f"{path}/results")
+    sinks.write_append(snapshots.daily_pass_metrics(written, NOW), f"{path}/metrics")
+    return written
+
+
+def batch_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return snapshots.batch_quality(read_crawl_records(spark, root), read_landing_batches(spark, root))
+
+
+def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.duplicate_records(read_crawl_records(spark, root), read_landing_batches(spark, root))
+
+
+def ingest_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    return snapshots.ingest_reconciliation(crawl, landing, _daily_bronze(spark, root))
+
+
+def stock_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return snapshots.stock_changes(_daily_bronze(spark, root))
+
+
+def price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Selling-price versions per product, written as the history table and read back."""
+    use_utc(spark)
+    out = snapshots.price_history(read_crawl_records(spark, root))
+    path = f"{run_dir(spark, 'price_history')}/price_history"
+    sinks.write_replace(out, path)
+    return spark.read.parquet(path)
+
+
+def current_products_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Current product table merged from every daily snapshot."""
+    _, bronze = _written_daily_bronze(spark, root, "current_products_upsert")
+    return snapshots.current_products(bronze)

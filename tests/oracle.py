@@ -25,7 +25,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -36,7 +36,9 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple(
+        (x is None, str(type(x)), f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row
+    )
 
 
 def rows_of(spark_df):
