@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.clock import UTC
 from pyspark.sql import functions as F
 
-from strata.plans import analytics, layers, snapshots
+from strata.operators import quality
+from strata.plans import analytics, checks, layers, reports, snapshots
 from strata.session import run_dir, use_utc
 from strata.sources import sinks
 from strata.sources.tables import read_crawl_records, read_landing_batches, read_layer
@@ -228,3 +229,86 @@ def current_products_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current product table merged from every daily snapshot."""
     _, bronze = _written_daily_bronze(spark, root, "current_products_upsert")
     return snapshots.current_products(bronze)
+
+
+# ---------------------------------------------------------------------------
+# Quality suite and reports.
+# ---------------------------------------------------------------------------
+
+CHECK_COLUMNS = checks.CHECK_COLUMNS
+
+
+def _bronze_checks(spark: SparkSession, root: str) -> DataFrame:
+    return checks.bronze_checks(_bronze(spark, root))
+
+
+def bronze_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The four bronze rules with observed counts; publishes the report and pass metric.
+
+    The returned rows are the evaluation that was published.  Failing the job
+    on a FAIL verdict is the gate's role (:func:`strata.plans.refresh.refresh`
+    with ``gate=True``).
+    """
+    base = run_dir(spark, "bronze_quality_checks")
+    results = _bronze_checks(spark, root)
+    results.write.mode("overwrite").parquet(f"{base}/results")
+    frozen = spark.read.parquet(f"{base}/results")
+    quality.write_report(quality.render_report(frozen), f"{base}/report")
+    sinks.write_append(quality.pass_metric(frozen, NOW), f"{base}/metrics")
+    return frozen.select(*CHECK_COLUMNS)
+
+
+def raw_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """The four rules on typed raw records before deduplication (true counts)."""
+    use_utc(spark)
+    return checks.raw_checks(read_crawl_records(spark, root), AS_OF)
+
+
+def bronze_violating_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze rows breaking a row rule, one row per broken rule; writes quarantine and clean sets."""
+    bronze = _bronze(spark, root)
+    base = run_dir(spark, "bronze_violating_rows")
+    checks.violations(bronze).write.mode("overwrite").parquet(f"{base}/quarantine")
+    checks.clean_rows(bronze).write.mode("overwrite").parquet(f"{base}/clean")
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+def dq_report_html(spark: SparkSession, root: str) -> DataFrame:
+    """The HTML verdict report, written as one text file (replacing the last) and read back."""
+    report = quality.render_report(_bronze_checks(spark, root))
+    path = f"{run_dir(spark, 'dq_report_html')}/report"
+    quality.write_report(report, path)
+    return spark.read.text(path, wholetext=True).withColumnRenamed("value", "html")
+
+
+def dq_pass_metric(spark: SparkSession, root: str) -> DataFrame:
+    """The BronzeDQPass metric row, appended to the metric history and read back."""
+    metric = quality.pass_metric(_bronze_checks(spark, root), NOW)
+    path = f"{run_dir(spark, 'dq_pass_metric')}/metrics"
+    sinks.write_append(metric, path)
+    return spark.read.parquet(path)
+
+
+def product_attributes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.product_attributes(_silver(spark, root))
+
+
+def attribute_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.attribute_key_counts(reports.product_attributes(_silver(spark, root)))
+
+
+def brand_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return reports.brand_spelling_variants(read_crawl_records(spark, root))
+
+
+def parse_failure_profile(spark: SparkSession, root: str) -> DataFrame:
+    use_utc(spark)
+    return reports.parse_failure_profile(read_crawl_records(spark, root))
+
+
+def approx_distinct_products_per_brand(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_products_per_brand(read_crawl_records(spark, root))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_price_quantiles_by_category(_silver(spark, root))
