@@ -20,8 +20,13 @@ from pyspark.sql import functions as F
 from strata.operators import quality
 from strata.plans import analytics, checks, layers, reports, snapshots
 from strata.session import run_dir, use_utc
-from strata.sources import sinks
-from strata.sources.tables import read_crawl_records, read_landing_batches, read_layer
+from strata.sources import exports, sinks
+from strata.sources.tables import (
+    read_crawl_records,
+    read_export_files,
+    read_landing_batches,
+    read_layer,
+)
 
 # The run date and audit time that the published queries are pinned to.
 AS_OF = dt.date(2024, 6, 1)
@@ -312,3 +317,48 @@ def approx_distinct_products_per_brand(spark: SparkSession, root: str) -> DataFr
 
 def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_price_quantiles_by_category(_silver(spark, root))
+
+
+# ---------------------------------------------------------------------------
+# Uploaded CSV exports.
+# ---------------------------------------------------------------------------
+
+
+def export_csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every export record as string cells, bound by its own file's header."""
+    return exports.scan_exports(read_export_files(spark, root))
+
+
+def export_header_map(spark: SparkSession, root: str) -> DataFrame:
+    return exports.header_map(read_export_files(spark, root))
+
+
+def export_malformed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records with the wrong field count, written to a quarantine dataset and read back."""
+    bad = exports.malformed_records(read_export_files(spark, root))
+    path = f"{run_dir(spark, 'export_malformed_records')}/quarantine"
+    bad.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def export_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze snapshot for the run date from all export records, written and read back.
+
+    Ties on crawl time and record id go to the later file, then the later record.
+    """
+    use_utc(spark)
+    scanned = exports.scan_exports(read_export_files(spark, root))
+    bronze = layers.to_bronze(
+        scanned, AS_OF, tie_break=[F.col("file_id").desc(), F.col("record_no").desc()]
+    )
+    path = f"{run_dir(spark, 'export_to_bronze')}/bronze"
+    sinks.write_snapshot(bronze, path)
+    return read_layer(spark, path, AS_OF)
+
+
+def transcode_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Rewrite each export as UTF-8 CSV with snake-case headers; return the files read back."""
+    scanned = exports.scan_exports(read_export_files(spark, root))
+    path = f"{run_dir(spark, 'transcode_exports')}/utf8"
+    exports.write_csv_per_file(scanned, path)
+    return exports.read_csv_files(spark, path)
