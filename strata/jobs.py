@@ -18,14 +18,16 @@ from strata.clock import UTC
 from pyspark.sql import functions as F
 
 from strata.operators import quality
-from strata.plans import analytics, checks, layers, reports, snapshots
+from strata import schemas
+from strata.plans import analytics, checks, layers, refresh, reports, snapshots
 from strata.session import run_dir, use_utc
-from strata.sources import exports, sinks
+from strata.sources import catalog, exports, sinks
 from strata.sources.tables import (
     read_crawl_records,
     read_export_files,
     read_landing_batches,
     read_layer,
+    table_path,
 )
 
 # The run date and audit time that the published queries are pinned to.
@@ -362,3 +364,91 @@ def transcode_exports(spark: SparkSession, root: str) -> DataFrame:
     path = f"{run_dir(spark, 'transcode_exports')}/utf8"
     exports.write_csv_per_file(scanned, path)
     return exports.read_csv_files(spark, path)
+
+
+# ---------------------------------------------------------------------------
+# Full refresh, quality gate, resume and catalogue registration.
+# ---------------------------------------------------------------------------
+
+
+def _gold_brand_rows(spark: SparkSession, result) -> DataFrame:
+    return spark.read.parquet(result.paths.gold("brand_summary")).select(*schemas.GOLD_BRAND_COLUMNS)
+
+
+def full_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Raw to gold for the run date on a fresh layer root; returns the gold brand rows."""
+    use_utc(spark)
+    result = refresh.refresh(spark, read_crawl_records(spark, root), run_dir(spark, "full_refresh"), AS_OF, NOW)
+    return _gold_brand_rows(spark, result)
+
+
+def gated_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Full refresh gated by the bronze quality suite; returns the check rows it evaluated.
+
+    On a failing suite the report and a 0.0 pass metric are published and the
+    run stops before silver; the check rows are still returned.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "gated_refresh")
+    try:
+        result = refresh.refresh(spark, read_crawl_records(spark, root), base, AS_OF, NOW, gate=True)
+        checked = result.checks
+    except quality.QualityGateError as failed:
+        checked = failed.results
+    return checked.select(*CHECK_COLUMNS)
+
+
+def refresh_resume(spark: SparkSession, root: str) -> DataFrame:
+    """A refresh interrupted after silver and again after the first gold dataset, then resumed."""
+    use_utc(spark)
+    base = run_dir(spark, "refresh_resume")
+    raw = read_crawl_records(spark, root)
+    for stop in ("silver", "gold_brand_summary"):
+        try:
+            refresh.refresh(spark, raw, base, AS_OF, NOW, stop_after=stop)
+        except refresh.RefreshStopped:
+            pass
+    result = refresh.refresh(spark, raw, base, AS_OF)
+    return _gold_brand_rows(spark, result)
+
+
+def _refreshed_layers(spark: SparkSession, root: str, name: str):
+    use_utc(spark)
+    return refresh.refresh(spark, read_crawl_records(spark, root), run_dir(spark, name), AS_OF, NOW)
+
+
+def register_layer_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Register raw, bronze, silver and gold in one database (twice, to show idempotence); count by name."""
+    result = _refreshed_layers(spark, root, "register_layer_tables")
+    paths = result.paths
+    db = "lakehouse_" + paths.root.rsplit("-", 1)[-1]
+    tables = {}
+    for _ in range(2):
+        catalog.create_database(spark, db, f"{paths.root}/_warehouse/{db}.db")
+        tables = {
+            "raw_data": catalog.register_parquet_table(spark, db, "raw_data", table_path(root, "crawl_records")),
+            "bronze": catalog.register_parquet_table(spark, db, "bronze", paths.bronze, ["ingestion_date"]),
+            "silver": catalog.register_parquet_table(spark, db, "silver", paths.silver),
+        }
+        for stage, name in refresh.GOLD_DATASETS.items():
+            tables[stage] = catalog.register_parquet_table(spark, db, stage, paths.gold(name))
+    return catalog.table_counts(spark, tables)
+
+
+def discover_layer_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Discover every dataset under the bronze, silver and gold roots, register it, list its columns."""
+    result = _refreshed_layers(spark, root, "discover_layer_schemas")
+    paths = result.paths
+    db = "discovered_" + paths.root.rsplit("-", 1)[-1]
+    catalog.create_database(spark, db, f"{paths.root}/_warehouse/{db}.db")
+    described = []
+    for layer, layer_root in (("bronze", paths.bronze), ("silver", paths.silver), ("gold", paths.gold_root)):
+        for name, parts in catalog.list_datasets(spark, layer_root).items():
+            table = name if layer != "gold" else f"gold_{name}"
+            path = layer_root if layer != "gold" else paths.gold(name)
+            full = catalog.register_parquet_table(spark, db, table, path, parts)
+            described.append(catalog.describe_table(spark, full, table))
+    out = described[0]
+    for d in described[1:]:
+        out = out.unionByName(d)
+    return out

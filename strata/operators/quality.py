@@ -175,7 +175,11 @@ def pass_metric(
 
 
 class QualityGateError(RuntimeError):
-    """Raised after publishing when a quality suite fails."""
+    """Raised after publishing when a quality suite fails; carries the check rows."""
+
+    def __init__(self, message: str, results: DataFrame | None = None):
+        super().__init__(message)
+        self.results = results
 
 
 def publish_and_enforce(
@@ -197,9 +201,10 @@ def publish_and_enforce(
     write_append(pass_metric(frozen, now), metric_path)
     failed = [r["check"] for r in rows if not r["passed"]]
     if failed:
-        raise QualityGateError(f"quality checks failed: {failed}")
+        raise QualityGateError(f"quality checks failed: {failed}", frozen)
     return frozen
 
 
 def write_append(df: DataFrame, path: str) -> None:
+    """Append rows to a history dataset."""
     df.write.mode("append").parquet(path)
