@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata import schemas
-from strata.plans import analytics, checks, layers, refresh, reports, snapshots
+from strata.plans import analytics, checks, incremental, layers, refresh, reports, snapshots
 from strata.session import run_dir, use_utc
 from strata.sources import catalog, exports, sinks
 from strata.sources.tables import (
@@ -452,3 +452,50 @@ def discover_layer_schemas(spark: SparkSession, root: str) -> DataFrame:
     for d in described[1:]:
         out = out.unionByName(d)
     return out
+
+
+# ---------------------------------------------------------------------------
+# Incremental maintenance.
+# ---------------------------------------------------------------------------
+
+
+def bronze_incremental_restart(spark: SparkSession, root: str) -> DataFrame:
+    """File-by-file bronze ingest, stopped twice and restarted; returns the final bronze."""
+    use_utc(spark)
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    base = run_dir(spark, "bronze_incremental_restart")
+    bronze, progress = f"{base}/bronze", f"{base}/_progress"
+    incremental.ingest_landed_files(spark, crawl, landing, bronze, progress, max_steps=2)
+    incremental.ingest_landed_files(spark, crawl, landing, bronze, progress, max_steps=3)
+    incremental.ingest_landed_files(spark, crawl, landing, bronze, progress)
+    return read_layer(spark, bronze)
+
+
+def silver_all_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Date-partitioned silver over all daily snapshots, built in two incremental passes."""
+    path, _ = _written_daily_bronze(spark, root, "silver_all_snapshots")
+    silver = path.rsplit("/", 1)[0] + "/silver"
+    incremental.update_silver(spark, path, silver, NOW)
+    incremental.update_silver(spark, path, silver, NOW)
+    return read_layer(spark, silver).select(*schemas.SILVER_COLUMNS)
+
+
+def incremental_gold_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Brand KPIs kept current by folding each snapshot date into a running state."""
+    path, _ = _written_daily_bronze(spark, root, "incremental_gold_brand")
+    base = path.rsplit("/", 1)[0]
+    silver, state, gold = f"{base}/silver", f"{base}/brand_state", f"{base}/brand_summary"
+    dates = incremental.update_silver(spark, path, silver, NOW)
+    for day in dates:
+        incremental.fold_brand_state(spark, silver, state, [day])
+        sinks.write_replace(
+            incremental.brand_summary_from_state(spark.read.parquet(state), NOW), gold, num_files=1
+        )
+    return spark.read.parquet(gold)
+
+
+def compact_layer(spark: SparkSession, root: str) -> DataFrame:
+    """The daily bronze layer rewritten with at most four files per date."""
+    path, _ = _written_daily_bronze(spark, root, "compact_layer")
+    incremental.compact_layer(spark, path, max_files=4)
+    return read_layer(spark, path).select(*schemas.BRONZE_COLUMNS)
