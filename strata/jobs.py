@@ -22,11 +22,13 @@ from strata import schemas
 from strata.plans import analytics, checks, incremental, layers, refresh, reports, snapshots
 from strata.session import run_dir, use_utc
 from strata.sources import catalog, exports, sinks
+from strata.streaming import crawl_stream
 from strata.sources.tables import (
     read_crawl_records,
     read_export_files,
     read_landing_batches,
     read_layer,
+    table_glob,
     table_path,
 )
 
@@ -499,3 +501,34 @@ def compact_layer(spark: SparkSession, root: str) -> DataFrame:
     path, _ = _written_daily_bronze(spark, root, "compact_layer")
     incremental.compact_layer(spark, path, max_files=4)
     return read_layer(spark, path).select(*schemas.BRONZE_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# Streaming.
+# ---------------------------------------------------------------------------
+
+
+def _crawl_stream(spark: SparkSession, root: str) -> DataFrame:
+    schema = read_crawl_records(spark, root).schema
+    return crawl_stream.read_crawl_stream(spark, table_glob(root, "crawl_records"), schema, 1)
+
+
+def stream_crawl_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl volume per day and category from the crawl records read as a stream (run, then restarted)."""
+    use_utc(spark)
+    base = run_dir(spark, "stream_crawl_volume")
+    for _ in range(2):
+        crawl_stream.start_crawl_volume(_crawl_stream(spark, root), base, f"{base}/_checkpoint").awaitTermination()
+    return crawl_stream.read_crawl_volume(spark, base)
+
+
+def stream_current_products(spark: SparkSession, root: str) -> DataFrame:
+    """The current product table kept by a stream over the crawl records (run, then restarted)."""
+    use_utc(spark)
+    base = run_dir(spark, "stream_current_products")
+    landing = read_landing_batches(spark, root)
+    for _ in range(2):
+        crawl_stream.start_current_products(
+            _crawl_stream(spark, root), landing, f"{base}/current", f"{base}/_checkpoint"
+        ).awaitTermination()
+    return crawl_stream.read_current_products(spark, f"{base}/current")

@@ -205,22 +205,33 @@ def current_products(snapshots: DataFrame) -> DataFrame:
     return out.select("pid", *CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen")
 
 
-def merge_current(current: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Upsert one snapshot (or several) into a current-state table.
+def combine_current(*states: DataFrame) -> DataFrame:
+    """Merge current-state tables: per pid the latest row wins and seen dates widen.
 
-    A snapshot row replaces the current row when its crawl is later (a NULL
-    time never replaces a set one) or equal with a greater record id; seen
-    dates widen.  Re-merging a date already merged changes nothing.
+    A row replaces another when its crawl is later (a NULL time never wins
+    over a set one) or equal with a greater record id.  The merge is a max/min
+    aggregation, so it is associative, commutative and idempotent: merging
+    a date twice, or in any order, gives the same table.
     """
-    incoming = current_products(snapshot)
-    both = current.select(*incoming.columns).unionByName(incoming)
+    both = states[0].select("pid", *CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen")
+    for other in states[1:]:
+        both = both.unionByName(other.select(*both.columns))
     order = ["crawled_ts", "_id", "title", "brand_norm", "category_norm", "actual_price_num",
              "selling_price_num", "average_rating_num", "out_of_stock_bool"]
-    pick = F.max_by(F.struct(*[F.col(c) for c in CURRENT_PRODUCT_COLUMNS]), F.struct(*[F.col(c) for c in order]))
+    pick = F.max_by(
+        F.struct(*[F.col(c) for c in CURRENT_PRODUCT_COLUMNS]), F.struct(*[F.col(c) for c in order])
+    )
     out = both.groupBy("pid").agg(
         pick.alias("__latest"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
-    return out.select("pid", *[F.col("__latest")[c].alias(c) for c in CURRENT_PRODUCT_COLUMNS], "first_seen", "last_seen")
+    return out.select(
+        "pid", *[F.col("__latest")[c].alias(c) for c in CURRENT_PRODUCT_COLUMNS], "first_seen", "last_seen"
+    )
+
+
+def merge_current(current: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Upsert dated bronze rows (one or more snapshots) into a current-state table."""
+    return combine_current(current, current_products(snapshot))
 
 
 def price_history(crawl: DataFrame, chunk_seconds: int = 60) -> DataFrame:

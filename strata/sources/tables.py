@@ -13,6 +13,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """A glob matching exactly the table ``name`` (file or folder), for file-stream sources.
+
+    Streaming file sources take folders or glob patterns, not single files;
+    a one-character class keeps the pattern exact.
+    """
+    return f"{root.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one landed Parquet table; column pruning and filters reach the scan."""
     return spark.read.parquet(table_path(root, name))
