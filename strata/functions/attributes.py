@@ -5,31 +5,39 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from strata.functions.text import is_blank
-
 ATTRIBUTE_MAP = "map<string,string>"
 
 
-def _last_value_per_key(m: Column) -> Column:
-    """Collapse repeated keys of a parsed JSON object, keeping each key's last value.
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def attributes_sql(column: str) -> str:
+    """SQL expression parsing ``column`` into ``map<string,string>`` (see :func:`parse_attributes`).
 
-    JSON parsing keeps every occurrence of a key; only maps that really hold a
-    repeat take the quadratic path, and objects have at most a few dozen keys.
+    Each parse is bound once to a lambda variable through a one-element
+    ``transform``, so the text is parsed at most twice per row (array, then
+    object) however often the result is inspected.
     """
-    keys = F.map_keys(m)
-    entries = F.map_entries(m)
-    n = F.size(entries)
-    last_only = F.filter(
-        entries,
-        lambda e, i: (n - F.array_position(F.reverse(keys), e["key"])) == i,
+    c = _quoted(column)
+    first_object = (
+        f"get(transform(array(from_json({c}, 'array<{ATTRIBUTE_MAP}>')), "
+        f"a -> CASE WHEN size(a) > 0 AND NOT exists(a, x -> x IS NULL) THEN get(a, 0) END), 0)"
     )
-    return F.when(F.size(F.array_distinct(keys)) == n, m).otherwise(
-        F.map_from_entries(last_only)
+    parsed = f"coalesce({first_object}, from_json({c}, '{ATTRIBUTE_MAP}'))"
+    last_value_per_key = (
+        "m -> CASE WHEN size(array_distinct(map_keys(m))) = size(m) THEN m "
+        "ELSE map_from_entries(filter(map_entries(m), "
+        "(e, i) -> size(m) - array_position(reverse(map_keys(m)), e.key) = i)) END"
+    )
+    return (
+        f"CASE WHEN {c} IS NULL OR length(trim({c})) = 0 THEN NULL "
+        f"ELSE get(transform(array({parsed}), {last_value_per_key}), 0) END"
     )
 
 
-def parse_attributes(c: Column | str) -> Column:
-    """``product_details`` text as ``map<string,string>``.
+def parse_attributes(column: str) -> Column:
+    """``product_details`` text (a column name) as ``map<string,string>``.
 
     * NULL or space-only text gives NULL.
     * A non-empty JSON array whose elements are all objects gives its first
@@ -41,12 +49,4 @@ def parse_attributes(c: Column | str) -> Column:
     NULL and other values give their compact JSON text.  A repeated key keeps
     its last value.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    as_array = F.from_json(c, f"array<{ATTRIBUTE_MAP}>")
-    as_object = F.from_json(c, ATTRIBUTE_MAP)
-    first = F.when(
-        (F.size(as_array) > 0) & ~F.exists(as_array, lambda x: x.isNull()),
-        F.get(as_array, 0),
-    )
-    parsed = F.coalesce(first, as_object)
-    return F.when(~is_blank(c), _last_value_per_key(parsed))
+    return F.expr(attributes_sql(column))

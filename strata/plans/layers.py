@@ -30,13 +30,10 @@ from strata.operators.aggregates import conditional_count
 from strata.operators.dedupe import latest_per_key
 from strata.operators.projection import normalize_headers, require_columns, select_present
 
-# Columns compared, after crawl time and record id, to settle remaining ties
-# deterministically; rows tied on all of them are identical in bronze.
-_CONTENT_TIE_BREAK = [
-    "title", "brand", "category", "sub_category", "actual_price", "selling_price",
-    "description", "discount", "average_rating", "out_of_stock", "seller",
-    "product_details", "crawled_at", "url", "images",
-]
+# Landed-file id: settles ties left after crawl time and record id.  Records
+# equal in record id and file are copies, so the choice is deterministic
+# without comparing (and shuffling) the wide text columns.
+_FILE_TIE_BREAK = "batch_id"
 
 
 def type_raw(raw: DataFrame, ingestion_date: Column | dt.date | str | None = None) -> DataFrame:
@@ -64,14 +61,15 @@ def type_raw(raw: DataFrame, ingestion_date: Column | dt.date | str | None = Non
 def latest_record_order(df: DataFrame, tie_break: Sequence[Column] = ()) -> list[Column]:
     """Latest crawl first (NULL time last), then the greatest record id.
 
-    ``tie_break`` columns come next; the row content settles what is left so
-    the choice never depends on input order.
+    ``tie_break`` columns come next, then the landed file id when present
+    (the later file wins), so the choice never depends on input order.
     """
     order = [F.col("crawled_ts").desc_nulls_last()]
     if "_id" in df.columns:
         order.append(F.col("_id").desc_nulls_last())
     order += list(tie_break)
-    order += [F.col(c).desc_nulls_last() for c in _CONTENT_TIE_BREAK if c in df.columns]
+    if _FILE_TIE_BREAK in df.columns:
+        order.append(F.col(_FILE_TIE_BREAK).desc_nulls_last())
     return order
 
 
@@ -262,10 +260,7 @@ _BRONZE_SELECT = """
   actual_price_num, selling_price_num, ingestion_date
 """
 
-_LATEST_ORDER_SQL = (
-    "crawled_ts DESC NULLS LAST, _id DESC NULLS LAST, "
-    + ", ".join(f"{c} DESC NULLS LAST" for c in _CONTENT_TIE_BREAK)
-)
+_LATEST_ORDER_SQL = "crawled_ts DESC NULLS LAST, _id DESC NULLS LAST, batch_id DESC NULLS LAST"
 
 BRONZE_SQL = f"""
 SELECT {_BRONZE_SELECT} FROM (

@@ -174,11 +174,11 @@ CURRENT_PRODUCT_COLUMNS = [
     "discount_ratio", "average_rating_num", "out_of_stock_bool", "crawled_ts",
 ]
 
-# Latest-record order for the current-state table: crawl time, record id, then content.
+# Latest-record order for the current-state table: crawl time, record id, then
+# the kept values themselves, so every merge path makes the same choice.
 CURRENT_ORDER = [
-    "crawled_ts", "_id", "title", "brand", "category", "sub_category", "actual_price",
-    "selling_price", "description", "discount", "average_rating", "out_of_stock", "seller",
-    "product_details", "crawled_at", "url", "images",
+    "crawled_ts", "_id", "title", "brand_norm", "category_norm", "actual_price_num",
+    "selling_price_num", "average_rating_num", "out_of_stock_bool",
 ]
 
 
@@ -200,8 +200,7 @@ def current_products(snapshots: DataFrame) -> DataFrame:
             ),
         }
     )
-    order = [c for c in CURRENT_ORDER if c in rows.columns]
-    out = latest_state(rows, "pid", order, CURRENT_PRODUCT_COLUMNS, "ingestion_date")
+    out = latest_state(rows, "pid", CURRENT_ORDER, CURRENT_PRODUCT_COLUMNS, "ingestion_date")
     return out.select("pid", *CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen")
 
 
@@ -216,10 +215,8 @@ def combine_current(*states: DataFrame) -> DataFrame:
     both = states[0].select("pid", *CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen")
     for other in states[1:]:
         both = both.unionByName(other.select(*both.columns))
-    order = ["crawled_ts", "_id", "title", "brand_norm", "category_norm", "actual_price_num",
-             "selling_price_num", "average_rating_num", "out_of_stock_bool"]
     pick = F.max_by(
-        F.struct(*[F.col(c) for c in CURRENT_PRODUCT_COLUMNS]), F.struct(*[F.col(c) for c in order])
+        F.struct(*[F.col(c) for c in CURRENT_PRODUCT_COLUMNS]), F.struct(*[F.col(c) for c in CURRENT_ORDER])
     )
     out = both.groupBy("pid").agg(
         pick.alias("__latest"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
@@ -380,11 +377,10 @@ WITH b AS (
 ), l AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY pid ORDER BY crawled_ts DESC NULLS LAST,
-      _id DESC NULLS LAST, title DESC NULLS LAST, brand DESC NULLS LAST, category DESC NULLS LAST,
-      sub_category DESC NULLS LAST, actual_price DESC NULLS LAST, selling_price DESC NULLS LAST,
-      description DESC NULLS LAST, discount DESC NULLS LAST, average_rating DESC NULLS LAST,
-      out_of_stock DESC NULLS LAST, seller DESC NULLS LAST, product_details DESC NULLS LAST,
-      crawled_at DESC NULLS LAST, url DESC NULLS LAST, images DESC NULLS LAST) AS rn
+      _id DESC NULLS LAST, title DESC NULLS LAST, brand_norm DESC NULLS LAST,
+      category_norm DESC NULLS LAST, actual_price_num DESC NULLS LAST,
+      selling_price_num DESC NULLS LAST, average_rating_num DESC NULLS LAST,
+      out_of_stock_bool DESC NULLS LAST) AS rn
     FROM b
   ) WHERE rn = 1
 )

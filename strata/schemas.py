@@ -86,3 +86,18 @@ GOLD_BRAND_VIEW = [
     ("avg_price", "avg_selling_price", "double"),
     ("last_ingestion", "last_ingestion", "string"),
 ]
+
+
+# Schemas of the landed tables, declared so scans skip footer inference.
+CRAWL_RECORDS_SCHEMA = ", ".join(f"{c} string" for c in RAW_COLUMNS) + ", batch_id bigint"
+LANDING_BATCHES_SCHEMA = (
+    "batch_id bigint, file_name string, crawler string, landed_at timestamp, run_date date, encoding string"
+)
+EXPORT_FILES_SCHEMA = (
+    "file_id bigint, file_name string, declared_encoding string, uploaded_at timestamp, content binary"
+)
+LANDED_SCHEMAS = {
+    "crawl_records": CRAWL_RECORDS_SCHEMA,
+    "landing_batches": LANDING_BATCHES_SCHEMA,
+    "export_files": EXPORT_FILES_SCHEMA,
+}

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata import schemas
+
 
 def table_path(root: str, name: str) -> str:
     """Location of a landed table stored as ``<root>/<name>.parquet``."""
@@ -23,8 +25,14 @@ def table_glob(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Scan one landed Parquet table; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(root, name))
+    """Scan one landed Parquet table; column pruning and filters reach the scan.
+
+    The landed tables' schemas are declared, so the scan binds columns by name
+    without reading file footers on the driver.
+    """
+    schema = schemas.LANDED_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def read_crawl_records(spark: SparkSession, root: str) -> DataFrame:
