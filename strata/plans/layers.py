@@ -272,9 +272,11 @@ SELECT {_BRONZE_SELECT} FROM (
 
 DAILY_BRONZE_SQL = f"""
 SELECT {_BRONZE_SELECT} FROM (
-  SELECT t.*, l.run_date AS ingestion_date,
-    row_number() OVER (PARTITION BY l.run_date, t.pid ORDER BY {_LATEST_ORDER_SQL}) AS rn
-  FROM ({TYPED_RAW_SQL}) t JOIN landing_batches l ON t.batch_id = l.batch_id
+  SELECT *, row_number() OVER (PARTITION BY ingestion_date, pid ORDER BY {_LATEST_ORDER_SQL}) AS rn
+  FROM (
+    SELECT t.*, l.run_date AS ingestion_date
+    FROM ({TYPED_RAW_SQL}) t JOIN landing_batches l ON t.batch_id = l.batch_id
+  ) j
 ) WHERE rn = 1
 """
 

@@ -182,14 +182,24 @@ CURRENT_ORDER = [
 ]
 
 
-def current_products(snapshots: DataFrame) -> DataFrame:
-    """Current state per non-NULL pid from dated bronze snapshots.
+def _current_order(columns: list[str], file_col: str | None) -> list[str]:
+    order = CURRENT_ORDER[:2]
+    if file_col and file_col in columns:
+        order.append(file_col)
+    return order + CURRENT_ORDER[2:]
+
+
+def current_products(snapshots: DataFrame, file_col: str | None = None) -> DataFrame:
+    """Current state per non-NULL pid from dated bronze snapshots (or raw records).
 
     The latest record overall (crawl time, then record id) supplies the
     values, with brand/category keys and discount ratio derived as in
     silver; ``first_seen``/``last_seen`` are the least and greatest snapshot
-    dates holding the pid.  Order-independent and idempotent, so it serves
-    as the merge of any set of snapshot dates.
+    dates holding the pid.  With ``file_col`` (raw records carrying their
+    landed file id) ties on crawl time and record id go to the later file, as
+    in the daily snapshot, and the file id is kept for later merges.
+    Order-independent and idempotent, so it serves as the merge of any set
+    of snapshot dates.
     """
     rows = snapshots.where(F.col("pid").isNotNull()).withColumns(
         {
@@ -200,11 +210,12 @@ def current_products(snapshots: DataFrame) -> DataFrame:
             ),
         }
     )
-    out = latest_state(rows, "pid", CURRENT_ORDER, CURRENT_PRODUCT_COLUMNS, "ingestion_date")
-    return out.select("pid", *CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen")
+    keep = CURRENT_PRODUCT_COLUMNS + ([file_col] if file_col else [])
+    out = latest_state(rows, "pid", _current_order(rows.columns, file_col), keep, "ingestion_date")
+    return out.select("pid", *keep, "first_seen", "last_seen")
 
 
-def combine_current(*states: DataFrame) -> DataFrame:
+def combine_current(*states: DataFrame, file_col: str | None = None) -> DataFrame:
     """Merge current-state tables: per pid the latest row wins and seen dates widen.
 
     A row replaces another when its crawl is later (a NULL time never wins
@@ -212,18 +223,16 @@ def combine_current(*states: DataFrame) -> DataFrame:
     aggregation, so it is associative, commutative and idempotent: merging
     a date twice, or in any order, gives the same table.
     """
-    both = states[0].select("pid", *CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen")
+    keep = CURRENT_PRODUCT_COLUMNS + ([file_col] if file_col else [])
+    both = states[0].select("pid", *keep, "first_seen", "last_seen")
     for other in states[1:]:
         both = both.unionByName(other.select(*both.columns))
-    pick = F.max_by(
-        F.struct(*[F.col(c) for c in CURRENT_PRODUCT_COLUMNS]), F.struct(*[F.col(c) for c in CURRENT_ORDER])
-    )
+    order = _current_order(both.columns, file_col)
+    pick = F.max_by(F.struct(*[F.col(c) for c in keep]), F.struct(*[F.col(c) for c in order]))
     out = both.groupBy("pid").agg(
         pick.alias("__latest"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
-    return out.select(
-        "pid", *[F.col("__latest")[c].alias(c) for c in CURRENT_PRODUCT_COLUMNS], "first_seen", "last_seen"
-    )
+    return out.select("pid", *[F.col("__latest")[c].alias(c) for c in keep], "first_seen", "last_seen")
 
 
 def merge_current(current: DataFrame, snapshot: DataFrame) -> DataFrame:

@@ -130,14 +130,14 @@ def start_current_products(
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        incoming = snapshots.current_products(batch)
+        incoming = snapshots.current_products(batch, file_col="batch_id")
         bucket = F.pmod(F.xxhash64("pid"), F.lit(buckets))
         incoming = incoming.withColumn("bucket", bucket).checkpoint(eager=True)
         merged = incoming.drop("bucket")
         if _table_exists(spark, table_path):
             touched = incoming.select("bucket").distinct()
             existing = spark.read.parquet(table_path).join(touched, "bucket", "left_semi").drop("bucket")
-            merged = snapshots.combine_current(existing, merged)
+            merged = snapshots.combine_current(existing, merged, file_col="batch_id")
         merged = merged.withColumn("bucket", bucket).checkpoint(eager=True)
         sinks.write_snapshot(merged, table_path, partition_by="bucket", rebalance=False)
 
