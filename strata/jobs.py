@@ -319,6 +319,16 @@ def approx_distinct_products_per_brand(spark: SparkSession, root: str) -> DataFr
     return reports.approx_distinct_products_per_brand(read_crawl_records(spark, root))
 
 
+def seller_summary(spark: SparkSession, root: str) -> DataFrame:
+    """KPIs per seller, to rank sellers the way brands are ranked."""
+    return reports.seller_summary(_silver(spark, root))
+
+
+def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Products and discount per normalised category and 500-wide list-price band."""
+    return reports.category_price_bands(_silver(spark, root))
+
+
 def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_price_quantiles_by_category(_silver(spark, root))
 

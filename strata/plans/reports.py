@@ -103,6 +103,34 @@ def approx_price_quantiles_by_category(silver: DataFrame, accuracy: int = 10000)
     return out.select("category_norm", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"), "n")
 
 
+def seller_summary(silver: DataFrame) -> DataFrame:
+    """Per raw seller (NULL a group): products, mean prices, rating and discount, stock-out share, brands."""
+    return silver.groupBy("seller").agg(
+        F.count(F.lit(1)).alias("products"),
+        F.avg("selling_price_num").alias("avg_selling_price"),
+        F.avg("average_rating_num").alias("avg_rating"),
+        F.avg("discount_ratio").alias("avg_discount_ratio"),
+        (F.count_if(F.coalesce(F.col("out_of_stock_bool"), F.lit(False))) * F.lit(100.0) / F.count(F.lit(1))).alias(
+            "out_of_stock_rate"
+        ),
+        F.count_distinct("brand_norm").alias("brands"),
+    )
+
+
+def category_price_bands(silver: DataFrame, band_width: float = 500.0) -> DataFrame:
+    """Products and mean discount per (normalised category, list-price band).
+
+    ``band_low`` is the list price rounded down to a multiple of ``band_width``
+    (NULL when the list price is unknown).
+    """
+    band = (F.floor(F.col("actual_price_num") / F.lit(band_width)) * F.lit(band_width)).cast("double")
+    return silver.groupBy("category_norm", band.alias("band_low")).agg(
+        F.count(F.lit(1)).alias("products"),
+        F.avg("selling_price_num").alias("avg_selling_price"),
+        F.avg("discount_ratio").alias("avg_discount_ratio"),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 # ---------------------------------------------------------------------------
@@ -121,3 +149,25 @@ EXACT_DISTINCT_PRODUCTS_PER_BRAND_SQL = """
 SELECT lower(trim(brand, ' ')) AS brand_norm, count(DISTINCT pid)::DOUBLE AS approx_products
 FROM crawl_records GROUP BY 1
 """
+
+
+def _silver_reports_sql() -> tuple[str, str]:
+    from strata.plans.layers import SILVER_SQL
+
+    seller = f"""
+SELECT seller, count(*) AS products, avg(selling_price_num) AS avg_selling_price,
+  avg(average_rating_num) AS avg_rating, avg(discount_ratio) AS avg_discount_ratio,
+  count(CASE WHEN out_of_stock_bool THEN 1 END) * 100.0 / count(*) AS out_of_stock_rate,
+  count(DISTINCT brand_norm) AS brands
+FROM ({SILVER_SQL}) s GROUP BY seller
+"""
+    bands = f"""
+SELECT category_norm, CAST(floor(actual_price_num / 500.0) * 500.0 AS DOUBLE) AS band_low,
+  count(*) AS products, avg(selling_price_num) AS avg_selling_price,
+  avg(discount_ratio) AS avg_discount_ratio
+FROM ({SILVER_SQL}) s GROUP BY 1, 2
+"""
+    return seller, bands
+
+
+SELLER_SUMMARY_SQL, CATEGORY_PRICE_BANDS_SQL = _silver_reports_sql()

@@ -97,9 +97,15 @@ def list_datasets(spark: SparkSession, root: str) -> dict[str, list[str]]:
         .select(F.regexp_extract("path", r"\Q" + tail + r"\E/(.*)$", 1).alias("rel"))
     )
     segs = F.split("rel", "/")
+    second = F.get(segs, 1)
+    # Keep only folder names (datasets, partition keys): file names never reach the driver.
     firsts = (
         files.where(~F.col("rel").rlike(r"(^|/)[_.]"))
-        .select(F.get(segs, 0).alias("first"), F.get(segs, 1).alias("second"), F.size(segs).alias("depth"))
+        .select(
+            F.when(F.size(segs) > 1, F.get(segs, 0)).otherwise(F.lit("")).alias("first"),
+            F.when((F.size(segs) > 2) & second.contains("="), F.substring_index(second, "=", 1)).alias("second"),
+            F.least(F.size(segs), F.lit(3)).alias("depth"),
+        )
         .distinct()
         .collect()
     )
@@ -110,10 +116,8 @@ def list_datasets(spark: SparkSession, root: str) -> dict[str, list[str]]:
     out: dict[str, list[str]] = {}
     for r in firsts:
         parts = out.setdefault(r["first"], [])
-        if r["second"] and "=" in r["second"] and r["depth"] > 2:
-            key = r["second"].split("=", 1)[0]
-            if key not in parts:
-                parts.append(key)
+        if r["second"] and r["second"] not in parts:
+            parts.append(r["second"])
     return dict(sorted(out.items()))
 
 

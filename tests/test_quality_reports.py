@@ -15,6 +15,8 @@ CASES = [
     ("bronze_violating_rows", checks.BRONZE_VIOLATING_ROWS_SQL),
     ("dq_pass_metric", checks.DQ_PASS_METRIC_SQL),
     ("brand_spelling_variants", reports.BRAND_SPELLING_VARIANTS_SQL),
+    ("seller_summary", reports.SELLER_SUMMARY_SQL),
+    ("category_price_bands", reports.CATEGORY_PRICE_BANDS_SQL),
 ]
 
 
