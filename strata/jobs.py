@@ -453,17 +453,8 @@ def discover_layer_schemas(spark: SparkSession, root: str) -> DataFrame:
     paths = result.paths
     db = "discovered_" + paths.root.rsplit("-", 1)[-1]
     catalog.create_database(spark, db, f"{paths.root}/_warehouse/{db}.db")
-    described = []
-    for layer, layer_root in (("bronze", paths.bronze), ("silver", paths.silver), ("gold", paths.gold_root)):
-        for name, parts in catalog.list_datasets(spark, layer_root).items():
-            table = name if layer != "gold" else f"gold_{name}"
-            path = layer_root if layer != "gold" else paths.gold(name)
-            full = catalog.register_parquet_table(spark, db, table, path, parts)
-            described.append(catalog.describe_table(spark, full, table))
-    out = described[0]
-    for d in described[1:]:
-        out = out.unionByName(d)
-    return out
+    roots = {"bronze": paths.bronze, "silver": paths.silver, "gold": paths.gold_root}
+    return catalog.discover_tables(spark, db, roots, prefixes={"gold": "gold_"})
 
 
 # ---------------------------------------------------------------------------

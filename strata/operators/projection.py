@@ -94,3 +94,17 @@ def filter_out_of_range(
     for extra in conds[1:]:
         cond = cond | extra
     return df.where(F.coalesce(cond, F.lit(False)))
+
+
+def stamp_ingestion_date(df: DataFrame, as_of=None, column: str = "ingestion_date") -> DataFrame:
+    """Add the run date (unrelated to crawl time); today in UTC when not given."""
+    from strata.clock import run_date
+
+    return df.withColumn(column, F.lit(run_date(as_of)))
+
+
+def stamp_updated(df: DataFrame, now=None, column: str = "etl_updated_ts") -> DataFrame:
+    """Add the run's audit timestamp; one clock value for the whole run."""
+    from strata.clock import run_time
+
+    return df.withColumn(column, F.lit(run_time(now)))

@@ -208,3 +208,16 @@ def publish_and_enforce(
 def write_append(df: DataFrame, path: str) -> None:
     """Append rows to a history dataset."""
     df.write.mode("append").parquet(path)
+
+
+def quality_gate(
+    spark: SparkSession,
+    df: DataFrame,
+    checks: Sequence[Check],
+    report_path: str,
+    metric_path: str,
+    now: dt.datetime,
+) -> DataFrame:
+    """Run ``checks`` on ``df``, publish report and metric, raise on FAIL, else return ``df``."""
+    publish_and_enforce(spark, run_checks(df, checks), report_path, metric_path, now)
+    return df

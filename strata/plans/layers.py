@@ -190,6 +190,11 @@ def gold_levels(silver: DataFrame, now: dt.datetime | str | None = None) -> Data
     )
 
 
+def to_gold(silver: DataFrame, now: dt.datetime | str | None = None) -> dict[str, DataFrame]:
+    """The three gold datasets, each stamped with the same run time, from one aggregation."""
+    return split_gold_levels(gold_levels(silver, now))
+
+
 def split_gold_levels(levels: DataFrame) -> dict[str, DataFrame]:
     """The three gold datasets from :func:`gold_levels` output."""
     return {

@@ -126,3 +126,31 @@ def describe_table(spark: SparkSession, table: str, short_name: str) -> DataFram
     cols = spark.catalog.listColumns(table)
     rows = [(short_name, c.name, c.dataType, bool(c.isPartition)) for c in cols]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, is_partition boolean")
+
+
+def discover_tables(
+    spark: SparkSession,
+    db: str,
+    roots: Mapping[str, str],
+    prefixes: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Register every dataset found under each layer root; list their columns.
+
+    ``roots`` maps a layer name to its root folder; a dataset found under a
+    root is registered as ``<prefix><dataset>`` (``prefixes`` per layer,
+    default none).  Returns ``(table_name, column_name, data_type,
+    is_partition)``.
+    """
+    prefixes = prefixes or {}
+    described = []
+    for layer, root in roots.items():
+        found = list_datasets(spark, root)
+        for name, parts in found.items():
+            table = f"{prefixes.get(layer, '')}{name}"
+            path = root if len(found) == 1 and root.rstrip("/").endswith("/" + name) else f"{root.rstrip('/')}/{name}"
+            full = register_parquet_table(spark, db, table, path, parts)
+            described.append(describe_table(spark, full, table))
+    out = described[0]
+    for d in described[1:]:
+        out = out.unionByName(d)
+    return out
