@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def count_rows(df: DataFrame, predicate: Column | None = None, name: str = "n") -> DataFrame:
@@ -36,14 +37,32 @@ def group_summary(
     return df.groupBy(*[F.col(k) for k in keys]).agg(*aggs)
 
 
+# Decimal places a floating metric is compared at when ranking: means that are
+# mathematically equal but differ in the last bits (summation order) tie.
+RANK_PLACES = 9
+
+
+def rank_value(df: DataFrame, metric: str) -> Column:
+    """The metric as compared for ranking: floating values rounded to :data:`RANK_PLACES`."""
+    dtype = df.schema[metric].dataType
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.round(F.col(metric), RANK_PLACES)
+    return F.col(metric)
+
+
 def sort_by_metric(
     df: DataFrame,
     metric: str,
     tie_break: Sequence[str] = (),
 ) -> DataFrame:
-    """Metric descending with NULLs last, then tie-break keys ascending with NULLs last."""
+    """Metric descending with NULLs last, then tie-break keys ascending with NULLs last.
+
+    Floating metrics are compared at :data:`RANK_PLACES` decimals, so rows
+    whose values differ only by floating-point summation order are ordered by
+    the tie-break keys.  Returned values are not changed.
+    """
     return df.orderBy(
-        F.col(metric).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_break]
+        rank_value(df, metric).desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in tie_break]
     )
 
 

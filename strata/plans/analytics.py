@@ -131,7 +131,7 @@ CATEGORY_DISCOUNT_SQL = f"""
 SELECT category, round(avg(discount), 2) AS avg_discount,
   round(avg(selling_price_num), 2) AS avg_selling_price
 FROM ({SILVER_VIEW_SQL}) v GROUP BY category
-ORDER BY avg_discount DESC NULLS LAST, category ASC NULLS LAST
+ORDER BY round(avg_discount, 9) DESC NULLS LAST, category ASC NULLS LAST
 """
 
 PRICE_VS_DISCOUNT_SQL = f"""
@@ -143,19 +143,19 @@ FROM ({SILVER_VIEW_SQL}) v GROUP BY category, brand
 BRAND_PERFORMANCE_SQL = f"""
 SELECT brand, total_products, avg_discount, avg_rating, avg_price
 FROM ({GOLD_BRAND_VIEW_SQL}) g
-ORDER BY avg_rating DESC NULLS LAST, brand ASC NULLS LAST LIMIT 15
+ORDER BY round(avg_rating, 9) DESC NULLS LAST, brand ASC NULLS LAST LIMIT 15
 """
 
 OUT_OF_STOCK_RATE_SQL = f"""
 SELECT category,
   count(CASE WHEN out_of_stock_bool THEN 1 END) * 100.0 / count(*) AS out_of_stock_rate
 FROM ({SILVER_SQL}) s GROUP BY category
-ORDER BY out_of_stock_rate DESC, category ASC NULLS LAST
+ORDER BY round(out_of_stock_rate, 9) DESC, category ASC NULLS LAST
 """
 
 TOP_BRANDS_BY_PRICE_SQL = f"""
 SELECT brand, avg(selling_price_num) AS avg_price FROM ({SILVER_SQL}) s
-GROUP BY brand ORDER BY avg_price DESC NULLS LAST, brand ASC NULLS LAST LIMIT 10
+GROUP BY brand ORDER BY round(avg_price, 9) DESC NULLS LAST, brand ASC NULLS LAST LIMIT 10
 """
 
 CATEGORY_DISTRIBUTION_SQL = f"""
