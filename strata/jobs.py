@@ -226,12 +226,21 @@ def stock_status_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
-    """Selling-price versions per product, written as the history table and read back."""
+    """Selling-price versions per product, kept as a table that later runs extend.
+
+    The first run covers the earlier half of the landed files; a later run
+    extends the table with the rest, recomputing only the product buckets the
+    new files touch.  Returns the table after both runs.
+    """
     use_utc(spark)
-    out = snapshots.price_history(read_crawl_records(spark, root))
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
     path = f"{run_dir(spark, 'price_history')}/price_history"
-    sinks.write_replace(out, path)
-    return spark.read.parquet(path)
+    files = landing.select("batch_id", "landed_at")
+    first = files.orderBy("landed_at", "batch_id").limit(files.count() // 2).select("batch_id")
+    rest = crawl.select("batch_id").distinct().join(first, "batch_id", "left_anti")
+    snapshots.extend_price_history(spark, crawl.join(first, "batch_id", "left_semi"), first, path)
+    snapshots.extend_price_history(spark, crawl, rest, path)
+    return spark.read.parquet(path).select("pid", "valid_from", "valid_to", "selling_price_num", "records")
 
 
 def current_products_upsert(spark: SparkSession, root: str) -> DataFrame:

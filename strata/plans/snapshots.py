@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.clock import run_time
@@ -17,6 +17,7 @@ from strata.functions import normalize_key
 from strata.operators.aggregates import conditional_count
 from strata.operators.history import latest_state, status_changes, value_versions
 from strata.operators.quality import bronze_suite, run_checks
+from strata.sources import sinks
 from strata.plans.layers import (
     DAILY_BRONZE_SQL,
     DAILY_SILVER_SQL,
@@ -258,6 +259,34 @@ def price_history(crawl: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     return out.select("pid", "valid_from", "valid_to", "selling_price_num", "records")
 
 
+def pid_bucket(buckets: int) -> Column:
+    """Hash bucket of ``pid``: the unit a product-keyed table is rewritten in."""
+    return F.pmod(F.xxhash64("pid"), F.lit(buckets)).cast("int")
+
+
+def extend_price_history(
+    spark,
+    crawl: DataFrame,
+    new_batches: DataFrame,
+    history_path: str,
+    buckets: int = 64,
+    chunk_seconds: int = 60,
+) -> None:
+    """Extend the price-history table with the records of newly landed files.
+
+    The table is partitioned by a hash bucket of pid.  Only buckets holding a
+    product that appears in ``new_batches`` (a frame of ``batch_id``) are
+    recomputed, from those products' full record history in ``crawl`` (late
+    records may fall anywhere in a product's timeline), and swapped in by a
+    dynamic partition overwrite; other buckets are left as they are.
+    """
+    fresh = crawl.join(new_batches.select("batch_id"), "batch_id", "left_semi")
+    touched = fresh.where(F.col("pid").isNotNull()).select(pid_bucket(buckets).alias("bucket")).distinct()
+    scope = crawl.withColumn("bucket", pid_bucket(buckets)).join(F.broadcast(touched), "bucket", "left_semi")
+    versions = price_history(scope.drop("bucket"), chunk_seconds).withColumn("bucket", pid_bucket(buckets))
+    sinks.write_snapshot(versions, history_path, partition_by="bucket", rebalance=False)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the landed tables ``crawl_records`` and
 # ``landing_batches``; tests compare the DataFrame versions with these.
