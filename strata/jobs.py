@@ -228,18 +228,14 @@ def stock_status_changes(spark: SparkSession, root: str) -> DataFrame:
 def price_history(spark: SparkSession, root: str) -> DataFrame:
     """Selling-price versions per product, kept as a table that later runs extend.
 
-    The first run covers the earlier half of the landed files; a later run
-    extends the table with the rest, recomputing only the product buckets the
-    new files touch.  Returns the table after both runs.
+    This run extends an empty history table with every landed file; a later
+    run passing only its new files recomputes just the product buckets they
+    touch (:func:`strata.plans.snapshots.extend_price_history`).
     """
     use_utc(spark)
-    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    crawl = read_crawl_records(spark, root)
     path = f"{run_dir(spark, 'price_history')}/price_history"
-    files = landing.select("batch_id", "landed_at")
-    first = files.orderBy("landed_at", "batch_id").limit(files.count() // 2).select("batch_id")
-    rest = crawl.select("batch_id").distinct().join(first, "batch_id", "left_anti")
-    snapshots.extend_price_history(spark, crawl.join(first, "batch_id", "left_semi"), first, path)
-    snapshots.extend_price_history(spark, crawl, rest, path)
+    snapshots.extend_price_history(spark, crawl, crawl.select("batch_id").distinct(), path, buckets=16)
     return spark.read.parquet(path).select("pid", "valid_from", "valid_to", "selling_price_num", "records")
 
 

@@ -29,53 +29,47 @@ def value_versions(
     from the previous record's.  Output: key, valid_from (first record's ts),
     valid_to (next version's valid_from, NULL for the last), value, records.
 
-    Records are bucketed into (key, ``chunk_seconds`` time chunk) windows; the
-    previous value across a chunk boundary and the running version number
-    come from a per-(key, chunk) summary.  Versions are then an aggregation on
-    (key, version number) with map-side combining, and ``valid_to`` an
-    equi-join on (key, version number + 1): no step holds a whole key.
+    Records are windowed per (key, ``chunk_seconds`` time chunk): the value
+    changes inside a chunk and their running count come from that window.  A
+    per-chunk summary (first and last value, inner changes; one row per key
+    and chunk) supplies, through a per-key window over chunks, whether a
+    chunk opens a version and how many versions precede it.  Versions are
+    then an aggregation on (key, version number) with map-side combining, and
+    ``valid_to`` an equi-join on (key, version number + 1): no step holds all
+    records of one key.
     """
     order_cols = [ts, *order_extra, value]
     chunk = F.floor(F.unix_micros(F.col(ts)) / F.lit(chunk_seconds * 1_000_000)).cast("bigint")
     recs = df.select(key, *order_cols).withColumn("__chunk", chunk)
 
     in_chunk = Window.partitionBy(key, "__chunk").orderBy(*[F.col(c).asc() for c in order_cols])
-    recs = recs.withColumns(
-        {
-            "__prev": F.lag(value).over(in_chunk),
-            "__pos": F.row_number().over(in_chunk),
-        }
+    recs = recs.withColumn(
+        "__inner", F.coalesce((F.col(value) != F.lag(value).over(in_chunk)).cast("int"), F.lit(0))
+    ).withColumn(
+        "__local", F.sum("__inner").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
-    # Per-chunk summary: its last value; the previous chunk's last value.
     order_struct = F.struct(*[F.col(c) for c in order_cols])
-    chunks = recs.groupBy(key, "__chunk").agg(F.max_by(F.col(value), order_struct).alias("__last"))
-    by_chunk = Window.partitionBy(key).orderBy("__chunk")
-    chunks = chunks.withColumn("__carry", F.lag("__last").over(by_chunk))
-
-    first = recs.where(F.col("__pos") == 1).join(chunks.select(key, "__chunk", "__carry"), [key, "__chunk"])
-    first = first.withColumn("__prev", F.col("__carry")).drop("__carry")
-    rest = recs.where(F.col("__pos") > 1)
-    linked = first.unionByName(rest)
-    linked = linked.withColumn(
-        "__start",
-        (F.col("__prev").isNull() | (F.col(value) != F.col("__prev"))).cast("int"),
-    )
-
-    # Version number = starts in earlier chunks + starts so far in this chunk.
-    local = linked.withColumn(
-        "__local",
-        F.sum("__start").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+    chunks = recs.groupBy(key, "__chunk").agg(
+        F.min_by(F.col(value), order_struct).alias("__first"),
+        F.max_by(F.col(value), order_struct).alias("__last"),
+        F.sum("__inner").alias("__inner_n"),
     )
-    totals = linked.groupBy(key, "__chunk").agg(F.sum("__start").alias("__n"))
-    totals = totals.withColumn(
+    by_chunk = Window.partitionBy(key).orderBy("__chunk")
+    carry = F.lag("__last").over(by_chunk)
+    chunks = chunks.withColumn(
+        "__head", (carry.isNull() | (F.col("__first") != carry)).cast("int")
+    ).withColumn(
         "__offset",
         F.coalesce(
-            F.sum("__n").over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            F.sum(F.col("__head") + F.col("__inner_n")).over(
+                by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
         ),
     )
-    numbered = local.join(totals.select(key, "__chunk", "__offset"), [key, "__chunk"]).withColumn(
-        "__version", F.col("__offset") + F.col("__local")
+    numbered = recs.join(chunks.select(key, "__chunk", "__head", "__offset"), [key, "__chunk"]).withColumn(
+        "__version", F.col("__offset") + F.col("__head") + F.col("__local")
     )
 
     versions = numbered.groupBy(key, "__version").agg(

@@ -284,7 +284,7 @@ def extend_price_history(
     touched = fresh.where(F.col("pid").isNotNull()).select(pid_bucket(buckets).alias("bucket")).distinct()
     scope = crawl.withColumn("bucket", pid_bucket(buckets)).join(F.broadcast(touched), "bucket", "left_semi")
     versions = price_history(scope.drop("bucket"), chunk_seconds).withColumn("bucket", pid_bucket(buckets))
-    sinks.write_snapshot(versions, history_path, partition_by="bucket", rebalance=False)
+    sinks.write_snapshot(versions, history_path, partition_by="bucket")
 
 
 # ---------------------------------------------------------------------------

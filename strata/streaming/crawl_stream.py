@@ -88,11 +88,11 @@ def start_crawl_volume(
             .agg(F.count(F.lit(1)).alias("n"))
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
-        sinks.write_snapshot(partial, partial_path, partition_by="batch_id", rebalance=False)
+        sinks.write_snapshot(partial, partial_path, partition_by="batch_id")
         stored = spark.read.parquet(partial_path)
         days = stored.where(F.col("batch_id") == batch_id).select("crawl_date").distinct()
         touched = stored.join(days, "crawl_date", "left_semi")
-        sinks.write_snapshot(volume_totals(touched), total_path, partition_by="crawl_date", rebalance=False)
+        sinks.write_snapshot(volume_totals(touched), total_path, partition_by="crawl_date")
 
     writer = crawl_volume_rows(stream).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -139,7 +139,7 @@ def start_current_products(
             existing = spark.read.parquet(table_path).join(touched, "bucket", "left_semi").drop("bucket")
             merged = snapshots.combine_current(existing, merged, file_col="batch_id")
         merged = merged.withColumn("bucket", bucket).checkpoint(eager=True)
-        sinks.write_snapshot(merged, table_path, partition_by="bucket", rebalance=False)
+        sinks.write_snapshot(merged, table_path, partition_by="bucket")
 
     writer = typed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -29,3 +29,33 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, scale, name, sql):
     root = os.path.join(data_root, scale)
     assert_same(getattr(jobs, name)(spark, root), root, sql)
+
+
+def test_price_history_extends_across_runs(spark, data_root):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from strata.sources.tables import read_crawl_records, read_landing_batches
+
+    root = os.path.join(data_root, "odd")
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    path = os.path.join(tempfile.mkdtemp(prefix="strata-history-"), "history")
+    files = landing.orderBy("landed_at", "batch_id").select("batch_id").collect()
+    first = spark.createDataFrame([tuple(r) for r in files[:3]], "batch_id bigint")
+    rest = crawl.select("batch_id").distinct().join(first, "batch_id", "left_anti")
+    snapshots.extend_price_history(spark, crawl.join(first, "batch_id", "left_semi"), first, path, buckets=4)
+    before = spark.read.parquet(path).count()
+    snapshots.extend_price_history(spark, crawl, rest, path, buckets=4)
+    out = spark.read.parquet(path).select("pid", "valid_from", "valid_to", "selling_price_num", "records")
+    assert before > 0 and out.where(F.col("bucket").isNull() if "bucket" in out.columns else F.lit(False)).count() == 0
+    assert_same(out, root, snapshots.PRICE_HISTORY_SQL)
+
+
+@pytest.mark.parametrize("chunk_seconds", [1, 3600 * 24 * 400])
+def test_price_history_any_chunk_size(spark, data_root, chunk_seconds):
+    from strata.sources.tables import read_crawl_records
+
+    root = os.path.join(data_root, "odd")
+    out = snapshots.price_history(read_crawl_records(spark, root), chunk_seconds)
+    assert_same(out, root, snapshots.PRICE_HISTORY_SQL)
