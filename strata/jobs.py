@@ -4,7 +4,7 @@
 ``landing_batches``, ``export_files``) as ``<root>/<name>.parquet``.  Each
 callable wires the library's functions to those tables with the run clock
 pinned to :data:`AS_OF` / :data:`NOW`, so results are reproducible.  Jobs whose
-contract includes writing a dataset write it under a fresh folder of the
+purpose includes writing a dataset write it under a fresh folder of the
 shared checkpoint location and return what they wrote, read back.
 """
 

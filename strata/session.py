@@ -14,6 +14,31 @@ from pyspark.sql import SparkSession
 
 _STATE = {"local_dir": None}
 
+# Session settings the jobs are designed for at cluster scale: adaptive
+# execution re-plans joins and partition counts from measured sizes, splits
+# skewed join and rebalance partitions, and coalesces small ones; the
+# broadcast threshold is the only size cap under which a join side is
+# broadcast.  ``spark.sql.shuffle.partitions`` should be sized so one
+# partition stays near the advisory size at full data volume.
+SCALE_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
+
+
+def apply_settings(builder, settings: dict[str, str] | None = None):
+    """Apply :data:`SCALE_SETTINGS` (or ``settings``) to a ``SparkSession.builder``."""
+    for key, value in (settings or SCALE_SETTINGS).items():
+        builder = builder.config(key, value)
+    return builder
+
 
 def use_utc(spark: SparkSession) -> None:
     """Crawl times are UTC: parse and render timestamps in UTC."""
