@@ -240,9 +240,20 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_products_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Current product table merged from every daily snapshot."""
-    _, bronze = _written_daily_bronze(spark, root, "current_products_upsert")
-    return snapshots.current_products(bronze)
+    """Current product table upserted from the daily snapshots in date order.
+
+    The earlier half of the snapshot dates is merged first, then the rest,
+    then the latest date again (which changes nothing).
+    """
+    path, bronze = _written_daily_bronze(spark, root, "current_products_upsert")
+    table = path.rsplit("/", 1)[0] + "/current"
+    dates = [r[0] for r in bronze.select("ingestion_date").distinct().orderBy("ingestion_date").collect()]
+    half = len(dates) // 2
+    for group in (dates[:half], dates[half:], dates[-1:]):
+        if group:
+            rows = bronze.where(F.col("ingestion_date").isin(group))
+            snapshots.upsert_current(spark, snapshots.current_products(rows), table, buckets=16)
+    return snapshots.read_current(spark, table)
 
 
 # ---------------------------------------------------------------------------

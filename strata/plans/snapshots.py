@@ -264,6 +264,44 @@ def pid_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("pid"), F.lit(buckets)).cast("int")
 
 
+def _table_exists(spark, path: str) -> bool:
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def upsert_current(
+    spark,
+    incoming: DataFrame,
+    table_path: str,
+    buckets: int = 64,
+    file_col: str | None = None,
+) -> None:
+    """Merge current-state rows into the current product table at ``table_path``.
+
+    The table is partitioned by a hash bucket of pid; only buckets holding an
+    incoming pid are read, merged (:func:`combine_current`) and replaced by a
+    dynamic partition overwrite.  The merged rows are checkpointed first, so
+    the write never reads the files it replaces.  Merging the same rows again
+    changes nothing.
+    """
+    staged = incoming.withColumn("bucket", pid_bucket(buckets)).checkpoint(eager=True)
+    merged = staged.drop("bucket")
+    if _table_exists(spark, table_path):
+        touched = staged.select("bucket").distinct()
+        existing = spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
+        merged = combine_current(existing, merged, file_col=file_col)
+    merged = merged.withColumn("bucket", pid_bucket(buckets)).checkpoint(eager=True)
+    sinks.write_snapshot(merged, table_path, partition_by="bucket")
+
+
+def read_current(spark, table_path: str) -> DataFrame:
+    """The current product table without its bucket column."""
+    return spark.read.parquet(table_path).select("pid", *CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen")
+
+
 def extend_price_history(
     spark,
     crawl: DataFrame,

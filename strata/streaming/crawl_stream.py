@@ -34,14 +34,6 @@ def read_crawl_stream(
     return reader.parquet(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 # ---------------------------------------------------------------------------
 # Crawl volume per crawl day and category.
 # ---------------------------------------------------------------------------
@@ -129,17 +121,8 @@ def start_current_products(
     typed = type_raw(stream.join(files, "batch_id"), F.col("run_date"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         incoming = snapshots.current_products(batch, file_col="batch_id")
-        bucket = F.pmod(F.xxhash64("pid"), F.lit(buckets))
-        incoming = incoming.withColumn("bucket", bucket).checkpoint(eager=True)
-        merged = incoming.drop("bucket")
-        if _table_exists(spark, table_path):
-            touched = incoming.select("bucket").distinct()
-            existing = spark.read.parquet(table_path).join(touched, "bucket", "left_semi").drop("bucket")
-            merged = snapshots.combine_current(existing, merged, file_col="batch_id")
-        merged = merged.withColumn("bucket", bucket).checkpoint(eager=True)
-        sinks.write_snapshot(merged, table_path, partition_by="bucket")
+        snapshots.upsert_current(batch.sparkSession, incoming, table_path, buckets, file_col="batch_id")
 
     writer = typed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -147,8 +130,7 @@ def start_current_products(
 
 
 def read_current_products(spark: SparkSession, table_path: str) -> DataFrame:
-    cols = ["pid", *snapshots.CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen"]
-    return spark.read.parquet(table_path).select(*cols)
+    return snapshots.read_current(spark, table_path)
 
 
 # Reference SQL (DuckDB dialect) for the final crawl volume over ``crawl_records``.
