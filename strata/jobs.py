@@ -335,6 +335,11 @@ def approx_distinct_products_per_brand(spark: SparkSession, root: str) -> DataFr
     return reports.approx_distinct_products_per_brand(read_crawl_records(spark, root))
 
 
+def attribute_coverage_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each category's products carrying each attribute key, to find gaps in product details."""
+    return reports.attribute_coverage_by_category(_silver(spark, root))
+
+
 def seller_summary(spark: SparkSession, root: str) -> DataFrame:
     """KPIs per seller, to rank sellers the way brands are ranked."""
     return reports.seller_summary(_silver(spark, root))

@@ -103,6 +103,23 @@ def approx_price_quantiles_by_category(silver: DataFrame, accuracy: int = 10000)
     return out.select("category_norm", F.col("__q")[0].alias("p50"), F.col("__q")[1].alias("p90"), "n")
 
 
+def attribute_coverage_by_category(silver: DataFrame) -> DataFrame:
+    """Share of each normalised category's products that carry each attribute key.
+
+    ``products`` counts silver rows of the category, ``with_key`` those whose
+    attributes hold the key; ``coverage`` is their ratio.  Keys are counted
+    per category and key first, so a frequent key never gathers in one task.
+    """
+    per_category = silver.groupBy("category_norm").agg(F.count(F.lit(1)).alias("products"))
+    keyed = silver.select("category_norm", F.explode(F.map_keys("details_map")).alias("attr_key"))
+    per_key = keyed.groupBy("category_norm", "attr_key").agg(F.count(F.lit(1)).alias("with_key"))
+    joined = per_key.join(per_category, per_key["category_norm"].eqNullSafe(per_category["category_norm"]))
+    return joined.select(
+        per_key["category_norm"], "attr_key", "with_key", "products",
+        (F.col("with_key") / F.col("products")).alias("coverage"),
+    )
+
+
 def seller_summary(silver: DataFrame) -> DataFrame:
     """Per raw seller (NULL a group): products, mean prices, rating and discount, stock-out share, brands."""
     return silver.groupBy("seller").agg(

@@ -89,3 +89,19 @@ def test_attribute_counts_agree_with_attributes(spark, data_root):
         n, vals, nulls = want.get(k, (0, set(), 0))
         want[k] = (n + 1, vals | ({v} if v is not None else set()), nulls + (v is None))
     assert {k: (n, len(vals), nulls) for k, (n, vals, nulls) in want.items()} == counts
+
+
+def test_attribute_coverage_matches_attributes(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    silver = jobs._silver(spark, root).select("category_norm", "details_map").collect()
+    products, with_key = {}, {}
+    for cat, attrs in silver:
+        products[cat] = products.get(cat, 0) + 1
+        for k in (attrs or {}):
+            with_key[(cat, k)] = with_key.get((cat, k), 0) + 1
+    got = {(r.category_norm, r.attr_key): (r.with_key, r.products, r.coverage)
+           for r in jobs.attribute_coverage_by_category(spark, root).collect()}
+    assert set(got) == set(with_key)
+    for (cat, k), n in with_key.items():
+        assert got[(cat, k)][:2] == (n, products[cat])
+        assert math.isclose(got[(cat, k)][2], n / products[cat])
