@@ -77,15 +77,28 @@ def to_bronze(
     raw: DataFrame,
     as_of: Column | dt.date | str | None = None,
     tie_break: Sequence[Column] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Raw crawl cells to a bronze snapshot: one latest row per (ingestion_date, pid).
 
     ``pid`` is compared exactly and all NULL pids form one group.  Columns are
-    pruned to the bronze list (absent optional columns are skipped).
+    pruned to the bronze list (absent optional columns are skipped), plus any
+    ``keep`` columns.
     """
     typed = type_raw(raw, as_of)
     kept = latest_per_key(typed, ["ingestion_date", "pid"], latest_record_order(typed, tie_break))
-    return select_present(kept, schemas.BRONZE_COLUMNS)
+    return select_present(kept, schemas.BRONZE_COLUMNS + list(keep))
+
+
+def merge_bronze(kept: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Merge typed bronze rows that carry ``batch_id``: one latest row per (ingestion_date, pid).
+
+    Both inputs are already typed (bronze columns plus ``batch_id``); the
+    same order as :func:`to_bronze` decides, so merging rows in any grouping
+    gives the snapshot of all of them.
+    """
+    both = kept.unionByName(incoming.select(*kept.columns))
+    return latest_per_key(both, ["ingestion_date", "pid"], latest_record_order(both))
 
 
 def to_silver(bronze: DataFrame, now: dt.datetime | str | None = None) -> DataFrame:
@@ -220,14 +233,19 @@ def with_run_date(crawl: DataFrame, landing: DataFrame) -> DataFrame:
     return crawl.join(files, "batch_id", "inner")
 
 
-def daily_bronze(crawl: DataFrame, landing: DataFrame, tie_break: Sequence[Column] = ()) -> DataFrame:
+def daily_bronze(
+    crawl: DataFrame,
+    landing: DataFrame,
+    tie_break: Sequence[Column] = (),
+    keep: Sequence[str] = (),
+) -> DataFrame:
     """One bronze snapshot per run date from the records of that date's files.
 
     Re-delivered and late files count for the run date they were landed for.
     One row per (ingestion_date, pid).
     """
     joined = with_run_date(crawl, landing)
-    return to_bronze(joined, F.col("run_date"), tie_break)
+    return to_bronze(joined, F.col("run_date"), tie_break, keep)
 
 
 # ---------------------------------------------------------------------------
