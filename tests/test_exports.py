@@ -86,3 +86,34 @@ def test_colliding_header_fails(spark):
     with pytest.raises(Exception, match="collide"):
         exports.scan_exports(df).collect()
     assert exports.header_map(df).where(F.col("collides")).count() == 2
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_export_to_bronze_matches_brute_force(spark, data_root, scale):
+    import duckdb
+
+    from strata.plans.layers import _CRAWL_TS_SQL, _num_sql
+
+    root = os.path.join(data_root, scale)
+    rows = brute_force_scan(os.path.join(root, "export_files.parquet"))
+    cols = ["file_id", "record_no"] + schemas.RAW_COLUMNS
+    con = duckdb.connect()
+    con.execute("CREATE TABLE scan (" + ", ".join(
+        f'"{c}" BIGINT' if c in ("file_id", "record_no") else f'"{c}" VARCHAR' for c in cols) + ")")
+    con.executemany(f"INSERT INTO scan VALUES ({', '.join('?' for _ in cols)})", rows)
+    want = con.execute(f"""
+        SELECT _id, pid, actual_price, {_num_sql('actual_price')} AS a, {_num_sql('selling_price')} AS s,
+               {_num_sql('average_rating')} AS r, lower(out_of_stock) IN ('true','1','yes','y') AS o,
+               {_CRAWL_TS_SQL} AS ts
+        FROM (SELECT *, row_number() OVER (PARTITION BY pid ORDER BY {_CRAWL_TS_SQL} DESC NULLS LAST,
+                     _id DESC NULLS LAST, file_id DESC, record_no DESC) AS rn FROM scan) WHERE rn = 1
+    """).fetchall()
+    got = jobs.export_to_bronze(spark, root).select(
+        "_id", "pid", "actual_price", "actual_price_num", "selling_price_num", "average_rating_num",
+        "out_of_stock_bool", "crawled_ts",
+    ).collect()
+
+    def key(r):
+        return tuple((x is None, str(x)) for x in r)
+
+    assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
