@@ -76,6 +76,7 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_brand_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Brand KPIs per normalised brand from silver, written as the gold brand dataset and read back."""
     out = layers.brand_summary(_silver(spark, root), NOW)
     path = f"{run_dir(spark, 'gold_brand_summary')}/brand_summary"
     sinks.write_replace(out, path, num_files=1)
@@ -83,6 +84,7 @@ def gold_brand_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_category_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Category KPIs per normalised category from silver, written and read back."""
     out = layers.category_summary(_silver(spark, root), NOW)
     path = f"{run_dir(spark, 'gold_category_summary')}/category_summary"
     sinks.write_replace(out, path, num_files=1)
@@ -90,6 +92,7 @@ def gold_category_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gold_brand_category_summary(spark: SparkSession, root: str) -> DataFrame:
+    """KPIs per observed (brand, category) pair in long form, written and read back."""
     out = layers.brand_category_summary(_silver(spark, root), NOW)
     path = f"{run_dir(spark, 'gold_brand_category_summary')}/brand_category_summary"
     sinks.write_replace(out, path, num_files=1)
@@ -97,43 +100,53 @@ def gold_brand_category_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bronze_view(spark: SparkSession, root: str) -> DataFrame:
+    """The declared narrow, typed view of bronze."""
     return analytics.bronze_view(_bronze(spark, root))
 
 
 def silver_view(spark: SparkSession, root: str) -> DataFrame:
+    """The declared narrow view of silver, with the numeric discount the analytic queries use."""
     return analytics.silver_view(_silver(spark, root))
 
 
 def gold_brand_view(spark: SparkSession, root: str) -> DataFrame:
+    """The declared brand view over the gold brand summary (percent discount, price as avg_price)."""
     return analytics.gold_brand_view(layers.brand_summary(_silver(spark, root), NOW))
 
 
 def top_brands_by_count(spark: SparkSession, root: str) -> DataFrame:
+    """The ten raw brands with the most silver rows, NULL brand excluded."""
     return analytics.top_brands_by_count(_silver(spark, root))
 
 
 def category_discount(spark: SparkSession, root: str) -> DataFrame:
+    """Mean discount and selling price per raw category, rounded to two places, highest discount first."""
     return analytics.category_discount(analytics.silver_view(_silver(spark, root)))
 
 
 def price_vs_discount(spark: SparkSession, root: str) -> DataFrame:
+    """Mean list and selling price and rounded mean discount per raw (category, brand) pair."""
     return analytics.price_vs_discount(analytics.silver_view(_silver(spark, root)))
 
 
 def brand_performance(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen best-rated brands of the gold brand view, with no minimum product count."""
     gold = analytics.gold_brand_view(layers.brand_summary(_silver(spark, root), NOW))
     return analytics.brand_performance(gold)
 
 
 def out_of_stock_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage of silver rows out of stock per raw category, highest first."""
     return analytics.out_of_stock_rate(_silver(spark, root))
 
 
 def top_brands_by_price(spark: SparkSession, root: str) -> DataFrame:
+    """The ten raw brands (NULL included) with the highest mean selling price."""
     return analytics.top_brands_by_price(_silver(spark, root))
 
 
 def category_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Products and brand rows per normalised category from the brand-by-category gold, largest first."""
     pair = layers.brand_category_summary(_silver(spark, root), NOW)
     return analytics.category_distribution(pair)
 
@@ -176,6 +189,7 @@ def snapshot_gold_brand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_brand_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Brand KPIs per snapshot date, written partitioned by date and read back."""
     out = snapshots.daily_brand_kpis(_daily_silver(spark, root))
     path = f"{run_dir(spark, 'daily_brand_kpis')}/daily_brand_kpis"
     sinks.write_snapshot(out, path)
@@ -183,6 +197,7 @@ def daily_brand_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_category_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Category KPIs per snapshot date, written partitioned by date and read back."""
     out = snapshots.daily_category_kpis(_daily_silver(spark, root))
     path = f"{run_dir(spark, 'daily_category_kpis')}/daily_category_kpis"
     sinks.write_snapshot(out, path)
@@ -193,6 +208,7 @@ def daily_category_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_out_of_stock_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Out-of-stock percentage per normalised category and snapshot date."""
     return snapshots.daily_out_of_stock_rate(_daily_silver(spark, root))
 
 
@@ -207,20 +223,24 @@ def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_quality_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: rows, missing keys, bad prices, bad ratings and a pass flag."""
     use_utc(spark)
     return snapshots.batch_quality(read_crawl_records(spark, root), read_landing_batches(spark, root))
 
 
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file: records, exact repeats, and whether it re-delivers an earlier file."""
     return snapshots.duplicate_records(read_crawl_records(spark, root), read_landing_batches(spark, root))
 
 
 def ingest_row_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date: raw records, NULL-pid records, distinct pids and bronze rows kept."""
     crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
     return snapshots.ingest_reconciliation(crawl, landing, _daily_bronze(spark, root))
 
 
 def stock_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot dates on which a product's stock flag changed from its previous appearance."""
     return snapshots.stock_changes(_daily_bronze(spark, root))
 
 
@@ -314,23 +334,28 @@ def dq_pass_metric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product and parsed attribute."""
     return reports.product_attributes(_silver(spark, root))
 
 
 def attribute_key_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per attribute key: products carrying it, distinct values and NULL values."""
     return reports.attribute_key_counts(reports.product_attributes(_silver(spark, root)))
 
 
 def brand_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Raw brand spellings per normalised brand, with the most common spelling."""
     return reports.brand_spelling_variants(read_crawl_records(spark, root))
 
 
 def parse_failure_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per parsed raw column: non-blank values and those the lenient parsers turn into NULL."""
     use_utc(spark)
     return reports.parse_failure_profile(read_crawl_records(spark, root))
 
 
 def approx_distinct_products_per_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct products per normalised brand over the whole crawl history."""
     return reports.approx_distinct_products_per_brand(read_crawl_records(spark, root))
 
 
@@ -350,6 +375,7 @@ def category_price_bands(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_price_quantiles_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of selling price per normalised category."""
     return reports.approx_price_quantiles_by_category(_silver(spark, root))
 
 
@@ -364,6 +390,7 @@ def export_csv_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_header_map(spark: SparkSession, root: str) -> DataFrame:
+    """Each export file's header fields with normalised names, known-column and collision flags."""
     return exports.header_map(read_export_files(spark, root))
 
 
