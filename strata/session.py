@@ -52,8 +52,11 @@ def shared_dir(spark: SparkSession) -> str:
     private folder created and registered as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    registered = spark.sparkContext.getCheckpointDir()
+    if configured and not registered:
+        # Named in the settings but not yet registered with the context.
+        spark.sparkContext.setCheckpointDir(configured)
+    configured = configured or registered
     if configured:
         return str(configured).rstrip("/")
     if _STATE["local_dir"] is None:
