@@ -258,6 +258,13 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select("pid", "valid_from", "valid_to", "selling_price_num", "records")
 
 
+def brand_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per normalised brand and day: products whose selling price changed, from the price history."""
+    use_utc(spark)
+    crawl = read_crawl_records(spark, root)
+    return snapshots.brand_price_changes(crawl, snapshots.price_history(crawl))
+
+
 def current_products_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Current product table upserted from the daily snapshots in date order.
 

@@ -325,6 +325,26 @@ def extend_price_history(
     sinks.write_snapshot(versions, history_path, partition_by="bucket")
 
 
+def brand_price_changes(crawl: DataFrame, history: DataFrame) -> DataFrame:
+    """Per normalised brand and day: products whose selling price changed, and the changes.
+
+    A change is a price version that follows an earlier version of the same
+    product; its day is the UTC date it started.  A product's brand is the
+    normalised brand of its latest record (crawl time, record id, landed file).
+    """
+    typed = type_raw(crawl).where(F.col("pid").isNotNull())
+    latest = F.max_by(
+        F.col("brand"), F.struct(F.col("crawled_ts"), F.col("_id"), F.col("batch_id"))
+    )
+    brands = typed.groupBy("pid").agg(latest.alias("brand")).select("pid", normalize_key("brand").alias("brand_norm"))
+    firsts = history.groupBy("pid").agg(F.min("valid_from").alias("__first"))
+    changes = history.join(firsts, "pid").where(F.col("valid_from") > F.col("__first"))
+    dated = changes.select("pid", F.to_date("valid_from").alias("change_date")).join(brands, "pid")
+    return dated.groupBy("brand_norm", "change_date").agg(
+        F.count_distinct("pid").alias("products"), F.count(F.lit(1)).alias("changes")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the landed tables ``crawl_records`` and
 # ``landing_batches``; tests compare the DataFrame versions with these.
@@ -464,3 +484,20 @@ SELECT l.pid, _id, title, brand_norm, category_norm, actual_price_num, selling_p
   discount_ratio, average_rating_num, out_of_stock_bool, crawled_ts, first_seen, last_seen
 FROM l JOIN s ON l.pid = s.pid
 """
+
+BRAND_PRICE_CHANGES_SQL = f"""
+WITH h AS ({PRICE_HISTORY_SQL}),
+f AS (SELECT pid, min(valid_from) AS first_from FROM h GROUP BY pid),
+b AS (
+  SELECT pid, lower(trim(brand, ' ')) AS brand_norm FROM (
+    SELECT pid, brand, row_number() OVER (PARTITION BY pid ORDER BY crawled_ts DESC NULLS LAST,
+      _id DESC NULLS LAST, batch_id DESC NULLS LAST) AS rn
+    FROM ({TYPED_RAW_SQL}) t WHERE pid IS NOT NULL
+  ) WHERE rn = 1
+)
+SELECT b.brand_norm, CAST(h.valid_from AS DATE) AS change_date, count(DISTINCT h.pid) AS products,
+  count(*) AS changes
+FROM h JOIN f ON h.pid = f.pid JOIN b ON h.pid = b.pid
+WHERE h.valid_from > f.first_from
+GROUP BY 1, 2
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("stock_status_changes", snapshots.STOCK_STATUS_CHANGES_SQL),
     ("price_history", snapshots.PRICE_HISTORY_SQL),
     ("current_products_upsert", snapshots.CURRENT_PRODUCTS_SQL),
+    ("brand_price_changes", snapshots.BRAND_PRICE_CHANGES_SQL),
 ]
 
 
