@@ -101,6 +101,11 @@ def _log_rows(spark: SparkSession, paths: LayerPaths, as_of: dt.date) -> list:
     return log.where(F.col("as_of") == F.lit(as_of)).collect()
 
 
+def stage_log(spark: SparkSession, root: str) -> DataFrame:
+    """The refresh stage log under ``root``: one row per completed stage of each attempt."""
+    return spark.read.schema(_LOG_SCHEMA).parquet(LayerPaths(root.rstrip("/")).log)
+
+
 def _record(spark: SparkSession, paths: LayerPaths, attempt: str, as_of, now, stage: str) -> None:
     row = [(attempt, as_of, now, stage, dt.datetime.now(dt.timezone.utc))]
     spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(paths.log)

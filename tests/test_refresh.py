@@ -115,3 +115,17 @@ def test_discovered_schemas(spark, root):
     assert got[("silver", "details_map")] == ("map<string,string>", False)
     assert got[("silver", "crawled_ts")] == ("timestamp", False)
     assert [k for k, (_, part) in got.items() if part] == [("bronze", "ingestion_date")]
+
+
+def test_stage_log_records_one_attempt(spark, root):
+    base = tempfile.mkdtemp(prefix="strata-log-")
+    raw = read_crawl_records(spark, root)
+    with pytest.raises(rf.RefreshStopped):
+        rf.refresh(spark, raw, base, "2024-06-01", NOW, stop_after="silver")
+    rf.refresh(spark, raw, base, "2024-06-01", NOW)
+    log = rf.stage_log(spark, base).orderBy("completed_at").collect()
+    assert len({r.attempt for r in log}) == 1
+    assert [r.stage for r in log] == [
+        "bronze", "silver", "gold_levels", "gold_brand_summary", "gold_category_summary",
+        "gold_brand_category_summary", "done",
+    ]
