@@ -211,10 +211,13 @@ def decode(vocabulary, ids: Column | str) -> Column:
     return texts(ids)
 
 
-def tokenize(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Token ids and the text they decode to, one row per document: doc_id, ids, decoded."""
+def tokenize(docs: DataFrame, folder: str | None = None, keep: list[str] = ()) -> DataFrame:
+    """Token ids and the text they decode to, one row per document: doc_id, ids, decoded.
+
+    ``keep`` names columns of ``docs`` to return as well.
+    """
     vocabulary = load_vocabulary(docs.sparkSession, folder)
-    encoded = docs.select("doc_id", encode(vocabulary, "text").alias("ids"))
+    encoded = docs.select("doc_id", *keep, encode(vocabulary, "text").alias("ids"))
     return encoded.withColumn("decoded", decode(vocabulary, "ids"))
 
 
