@@ -6,8 +6,8 @@ half as many hash evaluations as its length.  Documents that agree in a band of
 their signatures are candidates, and their full sets decide.
 
 Documents with equal sets count as one from the start.  Within a band's bucket,
-members are first compared with one leader, again and again with other leaders
-while that finds links; then only members that are still in different
+members are first compared with one leader, and again with other leaders while
+that finds many links; then only members that are still in different
 components remain to be compared, each pair of them.  So a large group of
 copies costs a few comparisons a document, and no bucket is capped.
 
@@ -37,6 +37,8 @@ BANDS, ROWS = 20, 4
 #: Pairs whose sketches of 64 bits differ in more aren't compared: over five standard
 #: deviations from what is expected at a similarity of 0.8.
 FAR = 20
+#: Buckets get new leaders while those link so large a share of the documents.
+FEW = 0.001
 
 _LOWER = bytes(range(256)).lower()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -135,7 +137,7 @@ def link_texts(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
     buckets = sets.select(F.explode("bands").alias("band"), member.alias("member"))
     shared = buckets.groupBy("band").count().where("count > 1").select("band")
     buckets = buckets.join(shared, "band").checkpoint()
-    involved = buckets.select("member.doc_id").distinct()
+    involved = buckets.select("member.doc_id").distinct().checkpoint()
     texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").checkpoint()
 
     x, y = F.col("x"), F.col("y")
@@ -159,7 +161,7 @@ def link_texts(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
             .select("a", "b")
         )
 
-    stars, turn = None, 0
+    stars, turn, n_sets = None, 0, involved.count()
     while True:
         # Members with their components so far, where a bucket has several.
         if stars is None:
@@ -183,19 +185,20 @@ def link_texts(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
             .where(possible)
         )
         found = confirmed(led).checkpoint()
-        if found.isEmpty():
+        links = found.count()
+        if links < FEW * n_sets:
             break
         stars = connected_components(found if stars is None else found.union(stars))
         turn += 1
 
-    # No leader links any more: compare what is left, across components.
+    # Leaders hardly link any more: compare what is left, across components.
     other = rooted.select("band", F.col("member").alias("y"), F.col("root").alias("other"))
     rest = (
         rooted.withColumnRenamed("member", "x")
         .join(other, "band")
         .where((F.col("root") < F.col("other")) & possible)
     )
-    found = confirmed(rest).checkpoint()
+    found = confirmed(rest).union(found).checkpoint()
     if not found.isEmpty():
         stars = connected_components(found if stars is None else found.union(stars))
     return stars
