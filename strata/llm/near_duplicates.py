@@ -186,7 +186,7 @@ def link_texts(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
         )
         found = confirmed(led).checkpoint()
         links = found.count()
-        if links < FEW * n_sets:
+        if links <= FEW * n_sets:
             break
         stars = connected_components(found if stars is None else found.union(stars))
         turn += 1
