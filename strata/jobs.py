@@ -71,7 +71,7 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
     levels.write.mode("overwrite").parquet(f"{base}/_levels")
     staged = spark.read.parquet(f"{base}/_levels")
     for name, df in layers.split_gold_levels(staged).items():
-        sinks.write_replace(df, f"{base}/{name}", num_files=1)
+        sinks.write_replace(df, f"{base}/{name}")
     return staged.select(*layers.GOLD_LEVEL_COLUMNS)
 
 
@@ -79,7 +79,7 @@ def gold_brand_summary(spark: SparkSession, root: str) -> DataFrame:
     """Brand KPIs per normalised brand from silver, written as the gold brand dataset and read back."""
     out = layers.brand_summary(_silver(spark, root), NOW)
     path = f"{run_dir(spark, 'gold_brand_summary')}/brand_summary"
-    sinks.write_replace(out, path, num_files=1)
+    sinks.write_replace(out, path)
     return spark.read.parquet(path)
 
 
@@ -87,7 +87,7 @@ def gold_category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Category KPIs per normalised category from silver, written and read back."""
     out = layers.category_summary(_silver(spark, root), NOW)
     path = f"{run_dir(spark, 'gold_category_summary')}/category_summary"
-    sinks.write_replace(out, path, num_files=1)
+    sinks.write_replace(out, path)
     return spark.read.parquet(path)
 
 
@@ -95,7 +95,7 @@ def gold_brand_category_summary(spark: SparkSession, root: str) -> DataFrame:
     """KPIs per observed (brand, category) pair in long form, written and read back."""
     out = layers.brand_category_summary(_silver(spark, root), NOW)
     path = f"{run_dir(spark, 'gold_brand_category_summary')}/brand_category_summary"
-    sinks.write_replace(out, path, num_files=1)
+    sinks.write_replace(out, path)
     return spark.read.parquet(path)
 
 
@@ -546,7 +546,7 @@ def incremental_gold_brand(spark: SparkSession, root: str) -> DataFrame:
     for day in dates:
         incremental.fold_brand_state(spark, silver, state, [day])
         sinks.write_replace(
-            incremental.brand_summary_from_state(spark.read.parquet(state), NOW), gold, num_files=1
+            incremental.brand_summary_from_state(spark.read.parquet(state), NOW), gold
         )
     return spark.read.parquet(gold)
 

@@ -20,7 +20,7 @@ from strata.clock import run_date, run_time
 from strata.operators import quality
 from strata.plans import checks, layers
 from strata.sources import sinks
-from strata.sources.tables import read_layer
+from strata.sources.tables import read_if_present, read_layer
 
 STAGES = [
     "bronze",
@@ -37,6 +37,7 @@ GOLD_DATASETS = {
     "gold_brand_category_summary": "brand_category_summary",
 }
 DONE = "done"
+REJECTED = "rejected"
 
 
 class RefreshStopped(RuntimeError):
@@ -94,11 +95,19 @@ _LOG_SCHEMA = "attempt string, as_of date, now timestamp, stage string, complete
 
 def _log_rows(spark: SparkSession, paths: LayerPaths, as_of: dt.date) -> list:
     """Stage log rows for one run date (a few rows per attempt)."""
-    try:
-        log = spark.read.schema(_LOG_SCHEMA).parquet(paths.log)
-    except Exception:
-        return []
-    return log.where(F.col("as_of") == F.lit(as_of)).collect()
+    log = read_if_present(spark, paths.log, _LOG_SCHEMA)
+    return [] if log is None else log.where(F.col("as_of") == F.lit(as_of)).collect()
+
+
+def _rejected_dates(spark: SparkSession, paths: LayerPaths) -> list[dt.date]:
+    """Run dates whose stored bronze failed the gate and hasn't been rebuilt since."""
+    last = (
+        stage_log(spark, paths.root)
+        .where(F.col("stage").isin("bronze", REJECTED))
+        .groupBy("as_of")
+        .agg(F.max_by("stage", "completed_at").alias("stage"))
+    )
+    return [r["as_of"] for r in last.where(F.col("stage") == REJECTED).collect()]
 
 
 def stage_log(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +128,7 @@ def _resume_point(spark: SparkSession, paths: LayerPaths, as_of: dt.date):
         a = attempts.setdefault(r["attempt"], {"now": r["now"], "stages": set(), "last": r["completed_at"]})
         a["stages"].add(r["stage"])
         a["last"] = max(a["last"], r["completed_at"])
-    open_attempts = [(v["last"], k, v) for k, v in attempts.items() if DONE not in v["stages"]]
+    open_attempts = [(v["last"], k, v) for k, v in attempts.items() if not {DONE, REJECTED} & v["stages"]]
     if not open_attempts:
         return None
     _, attempt, info = max(open_attempts)
@@ -149,7 +158,9 @@ def refresh(
       each dataset overwritten from it.
 
     With ``resume`` an unfinished attempt for the same run date continues at
-    its first incomplete stage with its original clock.  ``stop_after``
+    its first incomplete stage with its original clock.  A failed gate ends
+    the attempt: the next call rebuilds bronze from its own input, and until
+    then no run publishes the rejected date.  ``stop_after``
     interrupts the run after the named stage (for controlled restarts).
     """
     paths = LayerPaths(root.rstrip("/"))
@@ -172,15 +183,23 @@ def refresh(
         sinks.write_snapshot(layers.to_bronze(raw, as_of), paths.bronze)
         finish("bronze")
 
+    if gate:
+        result.checks = checks.bronze_checks(read_layer(spark, paths.bronze, as_of))
     if gate and "gate" not in completed:
-        results = checks.bronze_checks(read_layer(spark, paths.bronze, as_of))
-        result.checks = quality.publish_and_enforce(
-            spark, results, paths.report, paths.metrics, clock
-        )
+        try:
+            result.checks = quality.publish_and_enforce(
+                spark, result.checks, paths.report, paths.metrics, clock
+            )
+        except quality.QualityGateError:
+            _record(spark, paths, attempt, as_of, clock, REJECTED)
+            raise
         finish("gate")
 
     if "silver" not in completed:
-        silver = layers.to_silver(read_layer(spark, paths.bronze), clock)
+        bronze = read_layer(spark, paths.bronze)
+        if rejected := _rejected_dates(spark, paths):
+            bronze = bronze.where(~F.col("ingestion_date").isin(rejected))
+        silver = layers.to_silver(bronze, clock)
         sinks.write_replace(silver, paths.silver)
         finish("silver")
 
@@ -193,7 +212,7 @@ def refresh(
     split = layers.split_gold_levels(spark.read.parquet(staged))
     for stage, name in GOLD_DATASETS.items():
         if stage not in completed:
-            sinks.write_replace(split[name], paths.gold(name), num_files=1)
+            sinks.write_replace(split[name], paths.gold(name))
             finish(stage)
 
     _record(spark, paths, attempt, as_of, clock, DONE)

@@ -18,6 +18,7 @@ from strata.operators.aggregates import conditional_count
 from strata.operators.history import latest_state, status_changes, value_versions
 from strata.operators.quality import bronze_suite, run_checks
 from strata.sources import sinks
+from strata.sources.tables import read_if_present
 from strata.plans.layers import (
     DAILY_BRONZE_SQL,
     DAILY_SILVER_SQL,
@@ -264,14 +265,6 @@ def pid_bucket(buckets: int) -> Column:
     return F.pmod(F.xxhash64("pid"), F.lit(buckets)).cast("int")
 
 
-def _table_exists(spark, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def upsert_current(
     spark,
     incoming: DataFrame,
@@ -289,9 +282,11 @@ def upsert_current(
     """
     staged = incoming.withColumn("bucket", pid_bucket(buckets)).checkpoint(eager=True)
     merged = staged.drop("bucket")
-    if _table_exists(spark, table_path):
-        touched = staged.select("bucket").distinct()
-        existing = spark.read.parquet(table_path).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
+    existing = read_if_present(spark, table_path)
+    if existing is not None:
+        # At most ``buckets`` numbers; as literals they prune the scan.
+        touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
+        existing = existing.where(F.col("bucket").isin(touched)).drop("bucket")
         merged = combine_current(existing, merged, file_col=file_col)
     merged = merged.withColumn("bucket", pid_bucket(buckets)).checkpoint(eager=True)
     sinks.write_snapshot(merged, table_path, partition_by="bucket")

@@ -59,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
     configured = configured or registered
     if configured:
         return str(configured).rstrip("/")
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if _STATE["local_dir"] is None:
         _STATE["local_dir"] = tempfile.mkdtemp(prefix="strata-")
     spark.sparkContext.setCheckpointDir(_STATE["local_dir"])

@@ -21,15 +21,16 @@ from strata import schemas
 from strata.functions import sanitize_text
 
 # One CSV record: quoted runs (which may hold separators and line breaks), an
-# unterminated quote running to the end of the file, or unquoted text.
-RECORD_PATTERN = r'(?:"[^"]*"|"[^"]*\z|[^"\r\n]+)++'
+# unterminated quote running to the end of the file, or unquoted text.  A lone
+# carriage return is text.  Repeats are possessive, so long cells need no stack.
+RECORD_PATTERN = r'(?:"[^"]*+"|"[^"]*+\z|\r(?!\n)|[^"\r\n]+)++'
 
 # One field, preceded by its separator (records are prefixed with a comma):
 # a closed quoted field, a quoted field left open at the end, or plain text.
-FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|"[^"]*(?:""[^"]*)*\z|[^,]*)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"|"[^"]*+(?:""[^"]*+)*+\z|[^,]*)'
 
 # A field whose opening quote is closed at its end.
-CLOSED_QUOTED = r'^"[^"]*(?:""[^"]*)*"$'
+CLOSED_QUOTED = r'^"[^"]*+(?:""[^"]*+)*+"$'
 
 
 def split_records(text: Column) -> Column:

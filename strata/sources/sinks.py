@@ -44,9 +44,7 @@ def write_snapshot(
 
 def write_replace(df: DataFrame, path: str, num_files: int | None = None) -> None:
     """Overwrite a whole dataset."""
-    if num_files is not None:
-        df = df.repartition(num_files)
-    df.write.mode("overwrite").parquet(path)
+    compact(df, num_files).write.mode("overwrite").parquet(path)
 
 
 def write_append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

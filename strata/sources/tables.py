@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,20 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The dataset at ``path``, or None if nothing is there.
+
+    Any other failure is raised: taking it for a missing dataset would let a
+    merge overwrite what is stored.
+    """
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_crawl_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "crawl_records")
 

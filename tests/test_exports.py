@@ -117,3 +117,13 @@ def test_export_to_bronze_matches_brute_force(spark, data_root, scale):
         return tuple((x is None, str(x)) for x in r)
 
     assert sorted(map(tuple, got), key=key) == sorted(want, key=key)
+
+
+def test_records_with_many_quotes_and_lone_returns(spark):
+    cell = '"' + '""' * 50_000 + '"'
+    text = f"pid,brand\r\nP1,a\rb\nP2,{cell}"
+    row = spark.createDataFrame([(text,)], "t string").select(exports.split_records(F.col("t")).alias("r"))
+    records = row.first().r
+    assert records == ["pid,brand", "P1,a\rb", f"P2,{cell}"]
+    fields = row.select(exports.split_fields(F.col("r")[2]).alias("f")).first().f
+    assert len(fields) == 2

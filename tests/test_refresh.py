@@ -11,7 +11,7 @@ from strata import jobs, schemas
 from strata.operators.quality import QualityGateError
 from strata.plans import checks, layers
 from strata.plans import refresh as rf
-from strata.sources.tables import read_crawl_records
+from strata.sources.tables import read_crawl_records, read_if_present
 from tests.oracle import assert_same
 
 NOW = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
@@ -129,3 +129,28 @@ def test_stage_log_records_one_attempt(spark, root):
         "bronze", "silver", "gold_levels", "gold_brand_summary", "gold_category_summary",
         "gold_brand_category_summary", "done",
     ]
+
+
+def test_corrected_input_replaces_rejected_bronze(spark, root):
+    raw = read_crawl_records(spark, root)
+    base = tempfile.mkdtemp(prefix="strata-retry-")
+    with pytest.raises(QualityGateError):
+        rf.refresh(spark, raw, base, "2024-06-01", NOW, gate=True)
+    # Another date's run leaves the rejected one out.
+    typed = layers.type_raw(raw, "2024-06-01")
+    clean_ids = checks.clean_rows(typed).where(F.col("pid").isNotNull()).select("_id", "batch_id")
+    clean = raw.join(clean_ids, ["_id", "batch_id"], "left_semi")
+    other = rf.refresh(spark, clean, base, "2024-06-02", NOW, gate=True)
+    silver = lambda: spark.read.parquet(other.paths.silver)
+    assert {str(r[0]) for r in silver().select("ingestion_date").distinct().collect()} == {"2024-06-02"}
+    rf.refresh(spark, clean, base, "2024-06-01", NOW, gate=True)
+    dates = {str(r[0]): r[1] for r in silver().groupBy("ingestion_date").count().collect()}
+    assert dates["2024-06-01"] == dates["2024-06-02"]
+
+
+def test_only_a_missing_path_counts_as_no_table(spark, tmp_path):
+    assert read_if_present(spark, f"{tmp_path}/none") is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not parquet")
+    with pytest.raises(Exception):
+        read_if_present(spark, f"{tmp_path}/broken")
