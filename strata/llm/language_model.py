@@ -1,19 +1,19 @@
-"""Scoring texts with a probabilistic suffix tree over the letters of words.
-
-The words of the training texts are counted, and the tree learns how the distinct
-ones are spelled.  A state of the tree is a run of letters, back to the start of
-a word at most; it is kept if its next-letter distribution diverges enough from
-that of the state without its first letter.  Distributions are smoothed with
-those of the next shorter kept state, and each letter is scored by the longest
-kept state that its history ends with.  A word's probability is its share of the
-training tokens, smoothed with that of its spelling by the number of distinct
-words.
-
-Each score comes with a base: the words' probability from their own counts, plus
-one.  Common words' counts are broadcast, the others are joined.
-
-Null and empty texts consist of the end of a text.  Without training texts all
-letters are equally likely.
+"""Scoring texts with a probabilistic suffix tree over words.
+
+A state of the tree is a run of words.  It is kept if the words that follow it
+are distributed differently enough from those that follow its shorter state,
+which it is smoothed with, and each word of a text is scored by the longest kept
+state that ends right before it.  The state without words is the root: a word's
+count in the training texts, plus one.  All words that the training texts lack
+are one symbol.
+
+Word counts cover all texts and words.  Words and runs with a millionth of the
+training tokens or more are common and number a million at most, so workers hold
+them; counts of other words are joined.
+
+Each score comes with a base, that of the root alone.  Null and empty texts
+consist of the end of a text.  Without training texts every word is the unseen
+one, which has probability 1.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,18 +31,18 @@ from xxhash import xxh3_64_intdigest
 from strata.session import shared_dir
 from strata.sources.tables import read_table
 
-#: Letters in a state.
-DEPTH = 6
-#: A state is kept if it saves this many nats for each letter of all distinct
-#: words.  Letters of one length of state can save ln(256) nats together, so at
-#: most ln(256) / GAIN states of each length are kept, whatever the corpus.
-GAIN = 1e-5
+#: The share of all training tokens from which a word or run is common: at most 1 / COMMON are.
+COMMON = 1e-6
+#: Bits of a common word's number; a state's words and the next one share 64 bits.
+BITS = 20
+#: Words in a state, at most.
+DEPTH = 2
+#: A state is kept if it saves this many nats for each word that follows it.
+DIVERGENCE = 0.02
 #: How many observations the shorter state's distribution counts for.
 SMOOTHING = 5.0
-#: The share of all training tokens from which a word is common: at most 1 / COMMON are.
-COMMON = 1e-6
-#: Distinct words held by a worker at a time.
-HELD = 500_000
+#: Distinct words, and runs, that a worker counts at a time.
+HELD, HELD_RUNS = 500_000, 4_000_000
 
 #: The token after a text's last word; no word has a space.
 END = b" "
@@ -52,13 +53,6 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_LOWER).split()
 
 
-def letters_of(word: bytes) -> Iterator[tuple[str, str]]:
-    """Each letter of a token with its history; a word starts and ends with a space."""
-    spelled = " " + ("\n" if word == END else word.decode("latin-1") + " ")
-    for i in range(1, len(spelled)):
-        yield spelled[max(0, i - DEPTH) : i], spelled[i]
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each token occurs in all texts: word, n."""
 
@@ -87,143 +81,170 @@ def count_words(docs: DataFrame) -> DataFrame:
     )
 
 
-def count_letters(words: DataFrame) -> DataFrame:
-    """In how many places of distinct words each letter follows each state: state, letter, n."""
+def runs_of(numbers: np.ndarray, length: int) -> np.ndarray:
+    """Each run of ``length`` consecutive numbers as one number."""
+    end = numbers.shape[-1] - length + 1
+    runs = numbers[..., :end]
+    for i in range(1, length):
+        runs = runs << BITS | numbers[..., i : end + i]
+    return runs
+
+
+def _ended(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys with one that no other exceeds, so that each search ends at a key."""
+    return np.append(keys, np.iinfo(np.int64).max)
+
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each wanted number is in ``keys``, and whether it is there."""
+    at = np.searchsorted(keys, wanted)
+    return at, keys[at] == wanted
+
+
+class States:
+    """The kept states of one length, with the common words that follow them.
+
+    Gains are the log10 probability of a word after a state, less that of the
+    word alone.
+    """
+
+    def __init__(self, runs, counts, totals, alone, shorter):
+        """From sorted runs (a state and the next word) and how often they occur.
+
+        ``totals`` has the occurrences of each run's state, ``alone`` the
+        probability of its last word alone and ``shorter`` that word's gain
+        after the shorter state.
+        """
+        states, first, of = np.unique(runs >> BITS, return_index=True, return_inverse=True)
+        total = totals[first] if len(runs) else np.zeros(0)
+        others = total - np.bincount(of, counts, len(states))
+        left = (others + SMOOTHING) / (total + SMOOTHING)
+        before = alone * 10**shorter
+        found = counts / (total + SMOOTHING)[of] + left[of] * before
+        saved = np.bincount(of, counts * np.log(found / before), len(states)) + others * np.log(left)
+        kept = saved >= DIVERGENCE * total
+        self.states, self.left = _ended(states[kept]), np.append(np.log10(left[kept]), 0)
+        self.runs = _ended(runs[kept[of]])
+        self.gains = np.append(np.log10(found / alone)[kept[of]], 0)
+
+    def gain(self, state: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+        """Each word's gain after a state, or after the shorter one where that isn't kept."""
+        at, kept = _find(self.states, state)
+        run, listed = _find(self.runs, state << BITS | word)
+        return np.where(listed, self.gains[run], shorter + np.where(kept, self.left[at], 0))
+
+
+class SuffixTree:
+    """Common words, numbered from 1, and the kept states of each length."""
+
+    def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int):
+        self.numbers = {word: i for i, word in enumerate(words, 1)}
+        self.counts = np.append(0, counts)
+        self.total, self.distinct = total, distinct
+        self.levels: list[States] = []
+        # The common runs of the last length, from which longer ones are made.
+        self.common, self.occurrences = _ended(np.arange(1, len(words) + 1)), counts
+
+    def read(self, words: list[bytes]) -> np.ndarray:
+        """The numbers of a text's tokens, after that of the end before it; 0 if not common."""
+        return np.array([self.numbers.get(w, 0) for w in (END, *words, END)], np.int64)
+
+    def longer_runs(self, numbers: np.ndarray) -> np.ndarray:
+        """Runs one word longer than the common ones; both of their parts must be common."""
+        length = len(self.levels) + 1
+        runs = runs_of(numbers, length + 1)
+        runs = runs[_find(self.common, runs >> BITS)[1]]
+        return runs[_find(self.common, runs & (1 << BITS * length) - 1)[1]]
+
+    def learn(self, runs: np.ndarray, counts: np.ndarray) -> None:
+        """Add states one word longer, from their common runs with a next word."""
+        order = np.argsort(runs)
+        runs, counts = runs[order], counts[order]
+        length, mask = len(self.levels) + 1, (1 << BITS) - 1
+        words = np.stack([runs >> BITS * i & mask for i in range(length, -1, -1)], axis=1)
+        totals = self.occurrences[np.searchsorted(self.common, runs >> BITS)]
+        alone = (self.counts[words[:, -1]] + 1) / (self.total + self.distinct + 1)
+        shorter = self.gains(words)[:, -1]
+        self.levels.append(States(runs, counts, totals, alone, shorter))
+        self.common, self.occurrences = _ended(runs), counts
+
+    def gains(self, numbers: np.ndarray) -> np.ndarray:
+        """The gain of each number but the first, by the longest kept state before it."""
+        found = np.zeros(numbers[..., 1:].shape)
+        for length, level in enumerate(self.levels, 1):
+            states, longer = runs_of(numbers, length)[..., :-1], found[..., length - 1 :]
+            longer[...] = level.gain(states, numbers[..., length:], longer)
+        return found
+
+
+def count_runs(docs: DataFrame, tree) -> DataFrame:
+    """How often each run that a broadcast tree may learn next occurs: run, n."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[tuple[str, str]] = Counter()
+        held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            states, letters = zip(*counts) if counts else ((), ())
-            columns = [
-                pa.array(states, pa.string()),
-                pa.array(letters, pa.string()),
-                pa.array(list(counts.values()), pa.int64()),
-            ]
-            batch = pa.RecordBatch.from_arrays(columns, names=["state", "letter", "n"])
-            counts.clear()
-            return batch
+            runs = np.concatenate([*held, np.zeros(0, np.int64)])
+            held.clear()
+            columns = [pa.array(c, pa.int64()) for c in np.unique(runs, return_counts=True)]
+            return pa.RecordBatch.from_arrays(columns, names=["run", "n"])
 
         for batch in batches:
-            for word in batch.column(0):
-                for history, letter in letters_of(word.as_py()):
-                    for start in range(len(history) + 1):
-                        counts[history[start:], letter] += 1
-                if len(counts) > HELD:
+            for text in batch.column(0):
+                held.append(tree.value.longer_runs(tree.value.read(words_of(text.as_py()))))
+                size += len(held[-1])
+                if size > HELD_RUNS:
                     yield flush()
+                    size = 0
         yield flush()
 
-    found = words.select("word").mapInArrow(count, "state string, letter string, n long")
-    return found.groupBy("state", "letter").agg(F.sum("n").alias("n"))
-
-
-def kept_states(letters: DataFrame, gain: float = GAIN) -> DataFrame:
-    """The followers of states whose distributions diverge from their shorter states'."""
-    letters = letters.checkpoint()
-    totals = letters.groupBy("state").agg(F.sum("n").alias("total"))
-    every = totals.where("state = ''").select(F.col("total").alias("every"))
-    every = (every.first() or [0])[0]
-    # A letter can save 20 nats at most in practice, so rarer states can't pass.
-    known = letters.join(totals.where(F.col("total") >= gain * every / 20), "state")
-    shorter = known.select(
-        F.col("state").alias("parent"), "letter", (F.col("n") / F.col("total")).alias("before")
-    )
-    saved = F.sum(F.col("n") * F.log(F.col("n") / F.col("total") / F.col("before")))
-    diverging = (
-        known.where("state <> ''")
-        .withColumn("parent", F.expr("substring(state, 2)"))
-        .join(shorter, ["parent", "letter"])
-        .groupBy("state")
-        .agg(saved.alias("saved"))
-        .where(F.col("saved") >= gain * every)
-        .select("state")
-    )
-    return known.where("state = ''").unionByName(known.join(diverging, "state")).select(
-        "state", "letter", "n", "total"
+    return docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(
+        F.sum("n").alias("n")
     )
 
 
-class SuffixTree:
-    """Smoothed next-letter distributions of the kept states, and scores of words met so far."""
-
-    def __init__(self, rows: list[tuple[str, str, int, int]]):
-        self.rows = rows
-        self.scores: dict[bytes, float] = {}
-        self.states: dict[str, tuple[dict[str, float], float]] = {"": ({}, 1 / 257)}
-        for state, letter, n, total in sorted(rows, key=lambda r: (len(r[0]), r[0])):
-            if state not in self.states:
-                self.states[state] = {}, SMOOTHING / (total + SMOOTHING)
-            if state:
-                before = self.probability(state[1:], letter)
-                found = (n + SMOOTHING * before) / (total + SMOOTHING)
-            else:
-                self.states[""] = self.states[""][0], 1 / (total + 257)
-                found = (n + 1) / (total + 257)
-            self.states[state][0][letter] = found
-
-    def __reduce__(self):
-        return SuffixTree, (self.rows,)
-
-    def probability(self, history: str, letter: str) -> float:
-        """By the longest kept state that ``history`` ends with, or shorter ones for new letters."""
-        share = 1.0
-        for start in range(len(history) + 1):
-            if state := self.states.get(history[start:]):
-                if letter in state[0]:
-                    return share * state[0][letter]
-                share *= state[1]
-        return share
-
-    def score(self, word: bytes) -> float:
-        """The log10 probability of a token's spelling."""
-        found = self.scores.get(word)
-        if found is None:
-            if len(self.scores) > HELD:
-                self.scores.clear()
-            found = sum(math.log10(self.probability(*x)) for x in letters_of(word))
-            self.scores[word] = found
-        return found
-
+def grow_tree(training: DataFrame, words: DataFrame) -> SuffixTree:
+    """The suffix tree of the training texts, whose word counts are given."""
+    total, distinct = words.agg(F.sum("n"), F.count("*")).first()
+    total = total or 0
+    common = words.where(F.col("n") >= COMMON * total).toArrow()
+    tree = SuffixTree(
+        common["word"].to_pylist(), common["n"].to_numpy().astype(np.int64), total, distinct
+    )
+    for _ in range(DEPTH):
+        sent = training.sparkSession.sparkContext.broadcast(tree)
+        # Runs that occur once tell nothing about the next time.
+        runs = count_runs(training, sent).where(F.col("n") >= max(2, COMMON * total)).toArrow()
+        tree.learn(*(runs[c].to_numpy().astype(np.int64) for c in ("run", "n")))
+        sent.unpersist()
+    return tree
 
-def _score_texts(model, text: Column | str) -> Column:
-    """A text's tokens and score, the sums over its common words, and its other words.
 
-    The score takes the other words as unseen: they come with a hash and their
-    spelling's weight.
-    """
+def _score_texts(tree, text: Column | str) -> Column:
+    """A text's tokens, the states' gain, the sum over its common words, and its other words' hashes."""
     kind = pa.struct(
         [
             ("n_tokens", pa.int64()),
-            ("score", pa.float64()),
+            ("gain", pa.float64()),
             ("n_common", pa.int64()),
             ("common", pa.float64()),
             ("others", pa.list_(pa.int64())),
-            ("weights", pa.list_(pa.float32())),
         ]
     )
 
     @F.arrow_udf(
-        "struct<n_tokens: bigint, score: double, n_common: bigint, common: double, "
-        "others: array<bigint>, weights: array<float>>"
+        "struct<n_tokens: bigint, gain: double, n_common: bigint, common: double, "
+        "others: array<bigint>>"
     )
     def scored(texts: pa.Array) -> pa.Array:
-        tree, counts, total, distinct = model.value
-        rows = []
+        model, rows = tree.value, []
         for text in texts:
-            tokens = [*words_of(text.as_py()), END]
-            score, n_common, common, others, weights = 0.0, 0, 0.0, [], []
-            for word, times in Counter(tokens).items():
-                weight = math.log10(distinct + 1) + tree.score(word)
-                if n := counts.get(word):
-                    n_common += times
-                    common += times * math.log10(n + 1)
-                    score += times * math.log10(n + 10**weight)
-                else:
-                    score += times * weight
-                    others += [xxh3_64_intdigest(word) - (1 << 63)] * times
-                    weights += [weight] * times
-            score -= len(tokens) * math.log10(total + distinct + 1)
-            rows.append((len(tokens), score, n_common, common, others, weights))
+            words = words_of(text.as_py())
+            numbers = model.read(words)
+            own = numbers[1:]
+            others = [_hash(words[i]) for i in np.flatnonzero(own[:-1] == 0)]
+            common = np.log10(model.counts[own] + 1).sum()
+            rows.append((len(own), model.gains(numbers).sum(), np.count_nonzero(own), common, others))
         columns = zip(*rows) if rows else [[]] * len(kind)
         return pa.StructArray.from_arrays(
             [pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind)
@@ -232,12 +253,16 @@ def _score_texts(model, text: Column | str) -> Column:
     return scored(text)
 
 
+def _hash(word: bytes) -> int:
+    return xxh3_64_intdigest(word) - (1 << 63)
+
+
 def _hashed(word: Column | str) -> Column:
     """The hash that ``others`` has for a word."""
 
     @F.arrow_udf("bigint")
     def hashes(words: pa.Array) -> pa.Array:
-        return pa.array([xxh3_64_intdigest(w.as_py()) - (1 << 63) for w in words], pa.int64())
+        return pa.array([_hash(w.as_py()) for w in words], pa.int64())
 
     return hashes(word)
 
@@ -250,42 +275,32 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     shared_dir(spark)  # registers the folder that checkpoint() writes to
     words = count_words(training).checkpoint()
-    total, distinct = words.agg(F.sum("n"), F.count("*")).first()
-    total = total or 0
-    common = F.col("n") >= max(1, COMMON * total)
-    counts = {bytes(word): n for word, n in words.where(common).select("word", "n").collect()}
-    tree = SuffixTree([tuple(r) for r in kept_states(count_letters(words)).collect()])
-    model = spark.sparkContext.broadcast((tree, counts, total, distinct))
+    tree = grow_tree(training, words)
 
     scored = (
-        docs.select("doc_id", _score_texts(model, "text").alias("found"))
+        docs.select("doc_id", _score_texts(spark.sparkContext.broadcast(tree), "text").alias("found"))
         .select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*")
         .checkpoint()
     )
-    rare = words.where(~common).select(_hashed("word").alias("word"), "n")
+    rare = words.where(F.col("n") < COMMON * tree.total).select(_hashed("word").alias("word"), "n")
     others = (
-        scored.select("row", F.explode(F.arrays_zip("others", "weights")).alias("other"))
-        .select("row", F.col("other.others").alias("word"), F.col("other.weights").alias("weight"))
+        scored.select("row", F.explode("others").alias("word"))
         .join(rare, "word")
         .groupBy("row")
-        .agg(
-            F.count("*").alias("n_rare"),
-            F.sum(F.log10(F.col("n") + 1)).alias("rare"),
-            F.sum(F.log10(F.col("n") + F.pow(F.lit(10.0), "weight")) - F.col("weight")).alias("more"),
-        )
+        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare"))
+    )
+    base = (
+        F.col("common")
+        + F.coalesce("rare", F.lit(0.0))
+        - F.col("n_tokens") * math.log10(tree.total + tree.distinct + 1)
     )
-    zero = F.lit(0)
     return scored.join(others, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", zero)).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (
-            F.col("common")
-            + F.coalesce("rare", F.lit(0.0))
-            - F.col("n_tokens") * math.log10(total + distinct + 1)
-        ).alias("base_score"),
-        (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
+        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
+        F.lit(tree.total).cast("long").alias("train_tokens"),
+        base.alias("base_score"),
+        (base + F.col("gain")).alias("score"),
     )
 
 

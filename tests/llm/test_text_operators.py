@@ -1,10 +1,15 @@
 """Operators on single texts, against brute force, exact libraries and held-out labels."""
 
 import hashlib
+import itertools
+import math
 import os
 import random
 import re
+import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -136,22 +141,52 @@ def test_factorisation_machine_sums_all_pairs():
     assert abs(model.margin(at, x)[0] - (model.bias + model.weights[at] @ x + pairs)) < 1e-9
 
 
-def test_language_model_prefers_words_like_those_it_learned(spark, odd):
+def test_language_model_prefers_words_in_learned_order(spark, odd):
     train = spark.createDataFrame([(i, "the cat sat on the mat " * 9) for i in range(20)], "doc_id long, text string")
-    docs = spark.createDataFrame([(7, "the cat"), (8, "xqz vvk")], "doc_id long, text string")
+    texts = [(7, "the cat sat"), (8, "sat the cat the"), (9, "xqz vvk")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_texts(docs.union(odd.select("doc_id", "text")), train).collect()}
-    assert found[7].score > found[8].score and found[7].n_known == 3 and found[8].n_known == 1
+    assert found[7].score > found[8].score and found[7].score > found[9].score
+    assert found[7].n_known == 4 and found[9].n_known == 1
     assert found[1].n_tokens == found[2].n_tokens == 1 and found[1].train_tokens == 20 * 55
     empty = language_model.score_texts(docs, train.limit(0)).collect()
-    assert all(r.n_known == 0 and r.train_tokens == 0 for r in empty)
+    assert all(r.n_known == 0 and r.train_tokens == 0 and r.score == 0 for r in empty)
+
+
+def test_base_scores_equal_brute_force_and_states_beat_them(spark, data_root, monkeypatch):
+    # At this share most words are rare, so their counts are joined.
+    monkeypatch.setattr(language_model, "COMMON", 1e-4)
+    root = os.path.join(data_root, "sf0.001")
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
+    split = {i: [*language_model.words_of(t), language_model.END] for i, t in texts.items()}
+    learned = {i for i in split if zlib.crc32(str(i).encode()) % 7 != 2}
+    counts = Counter(w for i in learned for w in split[i])
+    total, distinct = sum(counts.values()), len(counts)
+    rows = language_model.document_scores(spark, root).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        want = sum(math.log10((counts[w] + 1) / (total + distinct + 1)) for w in split[r.doc_id])
+        assert math.isclose(r.base_score, want, rel_tol=1e-9)
+        assert r.n_known == sum(w in counts for w in split[r.doc_id])
+        assert r.held_out == (r.doc_id not in learned) and r.train_tokens == total
+    unseen = [r for r in rows if r.held_out]
+    assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
 def test_suffix_tree_distributions_sum_to_one():
-    rows = [("", "a", 6, 10), ("", "b", 4, 10), ("a", "b", 5, 6), ("a", "a", 1, 6)]
-    tree = language_model.SuffixTree(rows)
-    for history in ("", "a", "b", "xa"):
-        seen = sum(tree.probability(history, letter) for letter in "ab")
-        assert abs(seen + 255 * tree.probability(history, "z") - 1) < 1e-9
+    text = [b"a", b"b", b"a", b"c", b"a", b"b", b"a", b"b", b"d"] * 20
+    words = [language_model.END, b"a", b"b", b"c"]  # d isn't common
+    counts = np.array([1, *(text.count(w) for w in words[1:])])
+    tree = language_model.SuffixTree(words, counts, len(text) + 1, 5)
+    numbers = tree.read(text)
+    for _ in range(language_model.DEPTH):
+        tree.learn(*np.unique(tree.longer_runs(numbers), return_counts=True))
+    assert all(len(level.states) > 1 for level in tree.levels)
+    alone = (tree.counts + 1) / (tree.total + tree.distinct + 1)
+    alone[0] = 1 - alone[1:].sum()
+    for state in itertools.product(range(5), repeat=2):
+        after = tree.gains(np.array([[*state, word] for word in range(5)]))[:, -1]
+        assert abs((alone * 10**after).sum() - 1) < 1e-9
 
 
 def test_digests_are_of_ids_and_text(spark, data_root):
