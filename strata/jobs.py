@@ -177,9 +177,13 @@ def bronze_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_for_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Silver of the latest run date's snapshot only; the bronze scan is pruned to that date."""
-    latest = read_landing_batches(spark, root).agg(F.max("run_date")).first()[0]
-    path, _ = _written_daily_bronze(spark, root, "silver_for_snapshot")
+    """Silver of the latest run date's snapshot only, from the files landed for that date."""
+    use_utc(spark)
+    landing = read_landing_batches(spark, root)
+    latest = landing.agg(F.max("run_date")).first()[0]
+    files = landing.where(F.col("run_date") == latest)
+    path = f"{run_dir(spark, 'silver_for_snapshot')}/bronze"
+    sinks.write_snapshot(layers.daily_bronze(read_crawl_records(spark, root), files), path)
     return layers.to_silver(read_layer(spark, path, latest), NOW)
 
 
@@ -262,7 +266,7 @@ def brand_price_changes(spark: SparkSession, root: str) -> DataFrame:
     """Per normalised brand and day: products whose selling price changed, from the price history."""
     use_utc(spark)
     crawl = read_crawl_records(spark, root)
-    return snapshots.brand_price_changes(crawl, snapshots.price_history(crawl))
+    return snapshots.brand_price_changes(crawl, snapshots.price_versions(crawl))
 
 
 def current_products_upsert(spark: SparkSession, root: str) -> DataFrame:

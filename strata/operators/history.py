@@ -26,8 +26,9 @@ def value_versions(
 
     Records are ordered by (``ts``, *order_extra, ``value``) within a key.  A
     version starts at the key's first record and wherever the value differs
-    from the previous record's.  Output: key, valid_from (first record's ts),
-    valid_to (next version's valid_from, NULL for the last), value, records.
+    from the previous record's.  Output: key, version (from 1), valid_from
+    (first record's ts), valid_to (next version's valid_from, NULL for the
+    last), value, records.
 
     Records are windowed per (key, ``chunk_seconds`` time chunk): the value
     changes inside a chunk and their running count come from that window.  A
@@ -87,7 +88,9 @@ def value_versions(
         (versions[key] == nxt["__k"]) & (versions["__version"] == nxt["__v"]),
         "left",
     )
-    return out.select(key, "valid_from", "valid_to", value, "records")
+    return out.select(
+        key, versions["__version"].alias("version"), "valid_from", "valid_to", value, "records"
+    )
 
 
 def status_changes(

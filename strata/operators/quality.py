@@ -127,30 +127,42 @@ def _html_escape(c: Column) -> Column:
     return F.replace(out, F.lit(">"), F.lit("&gt;"))
 
 
+# A page for mail and browsers: title, verdict colour, verdict, check rows.
+_REPORT_PAGE = """<!DOCTYPE html>
+<html lang="en">
+<head><meta charset="utf-8"><title>%1$s</title></head>
+<body style="font-family: sans-serif">
+<h1>%1$s</h1>
+<p>Verdict: <strong style="color: %2$s">%3$s</strong></p>
+<table style="text-align: left">
+<thead><tr><th>Check</th><th>Result</th></tr></thead>
+<tbody>
+%4$s
+</tbody>
+</table>
+</body>
+</html>"""
+
+
 def render_report(results: DataFrame, title: str = "Bronze DQ Report") -> DataFrame:
     """One-row HTML report: heading, PASS (green) or FAIL (red), one table row per check.
 
     Check rows keep the suite's order.  Rendering is an aggregation over the
     (small, fixed-size) check rows, so it runs on executors like any query.
     """
-    line = F.concat(
-        F.lit("<tr><td>"),
+    line = F.format_string(
+        "<tr><td>%s</td><td>%s</td></tr>",
         _html_escape(F.col("check")),
-        F.lit("</td><td>"),
-        F.when(F.col("passed"), F.lit("True")).otherwise(F.lit("False")),
-        F.lit("</td></tr>"),
+        F.when(F.col("passed"), "True").otherwise("False"),
     )
     ordered = F.array_sort(F.collect_list(F.struct(F.col("check_pos"), line.alias("line"))))
     ok = F.coalesce(F.bool_and("passed"), F.lit(True))
-    status = F.when(ok, F.lit('<p>Status: <b style="color:green">PASS</b></p>')).otherwise(
-        F.lit('<p>Status: <b style="color:red">FAIL</b></p>')
-    )
-    html = F.concat(
-        F.lit(f"<html><body><h2>{title}</h2>"),
-        status,
-        F.lit("<table border=\"1\"><tr><th>Check</th><th>Result</th></tr>"),
-        F.array_join(F.transform(ordered, lambda s: s["line"]), ""),
-        F.lit("</table></body></html>"),
+    html = F.format_string(
+        _REPORT_PAGE,
+        _html_escape(F.lit(title)),
+        F.when(ok, "green").otherwise("red"),
+        F.when(ok, "PASS").otherwise("FAIL"),
+        F.array_join(ordered["line"], "\n"),
     )
     return results.agg(html.alias("html"))
 

@@ -120,12 +120,11 @@ def batch_quality(crawl: DataFrame, landing: DataFrame) -> DataFrame:
 def duplicate_records(crawl: DataFrame, landing: DataFrame) -> DataFrame:
     """Per landed file: records, repeated records and whether it re-delivers an earlier file.
 
-    Repeats are counted exactly: rows are grouped on the file and every
-    column, then folded per file.  A re-delivery is a file whose name landed
+    Records of a file that share their id are copies, so only ids are grouped
+    and no wide column is read.  A re-delivery is a file whose name landed
     earlier (landing time, then smaller batch id).
     """
-    cols = [c for c in crawl.columns]
-    distinct_rows = crawl.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    distinct_rows = crawl.groupBy("batch_id", "_id").agg(F.count(F.lit(1)).alias("__n"))
     per_file = distinct_rows.groupBy("batch_id").agg(
         F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("__distinct")
     )
@@ -242,8 +241,8 @@ def merge_current(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     return combine_current(current, current_products(snapshot))
 
 
-def price_history(crawl: DataFrame, chunk_seconds: int = 60) -> DataFrame:
-    """Selling-price versions per product over the full crawl history.
+def price_versions(crawl: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+    """Numbered selling-price versions per product over the full crawl history.
 
     Records need a pid, a crawl time and a selling price; records equal in
     (pid, crawl time, record id, price) count once.
@@ -256,8 +255,12 @@ def price_history(crawl: DataFrame, chunk_seconds: int = 60) -> DataFrame:
         .select("pid", "crawled_ts", "_id", "selling_price_num")
         .distinct()
     )
-    out = value_versions(recs, "pid", "crawled_ts", "selling_price_num", ["_id"], chunk_seconds)
-    return out.select("pid", "valid_from", "valid_to", "selling_price_num", "records")
+    return value_versions(recs, "pid", "crawled_ts", "selling_price_num", ["_id"], chunk_seconds)
+
+
+def price_history(crawl: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+    """When each product had which selling price: its versions without their numbers."""
+    return price_versions(crawl, chunk_seconds).drop("version")
 
 
 def pid_bucket(buckets: int) -> Column:
@@ -320,7 +323,7 @@ def extend_price_history(
     sinks.write_snapshot(versions, history_path, partition_by="bucket")
 
 
-def brand_price_changes(crawl: DataFrame, history: DataFrame) -> DataFrame:
+def brand_price_changes(crawl: DataFrame, versions: DataFrame) -> DataFrame:
     """Per normalised brand and day: products whose selling price changed, and the changes.
 
     A change is a price version that follows an earlier version of the same
@@ -332,11 +335,14 @@ def brand_price_changes(crawl: DataFrame, history: DataFrame) -> DataFrame:
         F.col("brand"), F.struct(F.col("crawled_ts"), F.col("_id"), F.col("batch_id"))
     )
     brands = typed.groupBy("pid").agg(latest.alias("brand")).select("pid", normalize_key("brand").alias("brand_norm"))
-    firsts = history.groupBy("pid").agg(F.min("valid_from").alias("__first"))
-    changes = history.join(firsts, "pid").where(F.col("valid_from") > F.col("__first"))
-    dated = changes.select("pid", F.to_date("valid_from").alias("change_date")).join(brands, "pid")
-    return dated.groupBy("brand_norm", "change_date").agg(
-        F.count_distinct("pid").alias("products"), F.count(F.lit(1)).alias("changes")
+    # One row per product and day before the join, however often its price changed.
+    daily = (
+        versions.where("version > 1")
+        .groupBy("pid", F.to_date("valid_from").alias("change_date"))
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    return daily.join(brands, "pid").groupBy("brand_norm", "change_date").agg(
+        F.count(F.lit(1)).alias("products"), F.sum("n").alias("changes")
     )
 
 
@@ -482,7 +488,9 @@ FROM l JOIN s ON l.pid = s.pid
 
 BRAND_PRICE_CHANGES_SQL = f"""
 WITH h AS ({PRICE_HISTORY_SQL}),
-f AS (SELECT pid, min(valid_from) AS first_from FROM h GROUP BY pid),
+v AS (
+  SELECT *, row_number() OVER (PARTITION BY pid ORDER BY valid_from, valid_to NULLS LAST) AS version FROM h
+),
 b AS (
   SELECT pid, lower(trim(brand, ' ')) AS brand_norm FROM (
     SELECT pid, brand, row_number() OVER (PARTITION BY pid ORDER BY crawled_ts DESC NULLS LAST,
@@ -490,9 +498,9 @@ b AS (
     FROM ({TYPED_RAW_SQL}) t WHERE pid IS NOT NULL
   ) WHERE rn = 1
 )
-SELECT b.brand_norm, CAST(h.valid_from AS DATE) AS change_date, count(DISTINCT h.pid) AS products,
+SELECT b.brand_norm, CAST(v.valid_from AS DATE) AS change_date, count(DISTINCT v.pid) AS products,
   count(*) AS changes
-FROM h JOIN f ON h.pid = f.pid JOIN b ON h.pid = b.pid
-WHERE h.valid_from > f.first_from
+FROM v JOIN b ON v.pid = b.pid
+WHERE v.version > 1
 GROUP BY 1, 2
 """

@@ -7,7 +7,11 @@ read by one task, so parallelism comes from the number of files.
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.functions import sanitize_text
 from strata.operators.projection import snake_case_headers
@@ -22,6 +26,20 @@ def canonical_charset(encoding: str | None, default: str = "ISO-8859-1") -> str:
     return CHARSET_ALIASES.get(encoding.strip().lower(), encoding.strip())
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same header line together."""
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"),
+        # Rises within a split, and a file's first line is in its first split.
+        F.monotonically_increasing_id().alias("line"),
+        F.rtrim("value").alias("header"),
+    )
+    headers = lines.where("start = 0").groupBy("file").agg(F.min_by("header", "line").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files"))
+    return [[unquote(f) for f in r.files] for r in groups.orderBy(F.col("files")[0]).collect()]
+
+
 def read_raw_csv(
     spark: SparkSession,
     path: str,
@@ -32,9 +50,11 @@ def read_raw_csv(
 
     Quoted fields may span lines (``multiline``).  Surrounding spaces in
     cells are kept.  Headers are taken as written; normalise them with
-    :func:`strata.operators.projection.normalize_headers`.
+    :func:`strata.operators.projection.normalize_headers`.  Each file's cells
+    belong to the columns of its own header line, and columns that it lacks are
+    NULL.
     """
-    return (
+    reader = (
         spark.read.option("header", True)
         .option("multiLine", multiline)
         .option("quote", '"')
@@ -44,7 +64,12 @@ def read_raw_csv(
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE")
-        .csv(path)
+    )
+    groups = files_by_header(spark, path)
+    if len(groups) < 2:
+        return reader.csv(path)
+    return reduce(
+        lambda a, b: a.unionByName(b, allowMissingColumns=True), [reader.csv(files) for files in groups]
     )
 
 

@@ -20,6 +20,8 @@ from strata.plans import snapshots
 from strata.plans.layers import type_raw
 from strata.sources import sinks
 
+VOLUME_SCHEMA = "crawl_date date, category_norm string, records long, products long"
+
 
 def read_crawl_stream(
     spark: SparkSession,
@@ -81,7 +83,8 @@ def start_crawl_volume(
             .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         )
         sinks.write_snapshot(partial, partial_path, partition_by="batch_id")
-        stored = spark.read.parquet(partial_path)
+        # Declared, as a batch without readable crawl times leaves no file to infer from.
+        stored = spark.read.schema(partial.schema).parquet(partial_path)
         days = stored.where(F.col("batch_id") == batch_id).select("crawl_date").distinct()
         touched = stored.join(days, "crawl_date", "left_semi")
         sinks.write_snapshot(volume_totals(touched), total_path, partition_by="crawl_date")
@@ -92,7 +95,8 @@ def start_crawl_volume(
 
 
 def read_crawl_volume(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(f"{out_path}/totals").select("crawl_date", "category_norm", "records", "products")
+    totals = spark.read.schema(VOLUME_SCHEMA).parquet(f"{out_path}/totals")
+    return totals.select("crawl_date", "category_norm", "records", "products")
 
 
 # ---------------------------------------------------------------------------

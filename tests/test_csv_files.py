@@ -34,6 +34,17 @@ def test_read_awkward_csv(spark):
     assert rows["P3"]["actual price"] == "200"
 
 
+def test_each_file_has_its_own_column_order(spark):
+    folder = tempfile.mkdtemp(prefix="strata-csv-")
+    # Made-up exports; the last one has a header only.
+    for name, text in [("a b", "pid,brand,category\nP1,Acme,Jeans\n"), ("b", "pid,category,brand\r\nP2,Tops,Bolt\r\n"), ("c", "pid,seller\n")]:
+        with open(f"{folder}/{name}.csv", "w", encoding="latin-1", newline="") as file:
+            file.write(text)
+    rows = csv_files.read_raw_csv(spark, folder).orderBy("pid")
+    assert rows.columns == ["pid", "brand", "category", "seller"]
+    assert [tuple(r) for r in rows.collect()] == [("P1", "Acme", "Jeans", None), ("P2", "Bolt", "Tops", None)]
+
+
 def test_transcode_round_trip(spark):
     base = tempfile.mkdtemp(prefix="strata-csv-")
     write_latin1_file(f"{base}/raw")

@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from strata import schemas
 from strata.operators.aggregates import count_rows, group_summary, top_k
 from strata.operators.projection import conform, filter_null, filter_out_of_range
+from strata.plans import snapshots
 
 
 def test_filters(spark):
@@ -23,6 +25,25 @@ def test_group_summary_and_top_k(spark):
     assert [r.g for r in ranked] == ["x", "y"]
 
 
+def test_price_changes_within_a_second_count(spark):
+    # Made-up records: two prices at the same second, then a third one.
+    rows = [("r1", "100"), ("r2", "90"), ("r3", "80")]
+    times = ["02/03/2024, 10:00:00", "02/03/2024, 10:00:00", "03/03/2024, 10:00:00"]
+    columns = dict.fromkeys(schemas.RAW_COLUMNS)
+    crawl = spark.createDataFrame(
+        [
+            {**columns, "_id": i, "pid": "P1", "brand": "B", "selling_price": p, "crawled_at": t, "batch_id": 1}
+            for (i, p), t in zip(rows, times)
+        ],
+        schemas.CRAWL_RECORDS_SCHEMA,
+    )
+    found = snapshots.brand_price_changes(crawl, snapshots.price_versions(crawl)).orderBy("change_date")
+    assert [(str(r.change_date), r.products, r.changes) for r in found.collect()] == [
+        ("2024-03-02", 1, 1),
+        ("2024-03-03", 1, 1),
+    ]
+
+
 def test_conform_casts_and_renames(spark):
     df = spark.createDataFrame([("7", "2024-01-02")], "n string, d string")
     out = conform(df, [("count", "n", "int"), ("day", "to_date(d)", "string")]).first()

@@ -23,6 +23,16 @@ def test_stream_jobs_match_reference(spark, root):
     assert_same(jobs.stream_current_products(spark, root), root, snapshots.CURRENT_PRODUCTS_SQL)
 
 
+def test_first_batch_without_readable_times(spark, root):
+    # Made-up crawl times that no format covers.
+    crawl = read_crawl_records(spark, root).limit(5).withColumn("crawled_at", F.lit("unknown"))
+    base = tempfile.mkdtemp(prefix="strata-stream-")
+    crawl.write.parquet(f"{base}/landing")
+    stream = crawl_stream.read_crawl_stream(spark, f"{base}/landing", crawl.schema)
+    crawl_stream.start_crawl_volume(stream, f"{base}/volume", f"{base}/checkpoint").awaitTermination()
+    assert crawl_stream.read_crawl_volume(spark, f"{base}/volume").count() == 0
+
+
 def _land(spark, crawl, batch_ids, folder):
     # Lays the real crawl records out as landed files, one file per batch, for the stream.
     for b in batch_ids:
