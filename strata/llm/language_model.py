@@ -7,9 +7,12 @@ state that ends right before it.  The state without words is the root: a word's
 count in the training texts, plus one.  All words that the training texts lack
 are one symbol.
 
-Word counts cover all texts and words.  Words and runs with a millionth of the
-training tokens or more are common and number a million at most, so workers hold
-them; counts of other words are joined.
+Every word and every run that repeats in the training texts takes part, however
+rare.  The tree is a table of terms with a row for each run, and a text's score
+is the sum over all runs in it: a kept state adds what it leaves to the words
+not seen after it, and a word seen after it adds the difference to its own
+probability there.  Workers hold the terms of common runs, a few million at
+most; those of all others are joined.  Runs are told apart by 64-bit hashes.
 
 Each score comes with a base, that of the root alone.  Null and empty texts
 consist of the end of a text.  Without training texts every word is the unseen
@@ -19,7 +22,6 @@ one, which has probability 1.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,279 +30,305 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from strata.session import shared_dir
+from strata.session import run_dir
 from strata.sources.tables import read_table
 
-#: The share of all training tokens from which a word or run is common: at most 1 / COMMON are.
+#: The share of all training tokens from which a run is common: of each length, 1 / COMMON at most are.
 COMMON = 1e-6
-#: Bits of a common word's number; a state's words and the next one share 64 bits.
-BITS = 20
 #: Words in a state, at most.
 DEPTH = 2
 #: A state is kept if it saves this many nats for each word that follows it.
 DIVERGENCE = 0.02
 #: How many observations the shorter state's distribution counts for.
 SMOOTHING = 5.0
-#: Distinct words, and runs, that a worker counts at a time.
-HELD, HELD_RUNS = 500_000, 4_000_000
+#: Words that a worker reads, and runs that it counts, at a time.
+READ, HELD = 100_000, 2_000_000
+#: Numbers of 64 bits in a filter of runs.
+FILTER = 1 << 21
 
 #: The token after a text's last word; no word has a space.
 END = b" "
+_END = np.uint64(xxh3_64_intdigest(END))
 _LOWER = bytes(range(256)).lower()
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(_LOWER).split()
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """How often each token occurs in all texts: word, n."""
+def read_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the tokens of some texts, after the end before them, and where each text ends."""
+    tokens, ends = [END], []
+    for i, text in enumerate(texts, 1):
+        tokens += words_of(text.as_py())
+        ends.append(len(tokens))
+        tokens.append(END)
+        if len(tokens) > READ or i == len(texts):
+            yield np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens)), np.array(ends)
+            tokens, ends = [END], []
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[bytes] = Counter()
 
-        def flush() -> pa.RecordBatch:
-            columns = [
-                pa.array(list(counts), pa.binary()),
-                pa.array(list(counts.values()), pa.int64()),
-            ]
-            batch = pa.RecordBatch.from_arrays(columns, names=["word", "n"])
-            counts.clear()
-            return batch
+def extend(state: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The hash of a run from that of its state, which is 0 for the root, and its last word's."""
+    run = state * _MIX + word
+    run ^= run >> np.uint64(32)
+    run *= _MIX
+    return run ^ run >> np.uint64(29)
 
-        for batch in batches:
-            for text in batch.column(0):
-                counts.update(words_of(text.as_py()))
-                counts[END] += 1
-                if len(counts) > HELD:
-                    yield flush()
-        yield flush()
 
-    return docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(
-        F.sum("n").alias("n")
-    )
+def _extended(state: Column | str, word: Column | str) -> Column:
+    @F.arrow_udf("bigint")
+    def extended(states: pa.Array, words: pa.Array) -> pa.Array:
+        return pa.array(extend(*(x.to_numpy().view(np.uint64) for x in (states, words))).view(np.int64))
 
+    return extended(state, word)
 
-def runs_of(numbers: np.ndarray, length: int) -> np.ndarray:
-    """Each run of ``length`` consecutive numbers as one number."""
-    end = numbers.shape[-1] - length + 1
-    runs = numbers[..., :end]
-    for i in range(1, length):
-        runs = runs << BITS | numbers[..., i : end + i]
-    return runs
 
+def runs_of(tokens: np.ndarray, longest: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, where the runs within texts end, their states and their hashes."""
+    ends, states = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
+    for length in range(1, longest + 1):
+        runs = extend(states, tokens[ends])
+        first = int(length == 1)  # the first token belongs to the text before
+        yield ends[first:], states[first:], runs[first:]
+        more = ends < len(tokens) - 1
+        if length > 1:
+            more &= tokens[ends] != _END
+        ends, states = ends[more] + 1, runs[more]
 
-def _ended(keys: np.ndarray) -> np.ndarray:
-    """Sorted keys with one that no other exceeds, so that each search ends at a key."""
-    return np.append(keys, np.iinfo(np.int64).max)
 
+class RunFilter:
+    """Tells most runs that a table lacks, and none that it has.
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each wanted number is in ``keys``, and whether it is there."""
-    at = np.searchsorted(keys, wanted)
-    return at, keys[at] == wanted
+    Its size is fixed: the more runs the table has, the fewer others are told.
+    """
 
+    def __init__(self, table: DataFrame):
+        found = (
+            table.select(
+                F.shiftright("run", 6).bitwiseAND(FILTER - 1).alias("at"),
+                F.expr("shiftleft(1L, cast(run & 63 as int))").alias("bit"),
+            )
+            .groupBy("at")
+            .agg(F.bit_or("bit").alias("bits"))
+            .toArrow()
+        )
+        self.bits = np.zeros(FILTER, np.uint64)
+        self.bits[found["at"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
-class States:
-    """The kept states of one length, with the common words that follow them.
+    def may_have(self, runs: np.ndarray) -> np.ndarray:
+        bits = self.bits[(runs >> np.uint64(6)) & np.uint64(FILTER - 1)]
+        return (bits >> (runs & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    Gains are the log10 probability of a word after a state, less that of the
-    word alone.
-    """
 
-    def __init__(self, runs, counts, totals, alone, shorter):
-        """From sorted runs (a state and the next word) and how often they occur.
-
-        ``totals`` has the occurrences of each run's state, ``alone`` the
-        probability of its last word alone and ``shorter`` that word's gain
-        after the shorter state.
-        """
-        states, first, of = np.unique(runs >> BITS, return_index=True, return_inverse=True)
-        total = totals[first] if len(runs) else np.zeros(0)
-        others = total - np.bincount(of, counts, len(states))
-        left = (others + SMOOTHING) / (total + SMOOTHING)
-        before = alone * 10**shorter
-        found = counts / (total + SMOOTHING)[of] + left[of] * before
-        saved = np.bincount(of, counts * np.log(found / before), len(states)) + others * np.log(left)
-        kept = saved >= DIVERGENCE * total
-        self.states, self.left = _ended(states[kept]), np.append(np.log10(left[kept]), 0)
-        self.runs = _ended(runs[kept[of]])
-        self.gains = np.append(np.log10(found / alone)[kept[of]], 0)
-
-    def gain(self, state: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Each word's gain after a state, or after the shorter one where that isn't kept."""
-        at, kept = _find(self.states, state)
-        run, listed = _find(self.runs, state << BITS | word)
-        return np.where(listed, self.gains[run], shorter + np.where(kept, self.left[at], 0))
-
-
-class SuffixTree:
-    """Common words, numbered from 1, and the kept states of each length."""
-
-    def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int):
-        self.numbers = {word: i for i, word in enumerate(words, 1)}
-        self.counts = np.append(0, counts)
-        self.total, self.distinct = total, distinct
-        self.levels: list[States] = []
-        # The common runs of the last length, from which longer ones are made.
-        self.common, self.occurrences = _ended(np.arange(1, len(words) + 1)), counts
-
-    def read(self, words: list[bytes]) -> np.ndarray:
-        """The numbers of a text's tokens, after that of the end before it; 0 if not common."""
-        return np.array([self.numbers.get(w, 0) for w in (END, *words, END)], np.int64)
-
-    def longer_runs(self, numbers: np.ndarray) -> np.ndarray:
-        """Runs one word longer than the common ones; both of their parts must be common."""
-        length = len(self.levels) + 1
-        runs = runs_of(numbers, length + 1)
-        runs = runs[_find(self.common, runs >> BITS)[1]]
-        return runs[_find(self.common, runs & (1 << BITS * length) - 1)[1]]
-
-    def learn(self, runs: np.ndarray, counts: np.ndarray) -> None:
-        """Add states one word longer, from their common runs with a next word."""
-        order = np.argsort(runs)
-        runs, counts = runs[order], counts[order]
-        length, mask = len(self.levels) + 1, (1 << BITS) - 1
-        words = np.stack([runs >> BITS * i & mask for i in range(length, -1, -1)], axis=1)
-        totals = self.occurrences[np.searchsorted(self.common, runs >> BITS)]
-        alone = (self.counts[words[:, -1]] + 1) / (self.total + self.distinct + 1)
-        shorter = self.gains(words)[:, -1]
-        self.levels.append(States(runs, counts, totals, alone, shorter))
-        self.common, self.occurrences = _ended(runs), counts
-
-    def gains(self, numbers: np.ndarray) -> np.ndarray:
-        """The gain of each number but the first, by the longest kept state before it."""
-        found = np.zeros(numbers[..., 1:].shape)
-        for length, level in enumerate(self.levels, 1):
-            states, longer = runs_of(numbers, length)[..., :-1], found[..., length - 1 :]
-            longer[...] = level.gain(states, numbers[..., length:], longer)
-        return found
-
-
-def count_runs(docs: DataFrame, tree) -> DataFrame:
-    """How often each run that a broadcast tree may learn next occurs: run, n."""
+def count_runs(docs: DataFrame, length: int, repeated=None) -> DataFrame:
+    """How often each run of a length occurs: state, word (its last one) and n.
+
+    With a broadcast filter of the repeated runs one word shorter, runs that
+    can't repeat are left out.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
-            runs = np.concatenate([*held, np.zeros(0, np.int64)])
+            states, words, runs = np.concatenate([*held, np.zeros((3, 0), np.uint64)], axis=1)
             held.clear()
-            columns = [pa.array(c, pa.int64()) for c in np.unique(runs, return_counts=True)]
-            return pa.RecordBatch.from_arrays(columns, names=["run", "n"])
+            _, first, n = np.unique(runs, return_index=True, return_counts=True)
+            columns = [states[first].view(np.int64), words[first].view(np.int64), n]
+            return pa.RecordBatch.from_arrays(
+                [pa.array(c, pa.int64()) for c in columns], names=["state", "word", "n"]
+            )
 
         for batch in batches:
-            for text in batch.column(0):
-                held.append(tree.value.longer_runs(tree.value.read(words_of(text.as_py()))))
-                size += len(held[-1])
-                if size > HELD_RUNS:
+            for tokens, _ in read_tokens(batch.column(0)):
+                shorter = np.zeros(len(tokens), np.uint64)
+                for ends, states, runs in runs_of(tokens, length):
+                    suffixes = shorter[ends]
+                    shorter[ends] = runs
+                last = np.stack([states, tokens[ends], runs])
+                if repeated is not None:
+                    last = last[:, repeated.value.may_have(states) & repeated.value.may_have(suffixes)]
+                held.append(last)
+                size += last.shape[1]
+                if size > HELD:
                     yield flush()
                     size = 0
         yield flush()
 
-    return docs.select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(
-        F.sum("n").alias("n")
+    return (
+        docs.select("text")
+        .mapInArrow(count, "state long, word long, n long")
+        .groupBy("state", "word")
+        .agg(F.sum("n").alias("n"))
+    )
+
+
+def _written(table: DataFrame, folder: str) -> DataFrame:
+    """The table, written and read again; columns of runs take half the space of a checkpoint."""
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def longer_states(counts: DataFrame, shorter: DataFrame, folder: str) -> DataFrame:
+    """The repeated runs with a next word, and what their states make of that word.
+
+    ``shorter`` has the runs one word shorter: run, suffix (the run without its
+    first word), n, alone (the last word's own probability) and gain (the log10
+    probability after the run's state, less that of the word alone).  Returns
+    the same columns, and state, total, left (log10 of what the state leaves to
+    its shorter one; null if it isn't kept) and more (the gain over that).
+    """
+    states = (
+        counts.groupBy("state")
+        .agg(F.sum("n").alias("listed"))
+        .join(shorter.select(F.col("run").alias("state"), "suffix", F.col("n").alias("total")), "state")
+    )
+    others, all_of = F.col("total") - F.col("listed"), F.col("total") + SMOOTHING
+    before = F.col("alone") * F.pow(F.lit(10.0), "shorter")
+    runs = _written(
+        counts.join(states.withColumn("rest", (others + SMOOTHING) / all_of), "state")
+        .select(
+            "state", "n", "total", "listed", "rest",
+            _extended("state", "word").alias("run"),
+            _extended("suffix", "word").alias("suffix"),
+        )
+        .join(shorter.select(F.col("run").alias("suffix"), "alone", F.col("gain").alias("shorter")), "suffix")
+        .withColumn("found", F.col("n") / all_of + F.col("rest") * before),
+        f"{folder}/found",
+    )
+    saved = F.sum(F.col("n") * F.log(F.col("found") / before)) + F.first(others * F.log("rest"))
+    kept = (
+        runs.groupBy("state")
+        .agg(saved.alias("saved"), F.first("total").alias("total"), F.first("rest").alias("rest"))
+        .where(F.col("saved") >= DIVERGENCE * F.col("total"))
+        .select("state", F.log10("rest").alias("left"))
+    )
+    gain = F.when(F.col("left").isNull(), F.col("shorter")).otherwise(F.log10(F.col("found") / F.col("alone")))
+    level = runs.join(kept, "state", "left").select(
+        "run", "suffix", "n", "alone", gain.alias("gain"), "state", "total", "left",
+        F.coalesce(gain - F.col("shorter") - F.col("left"), F.lit(0.0)).alias("more"),
     )
+    return _written(level, f"{folder}/runs")
 
 
-def grow_tree(training: DataFrame, words: DataFrame) -> SuffixTree:
-    """The suffix tree of the training texts, whose word counts are given."""
+def grow_tree(training: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
+    """The terms of the training texts' suffix tree, and their tokens, all and distinct.
+
+    Terms are run, n (how often it occurs), known (1 for a word), base (a word's
+    log10 count, plus one) and gain.
+    """
+    words = _written(count_runs(training, 1), f"{folder}/words")
     total, distinct = words.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
-    common = words.where(F.col("n") >= COMMON * total).toArrow()
-    tree = SuffixTree(
-        common["word"].to_pylist(), common["n"].to_numpy().astype(np.int64), total, distinct
+    level = words.select(
+        _extended("state", "word").alias("run"),
+        F.col("state").alias("suffix"),
+        "n",
+        ((F.col("n") + 1) / (total + distinct + 1)).alias("alone"),
+        F.lit(0.0).alias("gain"),
     )
-    for _ in range(DEPTH):
-        sent = training.sparkSession.sparkContext.broadcast(tree)
+    none = F.lit(0.0)
+    terms = level.select("run", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), "gain")
+    for length in range(2, DEPTH + 2):
+        repeated = training.sparkSession.sparkContext.broadcast(RunFilter(level.where("n > 1")))
         # Runs that occur once tell nothing about the next time.
-        runs = count_runs(training, sent).where(F.col("n") >= max(2, COMMON * total)).toArrow()
-        tree.learn(*(runs[c].to_numpy().astype(np.int64) for c in ("run", "n")))
-        sent.unpersist()
-    return tree
-
-
-def _score_texts(tree, text: Column | str) -> Column:
-    """A text's tokens, the states' gain, the sum over its common words, and its other words' hashes."""
-    kind = pa.struct(
-        [
-            ("n_tokens", pa.int64()),
-            ("gain", pa.float64()),
-            ("n_common", pa.int64()),
-            ("common", pa.float64()),
-            ("others", pa.list_(pa.int64())),
-        ]
+        counts = count_runs(training, length, repeated).where("n > 1")
+        counts = _written(counts, f"{folder}/{length}/counts")
+        level = longer_states(counts, level, f"{folder}/{length}")
+        left = level.where("left IS NOT NULL").groupBy("state").agg(F.first("total"), F.first("left"))
+        for found in (level.select("run", "n", "more"), left):
+            terms = terms.union(found.toDF("run", "n", "gain").select("run", "n", F.lit(0), none, "gain"))
+        repeated.unpersist()
+    terms = terms.groupBy("run").agg(
+        F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")]
     )
+    return _written(terms, f"{folder}/terms"), total, distinct
+
+
+class CommonTerms:
+    """The terms of common runs, and a filter of all others that have any."""
+
+    def __init__(self, common: DataFrame, others: DataFrame):
+        found = common.toArrow()
+        runs = found["run"].to_numpy().view(np.uint64)
+        order = np.argsort(runs)
+        # A last run that no other exceeds, so that each search ends at one.
+        self.runs = np.append(runs[order], np.iinfo(np.uint64).max)
+        terms = np.stack([found[c].to_numpy().astype(float) for c in ("known", "base", "gain")], axis=1)
+        self.terms = np.append(terms[order], np.zeros((1, 3)), axis=0)
+        self.others = RunFilter(others)
+
+    def add_up(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """Of some texts each: tokens, sums of terms, how many other runs, and those of all."""
+        for tokens, text_ends in read_tokens(texts):
+            sums, rest = np.zeros((len(tokens), 3)), []
+            for ends, _, runs in runs_of(tokens, DEPTH + 1):
+                at = np.searchsorted(self.runs, runs)
+                common = self.runs[at] == runs
+                sums[ends[common]] += self.terms[at[common]]
+                other = ~common & self.others.may_have(runs)
+                rest.append(np.stack([ends[other].astype(np.uint64), runs[other]]))
+            rest = np.concatenate(rest, axis=1)
+            rest = rest[:, np.argsort(rest[0], kind="stable")]
+            starts = np.append(0, text_ends[:-1]) + 1
+            n_rest = np.diff(np.searchsorted(rest[0], text_ends.astype(np.uint64), "right"), prepend=0)
+            yield text_ends - starts + 1, np.add.reduceat(sums, starts), n_rest, rest[1].view(np.int64)
+
+
+def _score_texts(model, text: Column | str) -> Column:
+    """A text's tokens, the sums of its common runs' terms, and its other runs."""
 
     @F.arrow_udf(
-        "struct<n_tokens: bigint, gain: double, n_common: bigint, common: double, "
-        "others: array<bigint>>"
+        "struct<n_tokens: bigint, known: double, base: double, gain: double, others: array<bigint>>"
     )
     def scored(texts: pa.Array) -> pa.Array:
-        model, rows = tree.value, []
-        for text in texts:
-            words = words_of(text.as_py())
-            numbers = model.read(words)
-            own = numbers[1:]
-            others = [_hash(words[i]) for i in np.flatnonzero(own[:-1] == 0)]
-            common = np.log10(model.counts[own] + 1).sum()
-            rows.append((len(own), model.gains(numbers).sum(), np.count_nonzero(own), common, others))
-        columns = zip(*rows) if rows else [[]] * len(kind)
+        found = [*model.value.add_up(texts)]
+        if not found:
+            found = [(np.zeros(0, np.int64), np.zeros((0, 3)), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        n_tokens, sums, n_others, others = (np.concatenate(x) for x in zip(*found))
+        offsets = pa.array(np.append(0, np.cumsum(n_others)), pa.int32())
         return pa.StructArray.from_arrays(
-            [pa.array(c, f.type) for c, f in zip(columns, kind)], fields=list(kind)
+            [pa.array(n_tokens), *map(pa.array, np.ascontiguousarray(sums.T)), pa.ListArray.from_arrays(offsets, pa.array(others))],
+            names=["n_tokens", "known", "base", "gain", "others"],
         )
 
     return scored(text)
 
 
-def _hash(word: bytes) -> int:
-    return xxh3_64_intdigest(word) - (1 << 63)
-
-
-def _hashed(word: Column | str) -> Column:
-    """The hash that ``others`` has for a word."""
-
-    @F.arrow_udf("bigint")
-    def hashes(words: pa.Array) -> pa.Array:
-        return pa.array([_hash(w.as_py()) for w in words], pa.int64())
-
-    return hashes(word)
-
-
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score ``docs`` with a model of the texts in ``training``.
 
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score.
     """
     spark = docs.sparkSession
-    shared_dir(spark)  # registers the folder that checkpoint() writes to
-    words = count_words(training).checkpoint()
-    tree = grow_tree(training, words)
-
-    scored = (
-        docs.select("doc_id", _score_texts(spark.sparkContext.broadcast(tree), "text").alias("found"))
-        .select(F.monotonically_increasing_id().alias("row"), "doc_id", "found.*")
-        .checkpoint()
+    folder = run_dir(spark, "language-model")
+    terms, total, distinct = grow_tree(training, folder)
+    is_common = F.col("n") >= COMMON * total
+    rare = terms.where(~is_common & ((F.col("known") > 0) | (F.col("gain") != 0)))
+    model = spark.sparkContext.broadcast(CommonTerms(terms.where(is_common), rare))
+
+    scored = docs.select("doc_id", _score_texts(model, "text").alias("found")).select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"
     )
-    rare = words.where(F.col("n") < COMMON * tree.total).select(_hashed("word").alias("word"), "n")
+    scored = _written(scored, f"{folder}/scored")
+    sums = ("known", "base", "gain")
     others = (
-        scored.select("row", F.explode("others").alias("word"))
-        .join(rare, "word")
+        scored.select("row", F.explode("others").alias("run"))
+        .join(rare, "run")
         .groupBy("row")
-        .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare"))
-    )
-    base = (
-        F.col("common")
-        + F.coalesce("rare", F.lit(0.0))
-        - F.col("n_tokens") * math.log10(tree.total + tree.distinct + 1)
+        .agg(*[F.sum(c).alias(f"rare_{c}") for c in sums])
     )
+    known, base, gain = (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in sums)
+    base = base - F.col("n_tokens") * math.log10(total + distinct + 1)
     return scored.join(others, "row", "left").select(
         "doc_id",
         "n_tokens",
-        (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(tree.total).cast("long").alias("train_tokens"),
+        known.cast("long").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        (base + F.col("gain")).alias("score"),
+        (base + gain).alias("score"),
     )
 
 

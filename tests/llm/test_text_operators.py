@@ -173,20 +173,67 @@ def test_base_scores_equal_brute_force_and_states_beat_them(spark, data_root, mo
     assert sum(r.score for r in unseen) > sum(r.base_score for r in unseen)
 
 
-def test_suffix_tree_distributions_sum_to_one():
-    text = [b"a", b"b", b"a", b"c", b"a", b"b", b"a", b"b", b"d"] * 20
-    words = [language_model.END, b"a", b"b", b"c"]  # d isn't common
-    counts = np.array([1, *(text.count(w) for w in words[1:])])
-    tree = language_model.SuffixTree(words, counts, len(text) + 1, 5)
-    numbers = tree.read(text)
-    for _ in range(language_model.DEPTH):
-        tree.learn(*np.unique(tree.longer_runs(numbers), return_counts=True))
-    assert all(len(level.states) > 1 for level in tree.levels)
-    alone = (tree.counts + 1) / (tree.total + tree.distinct + 1)
-    alone[0] = 1 - alone[1:].sum()
-    for state in itertools.product(range(5), repeat=2):
-        after = tree.gains(np.array([[*state, word] for word in range(5)]))[:, -1]
-        assert abs((alone * 10**after).sum() - 1) < 1e-9
+def tree_by_definition(texts):
+    """log10 of each word's probability after a state, less that of the word alone."""
+    after, alone = {}, Counter(w for t in texts for w in t[1:])
+    for text in texts:
+        for length in range(1, language_model.DEPTH + 1):
+            for at in range(length, len(text)):
+                after.setdefault(tuple(text[at - length : at]), Counter())[text[at]] += 1
+    size, smoothing = sum(alone.values()) + len(alone) + 1, language_model.SMOOTHING
+
+    def gain(state, word):
+        if not state:
+            return 0.0
+        total = sum(after.get(state, Counter()).values())
+        listed = {w: n for w, n in after.get(state, Counter()).items() if n > 1}
+        others = total - sum(listed.values())
+        left = (others + smoothing) / (total + smoothing)
+        saved = others * math.log(left)
+        for w, n in listed.items():
+            before = (alone[w] + 1) / size * 10 ** gain(state[1:], w)
+            saved += n * math.log((n / (total + smoothing) + left * before) / before)
+        shorter = gain(state[1:], word)
+        if not listed or saved < language_model.DIVERGENCE * total:
+            return shorter
+        own = (alone[word] + 1) / size
+        return math.log10(listed.get(word, 0) / (total + smoothing) / own + left * 10**shorter)
+
+    return gain, alone, size
+
+
+def assert_scores_equal_definition(spark, texts, learned):
+    """Score all texts with a model of the first ones, and return its definition."""
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_texts(docs, docs.where(f"doc_id < {learned}")).collect()}
+    split = [[language_model.END, *language_model.words_of(t), language_model.END] for t in texts]
+    gain, alone, size = tree_by_definition(split[:learned])
+    for i, text in enumerate(split):
+        states = [tuple(text[max(0, at - language_model.DEPTH) : at]) for at in range(1, len(text))]
+        want = sum(map(gain, states, text[1:]))
+        assert math.isclose(found[i].score - found[i].base_score, want, rel_tol=1e-9, abs_tol=1e-9)
+    return gain, alone, size
+
+
+@pytest.mark.parametrize("common", [1e-6, 0.02])
+def test_scores_equal_the_whole_tree_however_rare_its_runs(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "COMMON", common)
+    random.seed(5)
+    phrases = [" ".join(f"w{random.randrange(40)}" for _ in range(4)) for _ in range(25)]
+    texts = [" ".join(random.choices(phrases, k=random.randrange(9))) for _ in range(60)]
+    assert_scores_equal_definition(spark, [*texts, "w1 unseen w2 w3"], 50)
+
+
+def test_suffix_tree_distributions_sum_to_one(spark):
+    words = [*"abcd", "unseen"]
+    texts = ["a b a c a b a b d " * 20, *map(" ".join, itertools.product(words, repeat=3))]
+    gain, alone, size = assert_scores_equal_definition(spark, texts, 1)
+    symbols = [language_model.END, *(w.encode() for w in words)]
+    assert sum(gain((x,), b"b") != 0 for x in symbols) > 1
+    assert sum(gain((x, y), b"b") != gain((y,), b"b") for x in symbols for y in symbols) > 1
+    for state in itertools.product(symbols, repeat=2):
+        after = [(alone[word] + 1) / size * 10 ** gain(state, word) for word in symbols]
+        assert abs(sum(after) - 1) < 1e-9
 
 
 def test_digests_are_of_ids_and_text(spark, data_root):
