@@ -40,6 +40,12 @@ FAR = 20
 #: Buckets get new leaders while those link so large a share of the documents.
 FEW = 0.001
 
+#: The values of a signature that each band takes.  A hash function's smallest and largest
+#: value agree together less often than independent ones, so no band has both: the largest
+#: are shifted by one band.
+BAND_VALUES = np.arange(BANDS * ROWS).reshape(ROWS, BANDS).T.copy()
+BAND_VALUES[:, ROWS // 2 :] = np.roll(BAND_VALUES[:, ROWS // 2 :], 1, axis=0)
+
 _LOWER = bytes(range(256)).lower()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HASHES = np.random.default_rng(7).integers(0, 1 << 63, (2, BANDS * ROWS // 2), np.uint64)
@@ -93,9 +99,9 @@ def describe(text: Column | str, words: int) -> Column:
                 rows.append({"n_shingles": 0})
                 continue
             values = signature(found)
-            # Each band mixes values of different hash functions.
             bands = [
-                xxh3_64_intdigest(values[i::BANDS].tobytes(), i) - (1 << 63) for i in range(BANDS)
+                xxh3_64_intdigest(band.tobytes(), i) - (1 << 63)
+                for i, band in enumerate(values[BAND_VALUES])
             ]
             bits = np.packbits((values[:64] >> np.uint64(7)).astype(np.uint8) & 1)
             rows.append(

@@ -60,6 +60,12 @@ def test_near_duplicates_equal_brute_force(spark):
             assert r.kept == (r.component_id == r.doc_id)
 
 
+def test_each_band_takes_values_of_different_hash_functions():
+    taken, functions = near_duplicates.BAND_VALUES, near_duplicates._HASHES.shape[1]
+    assert sorted(taken.ravel()) == list(range(2 * functions))
+    assert all(len(set(band % functions)) == near_duplicates.ROWS for band in taken)
+
+
 def test_embedding_links_equal_brute_force(spark):
     random = np.random.default_rng(3)
     vectors = random.normal(size=(150, 16))
