@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.bpe import tokenize
-from strata.llm.decontamination import WINDOW, benchmark_hits, broadcast_benchmark
+from strata.llm.decontamination import benchmark_hits, broadcast_benchmark
 from strata.llm.near_duplicates import near_duplicates
 from strata.llm.personal_data import redact_personal_data
 from strata.llm.quality_classifier import THRESHOLD, score_quality
 from strata.session import run_dir
 from strata.sources.tables import read_table
 
+#: Test items with fewer words, such as short answers, are found in ordinary text too.
+FEWEST_WORDS = 4
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -31,13 +34,13 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of a benchmark.
+    """Documents without a passage of a benchmark, or a whole item that is shorter.
 
-    A test item shorter than a window is no evidence on its own, as ordinary
-    text contains it too.
+    One occurrence decides.  Items of under ``FEWEST_WORDS`` words are no
+    evidence, however often they occur.
     """
-    scanner = broadcast_benchmark(read_table(spark, sf_dir, "benchmark"))
-    return docs.where(benchmark_hits(scanner, docs["text"])["n_hit"] < WINDOW)
+    scanner = broadcast_benchmark(read_table(spark, sf_dir, "benchmark"), fewest=FEWEST_WORDS)
+    return docs.where(benchmark_hits(scanner, docs["text"])["n_hit"] == 0)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

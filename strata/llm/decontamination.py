@@ -40,14 +40,14 @@ def normal_words(text: bytes) -> list[bytes]:
 
 
 class BenchmarkScanner:
-    """An automaton over the windows of benchmark items."""
+    """An automaton over the windows of benchmark items with ``fewest`` words or more."""
 
-    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW):
-        self.items, self.window = items, window
+    def __init__(self, items: list[tuple[str | None, str]], window: int = WINDOW, fewest: int = 1):
+        self.items, self.window, self.fewest = items, window, fewest
         owners: dict[str, tuple[int, set[str]]] = {}
         for item, text in items:
             words = normal_words(text.encode("utf-8", "replace"))
-            for at in range(max(1, len(words) - window + 1) if words else 0):
+            for at in range(max(1, len(words) - window + 1) if len(words) >= fewest else 0):
                 own = words[at : at + window]
                 key = self._key(own)
                 owners.setdefault(key, (len(own), set()))[1].add(item)
@@ -58,7 +58,7 @@ class BenchmarkScanner:
             self.automaton.make_automaton()
 
     def __reduce__(self):
-        return BenchmarkScanner, (self.items, self.window)
+        return BenchmarkScanner, (self.items, self.window, self.fewest)
 
     @staticmethod
     def _key(words: list[bytes]) -> str:
@@ -130,7 +130,7 @@ def benchmark_hits(scanner, text: Column | str) -> Column:
     return hits(F.col(text).cast("binary") if isinstance(text, str) else text.cast("binary"))
 
 
-def broadcast_benchmark(benchmark: DataFrame, most_bytes: int = MOST_BYTES):
+def broadcast_benchmark(benchmark: DataFrame, most_bytes: int = MOST_BYTES, fewest: int = 1):
     """The scanner for a table of (item_id, text), on every executor.
 
     Test sets don't grow with the corpus; one over ``most_bytes`` is refused
@@ -141,7 +141,7 @@ def broadcast_benchmark(benchmark: DataFrame, most_bytes: int = MOST_BYTES):
         raise ValueError(f"the benchmark has {size} bytes of text; at most {most_bytes} fit")
     rows = benchmark.select(F.col("item_id").cast("string"), "text").dropna(subset=["text"])
     items = [(item, text) for item, text in rows.distinct().collect()]
-    return benchmark.sparkSession.sparkContext.broadcast(BenchmarkScanner(items))
+    return benchmark.sparkSession.sparkContext.broadcast(BenchmarkScanner(items, fewest=fewest))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

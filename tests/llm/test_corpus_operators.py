@@ -142,6 +142,15 @@ def test_archives_read_back_whole_at_any_split(spark, split):
     assert found["3"].payload == b"" and found["4"].payload.decode() == "\x1f\x8b\x08 é"
 
 
+def test_one_whole_test_item_decides_and_short_answers_never_do(spark, tmp_path):
+    items = [(1, "Which river flows through Cairo?"), (2, "yes"), (3, " ".join(f"w{i}" for i in range(30)))]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = ["so, which river flows through cairo", "yes " * 20, "oh yes, " * 20, "x " + items[2][1][8:60], "clean", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_benchmark_passages(spark, docs, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 2, 4, 5]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     encoded = corpus_pipeline.run(spark, root).collect()
