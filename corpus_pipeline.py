@@ -28,9 +28,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; those without an id stay."""
-    dropped = near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: that with the smallest id, if any has one.
+
+    Documents are told apart by id and text together, so different texts under
+    one id are judged each on its own, and repeated rows count as one.
+    """
+    row = F.xxhash64("doc_id", "text")
+    own = "_row" + "_" * max(map(len, docs.columns))  # longer than any column's name
+    found = near_duplicates(docs.select(row.alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias("row"), "component_id").distinct()
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = (
+        docs.select(row.alias("row"), "doc_id")
+        .join(groups, "row")
+        .groupBy("component_id")
+        .agg(first.alias(own))
+        .select(own)
+    )
+    return docs.withColumn(own, row).join(kept, own, "left_semi").dropDuplicates([own]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

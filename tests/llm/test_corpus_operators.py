@@ -151,6 +151,22 @@ def test_one_whole_test_item_decides_and_short_answers_never_do(spark, tmp_path)
     assert sorted(r.doc_id for r in kept) == [1, 2, 4, 5]
 
 
+def test_copies_are_dropped_by_id_and_text_together(spark):
+    some = lambda start: " ".join(f"w{i}" for i in range(start, start + 30))
+    rows = [
+        (1, some(0)), (1, some(0)),  # one row, repeated
+        (2, some(0)), (2, some(100)),  # a copy, and another text under its id
+        (None, some(200)), (None, some(200)), (None, some(0)),
+        (3, None), (4, None), (5, ""),
+    ]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, source string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    want = [(1, some(0)), (2, some(100)), (None, some(200)), (3, None), (4, None), (5, "")]
+    assert sorted((r.doc_id, r.text) for r in kept.collect() if r.doc_id and r.text) == want[:2]
+    assert {(r.doc_id, r.text) for r in kept.collect()} == set(want) and kept.count() == len(want)
+
+
 def test_pipeline_keeps_clean_documents_once(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     encoded = corpus_pipeline.run(spark, root).collect()
