@@ -120,11 +120,15 @@ def batch_quality(crawl: DataFrame, landing: DataFrame) -> DataFrame:
 def duplicate_records(crawl: DataFrame, landing: DataFrame) -> DataFrame:
     """Per landed file: records, repeated records and whether it re-delivers an earlier file.
 
-    Records of a file that share their id are copies, so only ids are grouped
-    and no wide column is read.  A re-delivery is a file whose name landed
-    earlier (landing time, then smaller batch id).
+    Repeats are equal in every column.  Two hashes of a record stand for its
+    columns, so no wide one is shuffled.  A re-delivery is a file whose name
+    landed earlier (landing time, then smaller batch id).
     """
-    distinct_rows = crawl.groupBy("batch_id", "_id").agg(F.count(F.lit(1)).alias("__n"))
+    # Hashes skip nulls, so where those are is hashed too.
+    cells = [*crawl.columns, *[F.isnull(c) for c in crawl.columns]]
+    distinct_rows = crawl.groupBy(
+        "batch_id", F.xxhash64(*cells).alias("__hash"), F.xxhash64(F.lit(1), *cells).alias("__other")
+    ).agg(F.count(F.lit(1)).alias("__n"))
     per_file = distinct_rows.groupBy("batch_id").agg(
         F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("__distinct")
     )

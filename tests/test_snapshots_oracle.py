@@ -32,6 +32,19 @@ def test_matches_reference_sql(spark, data_root, scale, name, sql):
     assert_same(getattr(jobs, name)(spark, root), root, sql)
 
 
+def test_only_records_equal_in_every_column_are_repeats(spark):
+    rows = [
+        (1, "a", "x", None), (1, "a", "x", None),  # repeated
+        (1, "a", None, "x"), (1, "a", "y", None),
+        (1, None, "x", "y"), (1, None, "x", "z"),
+        (2, "a", "x", None),
+    ]
+    crawl = spark.createDataFrame(rows, "batch_id long, _id string, title string, brand string")
+    landing = spark.createDataFrame([(1, "f", 1), (2, "g", 2)], "batch_id long, file_name string, landed_at long")
+    found = {r.batch_id: (r["rows"], r.repeated_rows) for r in snapshots.duplicate_records(crawl, landing).collect()}
+    assert found == {1: (6, 1), 2: (1, 0)}
+
+
 def test_price_history_extends_across_runs(spark, data_root):
     import tempfile
 
