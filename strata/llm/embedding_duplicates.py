@@ -1,14 +1,14 @@
 """Near-duplicate embeddings, by cosine within the cells of a spherical k-means.
 
-Equal vectors count as one from the start.  Centroids are fitted to a bounded
-sample; every vector then has a home cell, and is also a guest in each cell
+Equal vectors count as one from the start, and only vectors of one length are
+compared.  For each length, centroids are fitted to a bounded sample; every vector then has a home cell, and is also a guest in each cell
 whose border is so near that a linked vector may lie beyond it.  A cell's
 vectors are compared in blocks of bounded size, so a cell may hold any share of
 them.  A block returns link counts and one link for each vector, to the
 smallest one that it is connected with there, never all pairs.
 
-Vectors that are null, zero, hold null or non-finite components, or differ in
-length from most link with nothing.  Rows with a null id get no component, link
+Vectors that are null, zero, or hold null or non-finite components link with
+nothing.  Rows with a null id get no component, link
 with nothing and are kept; rows that share an id are one vector each, and share
 the component.
 """
@@ -57,23 +57,31 @@ def _matrix(vectors) -> np.ndarray:
 
 
 def cells_of(vector: Column | str, centroids, cosine: float, reach: float) -> Column:
-    """The cells a vector visits, its home first."""
+    """The cells that a vector visits among those of its length, its home first.
 
-    @F.arrow_udf("array<int>")
-    def visited(vectors: pa.Array) -> pa.Array:
-        if not len(vectors):
-            return pa.array([], pa.list_(pa.int32()))
-        centres = centroids.value
-        dots = _matrix(vectors.to_pylist()) @ centres.T
+    ``centroids`` has them by length; vectors of any other length share one cell.
+    """
+
+    def visits(vectors: list, centres: np.ndarray) -> list[list[int]]:
+        dots = _matrix(vectors) @ centres.T
         home = dots.argmax(axis=1)
         apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))
         margin = min(1.0, reach / math.sqrt(centres.shape[1])) * math.sqrt(1 - cosine**2)
         near = dots.max(axis=1, keepdims=True) - dots <= margin * apart[home]
         near[np.arange(len(home)), home] = False
-        return pa.array(
-            [[int(h), *np.flatnonzero(n).tolist()] for h, n in zip(home, near)],
-            pa.list_(pa.int32()),
-        )
+        return [[int(h), *np.flatnonzero(n).tolist()] for h, n in zip(home, near)]
+
+    @F.arrow_udf("array<int>")
+    def visited(vectors: pa.Array) -> pa.Array:
+        values = vectors.to_pylist()
+        found = [[0] for _ in values]
+        lengths = np.array([len(v) for v in values], np.int64)
+        for length, centres in centroids.value.items():
+            own = np.flatnonzero(lengths == length)
+            if len(own):
+                for i, cells in zip(own, visits([values[i] for i in own], centres)):
+                    found[i] = cells
+        return pa.array(found, pa.list_(pa.int32()))
 
     return visited(vector)
 
@@ -134,9 +142,9 @@ def link_embeddings(
         .groupBy("vector")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     )
-    lengths = classes.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n")
-    usual = lengths.first()
-    if usual is None:
+    length = F.size("vector")
+    lengths = classes.groupBy(length).count().collect()
+    if not lengths:
         return rows.select(
             "vec_id",
             F.lit(0).cast("long").alias("n_links"),
@@ -144,28 +152,30 @@ def link_embeddings(
             F.lit(True).alias("kept"),
         )
     classes = classes.checkpoint()
-    length, n = usual
-    sampled = classes.where(F.size("vector") == length).orderBy(F.xxhash64("vec_id")).limit(SAMPLE)
-    sample = _matrix(sampled.toPandas().vector)
-    cells = max(1, min(math.ceil(n / CELL), len(sample) // 20))
-    centroids = spark.sparkContext.broadcast(fit_centroids(sample, cells))
+    fitted = {}
+    for own, n in lengths:
+        if n > CELL:  # fewer share one cell
+            sampled = classes.where(length == own).orderBy(F.xxhash64("vec_id")).limit(SAMPLE)
+            sample = _matrix(sampled.toPandas().vector)
+            fitted[own] = fit_centroids(sample, max(1, min(math.ceil(n / CELL), len(sample) // 20)))
+    centroids = spark.sparkContext.broadcast(fitted)
 
     visits = (
-        classes.where(F.size("vector") == length)
+        classes.withColumn("length", length)
         .withColumn("visited", cells_of("vector", centroids, cosine, reach))
         .withColumn("cell", F.explode("visited"))
         .withColumn("at_home", F.col("cell") == F.col("visited")[0])
         .checkpoint()
     )
-    # A row for each cell: as few as the centroids, which are broadcast too.
-    blocks = visits.groupBy("cell").agg(
+    # A row for each cell: as few as the centroids, which are broadcast too, and the lengths.
+    blocks = visits.groupBy("length", "cell").agg(
         F.ceil(F.count_if("at_home") / BLOCK).cast("int").alias("t_blocks"),
         F.ceil(F.count("*") / BLOCK).cast("int").alias("q_blocks"),
     )
-    dealt = visits.join(F.broadcast(blocks.where("t_blocks > 0")), "cell")
+    dealt = visits.join(F.broadcast(blocks.where("t_blocks > 0")), ["length", "cell"])
     number = F.xxhash64("vec_id")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
-    columns = ["cell", "vec_id", "vector", "copies", "visited"]
+    columns = ["length", "cell", "vec_id", "vector", "copies", "visited"]
     targets = dealt.where("at_home").select(
         *columns,
         F.lit(True).alias("target"),
@@ -180,7 +190,7 @@ def link_embeddings(
     )
     links = (
         targets.unionByName(queries)
-        .groupBy("cell", "t", "q")
+        .groupBy("length", "cell", "t", "q")
         .applyInPandas(link_block(cosine), "vec_id long, n_links long, root long")
         .checkpoint()
     )

@@ -86,6 +86,22 @@ def test_embedding_links_equal_brute_force(spark):
     assert embedding_duplicates.link_embeddings(table.limit(0)).count() == 0
 
 
+def test_embeddings_of_every_length_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(embedding_duplicates, "CELL", 50)  # the first length has several cells
+    random, rows, want = np.random.default_rng(4), [], {}
+    for length, n in ((16, 120), (8, 40), (5, 3)):
+        vectors = random.normal(size=(n, length))
+        vectors[n // 2 :] = vectors[: n - n // 2] + random.normal(size=(n - n // 2, length)) * 0.1
+        unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        close = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+        assert close.any()
+        want |= {len(rows) + i: c for i, c in enumerate(close)}
+        rows += [(len(rows) + i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = embedding_duplicates.link_embeddings(table, reach=4.0).collect()
+    assert {r.vec_id: r.n_links for r in found} == want
+
+
 # The credentials and personal data below are made up for these tests.
 def test_secrets_in_odd_texts(spark):
     rows = [
