@@ -11,6 +11,7 @@ shared checkpoint location and return what they wrote, read back.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from strata.operators import quality
 from strata.plans import analytics, checks, incremental, layers, refresh, reports, snapshots
 from strata.session import run_dir, use_utc
 from strata.sources import catalog, exports, sinks
+from strata.sources.releases import Releases
 from strata.sources.tables import (
     read_crawl_records,
     read_export_files,
@@ -441,15 +443,15 @@ def transcode_exports(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def _gold_brand_rows(spark: SparkSession, result) -> DataFrame:
-    return spark.read.parquet(result.paths.gold("brand_summary")).select(*schemas.GOLD_BRAND_COLUMNS)
+def _gold_brand_rows(result: refresh.RefreshResult) -> DataFrame:
+    return result.read("gold_brand_summary").select(*schemas.GOLD_BRAND_COLUMNS)
 
 
 def full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Raw to gold for the run date on a fresh layer root; returns the gold brand rows."""
     use_utc(spark)
     result = refresh.refresh(spark, read_crawl_records(spark, root), run_dir(spark, "full_refresh"), AS_OF, NOW)
-    return _gold_brand_rows(spark, result)
+    return _gold_brand_rows(result)
 
 
 def gated_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -479,40 +481,57 @@ def refresh_resume(spark: SparkSession, root: str) -> DataFrame:
         except refresh.RefreshStopped:
             pass
     result = refresh.refresh(spark, raw, base, AS_OF)
-    return _gold_brand_rows(spark, result)
+    return _gold_brand_rows(result)
 
 
-def _refreshed_layers(spark: SparkSession, root: str, name: str):
+def rollback_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Two refreshes, the second of them undone; returns the gold brand rows that stand then.
+
+    The first has the records of run dates up to 15 April 2024, the second all.
+    """
+    use_utc(spark)
+    base = run_dir(spark, "rollback_refresh")
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    early = landing.where(F.col("run_date") <= F.lit(dt.date(2024, 4, 15))).select("batch_id")
+    day = dt.timedelta(days=1)
+    refresh.refresh(spark, crawl.join(early, "batch_id", "left_semi"), base, AS_OF - day, NOW - day)
+    result = refresh.refresh(spark, crawl, base, AS_OF, NOW)
+    before = result.releases.undo()
+    return result.releases.read("gold_brand_summary", before).select(*schemas.GOLD_BRAND_COLUMNS)
+
+
+def _refreshed_layers(spark: SparkSession, root: str, name: str) -> refresh.RefreshResult:
     use_utc(spark)
     return refresh.refresh(spark, read_crawl_records(spark, root), run_dir(spark, name), AS_OF, NOW)
 
 
+def layer_consistency_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the bronze, silver and gold datasets that a refresh has stored agree, a row for each check."""
+    result = _refreshed_layers(spark, root, "layer_consistency_audit")
+    return checks.layer_consistency(
+        result.read("bronze"), result.read("silver"), {name: result.read(name) for name in refresh.GOLD_DATASETS}
+    )
+
+
 def register_layer_tables(spark: SparkSession, root: str) -> DataFrame:
     """Register raw, bronze, silver and gold in one database (twice, to show idempotence); count by name."""
-    result = _refreshed_layers(spark, root, "register_layer_tables")
-    paths = result.paths
-    db = "lakehouse_" + paths.root.rsplit("-", 1)[-1]
+    releases = _refreshed_layers(spark, root, "register_layer_tables").releases
+    db = "lakehouse_" + releases.root.rsplit("-", 1)[-1]
     tables = {}
     for _ in range(2):
-        catalog.create_database(spark, db, f"{paths.root}/_warehouse/{db}.db")
-        tables = {
-            "raw_data": catalog.register_parquet_table(spark, db, "raw_data", table_path(root, "crawl_records")),
-            "bronze": catalog.register_parquet_table(spark, db, "bronze", paths.bronze, ["ingestion_date"]),
-            "silver": catalog.register_parquet_table(spark, db, "silver", paths.silver),
-        }
-        for stage, name in refresh.GOLD_DATASETS.items():
-            tables[stage] = catalog.register_parquet_table(spark, db, stage, paths.gold(name))
+        catalog.create_database(spark, db, f"{releases.root}/_warehouse/{db}.db")
+        raw = catalog.register_parquet_table(spark, db, "raw_data", table_path(root, "crawl_records"))
+        tables = {"raw_data": raw, **catalog.register_release(spark, db, releases)}
     return catalog.table_counts(spark, tables)
 
 
 def discover_layer_schemas(spark: SparkSession, root: str) -> DataFrame:
-    """Discover every dataset under the bronze, silver and gold roots, register it, list its columns."""
-    result = _refreshed_layers(spark, root, "discover_layer_schemas")
-    paths = result.paths
-    db = "discovered_" + paths.root.rsplit("-", 1)[-1]
-    catalog.create_database(spark, db, f"{paths.root}/_warehouse/{db}.db")
-    roots = {"bronze": paths.bronze, "silver": paths.silver, "gold": paths.gold_root}
-    return catalog.discover_tables(spark, db, roots, prefixes={"gold": "gold_"})
+    """Find every dataset that a refresh has left, register it, and list its columns."""
+    releases = _refreshed_layers(spark, root, "discover_layer_schemas").releases
+    db = "discovered_" + releases.root.rsplit("-", 1)[-1]
+    catalog.create_database(spark, db, f"{releases.root}/_warehouse/{db}.db")
+    tables = catalog.register_release(spark, db, releases)
+    return reduce(DataFrame.unionByName, [catalog.describe_table(spark, full, name) for name, full in tables.items()])
 
 
 # ---------------------------------------------------------------------------
@@ -556,10 +575,12 @@ def incremental_gold_brand(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compact_layer(spark: SparkSession, root: str) -> DataFrame:
-    """The daily bronze layer rewritten with at most four files per date."""
-    path, _ = _written_daily_bronze(spark, root, "compact_layer")
-    incremental.compact_layer(spark, path, max_files=4)
-    return read_layer(spark, path).select(*schemas.BRONZE_COLUMNS)
+    """The daily bronze layer, its dates with more than four files rewritten into four at most."""
+    releases = Releases(spark, run_dir(spark, "compact_layer"))
+    releases.write(_daily_bronze(spark, root), "bronze", "daily", dated=True)
+    releases.publish({"bronze": releases.written("bronze", "daily")}, since=releases.release())
+    releases.compact("bronze", "compacted", max_files=4)
+    return releases.read("bronze").select(*schemas.BRONZE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------

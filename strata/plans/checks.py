@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from strata.operators import quality
 from strata.plans.layers import BRONZE_SQL, TYPED_RAW_SQL, type_raw
@@ -34,6 +36,34 @@ def clean_rows(bronze: DataFrame) -> DataFrame:
     return quality.passing_rows(bronze, quality.bronze_suite())
 
 
+def layer_consistency(bronze: DataFrame, silver: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
+    """(check, expected, observed, passed): whether stored layers agree and come from one run.
+
+    Every dataset is counted where it is stored, and each count is one row
+    before they are compared.
+    """
+    count = lambda df, name, value: df.agg(F.coalesce(value, F.lit(0)).cast("long").alias("n")).withColumn("of", F.lit(name))
+    products = silver.groupBy("ingestion_date", "pid").agg(F.count("*").alias("rows"))
+    times = reduce(DataFrame.union, [df.select("etl_updated_ts") for df in gold.values()])
+    counts = [
+        count(bronze, "bronze", F.count("*")),
+        count(products, "silver", F.sum("rows")),
+        count(products, "repeated", F.count_if(F.col("rows") > 1)),
+        count(times, "times", F.count_distinct("etl_updated_ts")),
+        *[count(df, name, F.sum("total_products")) for name, df in gold.items()],
+    ]
+    n = lambda name: F.max(F.when(F.col("of") == name, F.col("n")))
+    compared = {"silver_rows": (n("bronze"), n("silver"))}
+    compared |= {name.removeprefix("gold_").replace("summary", "products"): (n("silver"), n(name)) for name in gold}
+    compared |= {"repeated_products": (F.lit(0), n("repeated")), "gold_run_times": (F.lit(1), n("times"))}
+    rows = [
+        F.struct(F.lit(name).alias("check"), expected.cast("long").alias("expected"), observed.alias("observed"))
+        for name, (expected, observed) in compared.items()
+    ]
+    found = reduce(DataFrame.union, counts).agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+    return found.withColumn("passed", F.col("expected") == F.col("observed"))
+
+
 def _checks_sql(source: str) -> str:
     return f"""
 WITH c AS (

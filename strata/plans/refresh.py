@@ -1,10 +1,15 @@
 """The full refresh: raw -> bronze -> (quality gate) -> silver -> gold, resumable.
 
-One Spark application runs the stages in order and stops at the first
-failure.  Each completed stage is appended to a stage log next to the
-datasets; calling :func:`refresh` again with the same run date resumes the
-unfinished attempt at its first incomplete stage and reuses that attempt's
-clock, so a restarted run writes exactly what an uninterrupted one would.
+One Spark application runs the stages in order and stops at the first failure.
+It writes to folders of its own, and readers go on seeing the previous release
+until all datasets are complete; one pointer then switches them together
+(:mod:`strata.sources.releases`).
+
+Each completed stage is appended to a stage log next to the datasets; calling
+:func:`refresh` again with the same run date resumes the unfinished attempt at
+its first incomplete stage and reuses that attempt's clock, so a restarted run
+writes exactly what an uninterrupted one would.  If another run has published in
+between, what the attempt has written is out of date, and it starts anew.
 """
 
 from __future__ import annotations
@@ -19,23 +24,11 @@ from pyspark.sql import functions as F
 from strata.clock import run_date, run_time
 from strata.operators import quality
 from strata.plans import checks, layers
-from strata.sources import sinks
-from strata.sources.tables import read_if_present, read_layer
-
-STAGES = [
-    "bronze",
-    "gate",
-    "silver",
-    "gold_levels",
-    "gold_brand_summary",
-    "gold_category_summary",
-    "gold_brand_category_summary",
-]
-GOLD_DATASETS = {
-    "gold_brand_summary": "brand_summary",
-    "gold_category_summary": "category_summary",
-    "gold_brand_category_summary": "brand_category_summary",
-}
+from strata.sources.releases import Release, Releases
+from strata.sources.tables import read_if_present
+
+GOLD_DATASETS = ["gold_brand_summary", "gold_category_summary", "gold_brand_category_summary"]
+STAGES = ["bronze", "gate", "silver", "gold_levels", *GOLD_DATASETS]
 DONE = "done"
 REJECTED = "rejected"
 
@@ -44,95 +37,51 @@ class RefreshStopped(RuntimeError):
     """Raised when a run is asked to stop after a given stage."""
 
 
-@dataclass(frozen=True)
-class LayerPaths:
-    """Where a refresh keeps its datasets, all under one root."""
-
-    root: str
-
-    @property
-    def bronze(self) -> str:
-        return f"{self.root}/bronze"
-
-    @property
-    def silver(self) -> str:
-        return f"{self.root}/silver"
-
-    @property
-    def gold_root(self) -> str:
-        return f"{self.root}/gold"
-
-    def gold(self, name: str) -> str:
-        return f"{self.gold_root}/{name}"
-
-    @property
-    def report(self) -> str:
-        return f"{self.root}/quality/report"
-
-    @property
-    def metrics(self) -> str:
-        return f"{self.root}/quality/metrics"
-
-    @property
-    def log(self) -> str:
-        return f"{self.root}/_refresh_log"
-
-    def staging(self, attempt: str) -> str:
-        return f"{self.root}/_staging/{attempt}"
-
-
 @dataclass
 class RefreshResult:
-    paths: LayerPaths
+    """What a refresh has published, and the check rows if it was gated."""
+
+    releases: Releases
+    release: Release
     attempt: str
-    as_of: dt.date
     now: dt.datetime
     checks: DataFrame | None = None
 
+    def read(self, dataset: str) -> DataFrame | None:
+        """A dataset as this refresh left it: bronze, silver or one of :data:`GOLD_DATASETS`."""
+        return self.releases.read(dataset, self.release)
 
-_LOG_SCHEMA = "attempt string, as_of date, now timestamp, stage string, completed_at timestamp"
 
+_LOG_SCHEMA = "attempt string, as_of date, now timestamp, release long, stage string, completed_at timestamp"
 
-def _log_rows(spark: SparkSession, paths: LayerPaths, as_of: dt.date) -> list:
-    """Stage log rows for one run date (a few rows per attempt)."""
-    log = read_if_present(spark, paths.log, _LOG_SCHEMA)
-    return [] if log is None else log.where(F.col("as_of") == F.lit(as_of)).collect()
 
-
-def _rejected_dates(spark: SparkSession, paths: LayerPaths) -> list[dt.date]:
-    """Run dates whose stored bronze failed the gate and hasn't been rebuilt since."""
-    last = (
-        stage_log(spark, paths.root)
-        .where(F.col("stage").isin("bronze", REJECTED))
-        .groupBy("as_of")
-        .agg(F.max_by("stage", "completed_at").alias("stage"))
-    )
-    return [r["as_of"] for r in last.where(F.col("stage") == REJECTED).collect()]
+def report_path(root: str) -> str:
+    """The quality report of the last gated run under ``root``."""
+    return f"{root}/quality/report"
 
 
-def stage_log(spark: SparkSession, root: str) -> DataFrame:
-    """The refresh stage log under ``root``: one row per completed stage of each attempt."""
-    return spark.read.schema(_LOG_SCHEMA).parquet(LayerPaths(root.rstrip("/")).log)
+def metrics_path(root: str) -> str:
+    """The pass metrics of all gated runs under ``root``."""
+    return f"{root}/quality/metrics"
 
 
-def _record(spark: SparkSession, paths: LayerPaths, attempt: str, as_of, now, stage: str) -> None:
-    row = [(attempt, as_of, now, stage, dt.datetime.now(dt.timezone.utc))]
-    spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(paths.log)
+def stage_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stage log under ``root``, if any: one row per completed stage of each attempt."""
+    return read_if_present(spark, f"{root}/_refresh_log", _LOG_SCHEMA)
 
 
-def _resume_point(spark: SparkSession, paths: LayerPaths, as_of: dt.date):
-    """The unfinished attempt for ``as_of`` (its id, clock, completed stages), if any."""
-    rows = _log_rows(spark, paths, as_of)
-    attempts: dict[str, dict] = {}
-    for r in rows:
-        a = attempts.setdefault(r["attempt"], {"now": r["now"], "stages": set(), "last": r["completed_at"]})
-        a["stages"].add(r["stage"])
-        a["last"] = max(a["last"], r["completed_at"])
-    open_attempts = [(v["last"], k, v) for k, v in attempts.items() if not {DONE, REJECTED} & v["stages"]]
-    if not open_attempts:
+def _unfinished(spark: SparkSession, root: str, as_of: dt.date, release: int):
+    """The latest unfinished attempt for ``as_of`` that began from ``release``: id, clock, stages."""
+    log = stage_log(spark, root)
+    if log is None:
         return None
-    _, attempt, info = max(open_attempts)
-    return attempt, info["now"], info["stages"]
+    attempts = (
+        log.where((F.col("as_of") == F.lit(as_of)) & (F.col("release") == release))
+        .groupBy("attempt")
+        .agg(F.max("completed_at").alias("last"), F.first("now").alias("now"), F.collect_set("stage").alias("stages"))
+        .where(~F.arrays_overlap("stages", F.array(F.lit(DONE), F.lit(REJECTED))))
+    )
+    return attempts.orderBy(F.desc("last")).first()
 
 
 def refresh(
@@ -147,76 +96,79 @@ def refresh(
 ) -> RefreshResult:
     """Run raw to gold for one run date, stopping at the first failing stage.
 
-    * bronze: the run date's snapshot partition (dynamic overwrite; other
-      dates are kept).
-    * gate (only with ``gate=True``): the bronze quality suite on the
-      partition just written; the report and pass metric are published, then
-      :class:`strata.operators.quality.QualityGateError` is raised on FAIL,
-      before silver or gold are touched.
+    * bronze: the run date's snapshot; other dates are kept, and so is this
+      one's earlier snapshot if the new one has no rows.
+    * gate (only with ``gate=True``): the bronze quality suite on the snapshot
+      just written; the report and pass metric are published, then
+      :class:`strata.operators.quality.QualityGateError` is raised on FAIL.
+      Readers keep the previous release, the date's accepted snapshot included.
     * silver: rebuilt in full from every bronze date.
     * gold: the three summaries aggregated once into a staged table, then
-      each dataset overwritten from it.
+      written from it.
+    * All datasets are published together.
 
     With ``resume`` an unfinished attempt for the same run date continues at
-    its first incomplete stage with its original clock.  A failed gate ends
-    the attempt: the next call rebuilds bronze from its own input, and until
-    then no run publishes the rejected date.  ``stop_after``
-    interrupts the run after the named stage (for controlled restarts).
+    its first incomplete stage with its original clock.  A failed gate ends the
+    attempt: the next call starts anew.  ``stop_after`` interrupts the run
+    after the named stage (for controlled restarts).
     """
-    paths = LayerPaths(root.rstrip("/"))
-    as_of = run_date(as_of)
-    point = _resume_point(spark, paths, as_of) if resume else None
-    if point is not None:
-        attempt, logged_now, completed = point
-        clock = run_time(logged_now.replace(tzinfo=dt.timezone.utc) if logged_now.tzinfo is None else logged_now)
-    else:
-        attempt, completed = uuid.uuid4().hex[:12], set()
-        clock = run_time(now)
-    result = RefreshResult(paths, attempt, as_of, clock)
+    root, as_of = root.rstrip("/"), run_date(as_of)
+    releases = Releases(spark, root)
+    before = releases.release()
+    found = _unfinished(spark, root, as_of, before.number) if resume else None
+    attempt = found.attempt if found else uuid.uuid4().hex[:12]
+    completed = set(found.stages) if found else set()
+    clock = run_time(found.now if found else now)
+
+    def record(stage: str) -> None:
+        row = [(attempt, as_of, clock, before.number, stage, dt.datetime.now(dt.timezone.utc))]
+        spark.createDataFrame(row, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_refresh_log")
 
     def finish(stage: str) -> None:
-        _record(spark, paths, attempt, as_of, clock, stage)
+        record(stage)
         if stop_after == stage:
             raise RefreshStopped(f"stopped after stage {stage!r}")
 
+    snapshot = layers.to_bronze(raw, as_of)
     if "bronze" not in completed:
-        sinks.write_snapshot(layers.to_bronze(raw, as_of), paths.bronze)
+        releases.write(snapshot, "bronze", attempt, dated=True)
         finish("bronze")
+    own = releases.written("bronze", attempt)  # nothing for a date without rows
+    empty = spark.createDataFrame([], snapshot.schema)
 
+    checked = None
     if gate:
-        result.checks = checks.bronze_checks(read_layer(spark, paths.bronze, as_of))
+        checked = checks.bronze_checks(releases.read_folders("bronze", own) if own else empty)
     if gate and "gate" not in completed:
         try:
-            result.checks = quality.publish_and_enforce(
-                spark, result.checks, paths.report, paths.metrics, clock
-            )
+            checked = quality.publish_and_enforce(spark, checked, report_path(root), metrics_path(root), clock)
         except quality.QualityGateError:
-            _record(spark, paths, attempt, as_of, clock, REJECTED)
+            record(REJECTED)
             raise
         finish("gate")
 
+    bronze = {**before.datasets.get("bronze", {}), **own}
     if "silver" not in completed:
-        bronze = read_layer(spark, paths.bronze)
-        if rejected := _rejected_dates(spark, paths):
-            bronze = bronze.where(~F.col("ingestion_date").isin(rejected))
-        silver = layers.to_silver(bronze, clock)
-        sinks.write_replace(silver, paths.silver)
+        rows = releases.read_folders("bronze", bronze) if bronze else empty
+        releases.write(layers.to_silver(rows, clock), "silver", attempt)
         finish("silver")
 
-    staged = f"{paths.staging(attempt)}/gold_levels"
+    staged = f"{root}/_staging/{attempt}/gold_levels"
     if "gold_levels" not in completed:
-        levels = layers.gold_levels(spark.read.parquet(paths.silver), clock)
-        levels.write.mode("overwrite").parquet(staged)
+        silver = releases.read_folders("silver", {None: attempt})
+        layers.gold_levels(silver, clock).write.mode("overwrite").parquet(staged)
         finish("gold_levels")
 
     split = layers.split_gold_levels(spark.read.parquet(staged))
-    for stage, name in GOLD_DATASETS.items():
-        if stage not in completed:
-            sinks.write_replace(split[name], paths.gold(name))
-            finish(stage)
-
-    _record(spark, paths, attempt, as_of, clock, DONE)
-    return result
+    for dataset in GOLD_DATASETS:
+        if dataset not in completed:
+            releases.write(split[dataset.removeprefix("gold_")], dataset, attempt)
+            finish(dataset)
+
+    whole = {dataset: {None: attempt} for dataset in ["silver", *GOLD_DATASETS]}
+    release = releases.publish({"bronze": bronze, **whole}, since=before)
+    record(DONE)
+    return RefreshResult(releases, release, attempt, clock, checked)
 
 
 # Reference SQL (DuckDB dialect): row counts of the registered layer tables.

@@ -2,8 +2,8 @@
 
 Tables are created idempotently over existing locations (``CREATE ... IF NOT
 EXISTS``), so re-registering is harmless, and queries can then name them.
-Discovery lists a layer root with Spark's own file listing, infers each
-dataset's schema (partition columns included) and registers it.
+Registering a release finds its datasets and infers their schemas, dates as
+partitions; after the next release, doing so again points the tables to it.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.releases import Releases
+
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -79,46 +81,40 @@ def table_counts(spark: SparkSession, tables: Mapping[str, str]) -> DataFrame:
     return out
 
 
-def list_datasets(spark: SparkSession, root: str) -> dict[str, list[str]]:
-    """Datasets under ``root`` with their partition columns.
-
-    If ``root`` holds data files or ``key=value`` folders it is itself one
-    dataset (named by its last path segment); otherwise each sub-folder
-    holding Parquet files is one.  Hidden folders (``_``/``.``) are skipped.
-    The listing is a Spark job over file paths only (contents are not read);
-    only distinct folder names come back to the driver.
-    """
-    tail = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(root)
-        .select(F.regexp_extract("path", r"\Q" + tail + r"\E/(.*)$", 1).alias("rel"))
-    )
-    segs = F.split("rel", "/")
-    second = F.get(segs, 1)
-    # Keep only folder names (datasets, partition keys): file names never reach the driver.
-    firsts = (
-        files.where(~F.col("rel").rlike(r"(^|/)[_.]"))
-        .select(
-            F.when(F.size(segs) > 1, F.get(segs, 0)).otherwise(F.lit("")).alias("first"),
-            F.when((F.size(segs) > 2) & second.contains("="), F.substring_index(second, "=", 1)).alias("second"),
-            F.least(F.size(segs), F.lit(3)).alias("depth"),
-        )
-        .distinct()
-        .collect()
-    )
-    name = tail.rsplit("/", 1)[-1]
-    if any(r["depth"] == 1 or "=" in r["first"] for r in firsts):
-        parts = sorted({r["first"].split("=", 1)[0] for r in firsts if "=" in r["first"]})
-        return {name: parts}
-    out: dict[str, list[str]] = {}
-    for r in firsts:
-        parts = out.setdefault(r["first"], [])
-        if r["second"] and r["second"] not in parts:
-            parts.append(r["second"])
-    return dict(sorted(out.items()))
+def _register_dates(spark: SparkSession, full: str, folders: Mapping) -> None:
+    """Make the partitions of a dated table the given ones: a folder for each date."""
+    spec = lambda day: f"PARTITION (ingestion_date = DATE {_lit(str(day))})"
+    parts = " ".join(f"{spec(day)} LOCATION {_lit(path)}" for day, path in folders.items())
+    spark.sql(f"ALTER TABLE {full} ADD IF NOT EXISTS {parts}")
+    for day, path in folders.items():
+        spark.sql(f"ALTER TABLE {full} {spec(day)} SET LOCATION {_lit(path)}")
+    for row in spark.sql(f"SHOW PARTITIONS {full}").collect():
+        day = row.partition.split("=", 1)[1]
+        if day not in {str(own) for own in folders}:
+            spark.sql(f"ALTER TABLE {full} DROP IF EXISTS {spec(day)}")
+
+
+def register_release(spark: SparkSession, db: str, releases: Releases) -> dict[str, str]:
+    """An external table over each dataset of the latest release, by the dataset's name."""
+    tables = {}
+    for dataset, own in releases.release().datasets.items():
+        if not own:
+            continue
+        full, folders = f"{_q(db)}.{_q(dataset)}", {day: releases.folder(dataset, v, day) for day, v in own.items()}
+        if None in folders:
+            register_parquet_table(spark, db, dataset, folders[None])
+            spark.sql(f"ALTER TABLE {full} SET LOCATION {_lit(folders[None])}")
+        else:
+            schema = releases.read_folders(dataset, own).schema
+            cols = ", ".join(f"{_q(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+            spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {full} ({cols}) USING parquet PARTITIONED BY (ingestion_date) "
+                f"LOCATION {_lit(f'{releases.root}/{dataset}')}"
+            )
+            _register_dates(spark, full, folders)
+        spark.catalog.refreshTable(full)
+        tables[dataset] = f"{db}.{dataset}"
+    return tables
 
 
 def describe_table(spark: SparkSession, table: str, short_name: str) -> DataFrame:
@@ -126,31 +122,3 @@ def describe_table(spark: SparkSession, table: str, short_name: str) -> DataFram
     cols = spark.catalog.listColumns(table)
     rows = [(short_name, c.name, c.dataType, bool(c.isPartition)) for c in cols]
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string, is_partition boolean")
-
-
-def discover_tables(
-    spark: SparkSession,
-    db: str,
-    roots: Mapping[str, str],
-    prefixes: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Register every dataset found under each layer root; list their columns.
-
-    ``roots`` maps a layer name to its root folder; a dataset found under a
-    root is registered as ``<prefix><dataset>`` (``prefixes`` per layer,
-    default none).  Returns ``(table_name, column_name, data_type,
-    is_partition)``.
-    """
-    prefixes = prefixes or {}
-    described = []
-    for layer, root in roots.items():
-        found = list_datasets(spark, root)
-        for name, parts in found.items():
-            table = f"{prefixes.get(layer, '')}{name}"
-            path = root if len(found) == 1 and root.rstrip("/").endswith("/" + name) else f"{root.rstrip('/')}/{name}"
-            full = register_parquet_table(spark, db, table, path, parts)
-            described.append(describe_table(spark, full, table))
-    out = described[0]
-    for d in described[1:]:
-        out = out.unionByName(d)
-    return out

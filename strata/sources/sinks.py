@@ -68,10 +68,9 @@ def compact_partitions(
     a hash of ``spread_by`` (or of the whole row) modulo ``max_files``: every
     (partition, bucket) pair lands in exactly one task, so a partition gets at
     most ``max_files`` files while a large partition is still written by up to
-    ``max_files`` tasks in parallel.  The write is a dynamic partition
-    overwrite: each partition directory is swapped in whole at commit, so a
-    reader sees the old or the new files of a partition, never a mix.
-    ``df`` must not be a scan of ``path`` itself; stage it first.
+    ``max_files`` tasks in parallel.  ``path`` should be a folder that nobody
+    reads yet (see :mod:`strata.sources.releases`): while a partition is
+    replaced, readers may find it empty.
     """
     key = F.col(spread_by) if spread_by else F.struct(*[F.col(f"`{c}`") for c in df.columns])
     bucket = F.pmod(F.xxhash64(key), F.lit(max_files))

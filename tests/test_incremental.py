@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata import jobs, schemas
 from strata.plans import incremental, layers
 from strata.sources import sinks
+from strata.sources.releases import Releases
 from strata.sources.tables import read_crawl_records, read_landing_batches
 from tests.oracle import assert_same
 
@@ -37,11 +38,25 @@ def test_silver_all_snapshots_equals_daily_silver(spark, root):
 
 
 def test_compaction_bounds_files_and_keeps_rows(spark, root):
-    out = jobs.compact_layer(spark, root)
-    assert_same(out, root, layers.DAILY_BRONZE_SQL)
-    path = out.inputFiles()[0].split("/ingestion_date=")[0].replace("file:", "")
-    for part in glob.glob(f"{path}/ingestion_date=*"):
-        assert len(glob.glob(f"{part}/*.parquet")) <= 4
+    assert_same(jobs.compact_layer(spark, root), root, layers.DAILY_BRONZE_SQL)
+
+
+def test_compaction_rewrites_only_dates_with_many_files(spark, root):
+    releases = Releases(spark, tempfile.mkdtemp(prefix="strata-compact-"))
+    daily = layers.daily_bronze(read_crawl_records(spark, root), read_landing_batches(spark, root))
+    days = sorted(r[0] for r in daily.select("ingestion_date").distinct().collect())[:3]
+    some = daily.where(F.col("ingestion_date").isin(days)).checkpoint()
+    spread = some.repartition(6)
+    spread.where(F.col("ingestion_date") == days[0]).write.partitionBy("ingestion_date").parquet(releases.folder("bronze", "a"))
+    releases.write(some.where(F.col("ingestion_date") != days[0]), "bronze", "b", dated=True)
+    folders = releases.written("bronze", "a") | releases.written("bronze", "b")
+    releases.publish({"bronze": folders}, since=releases.release())
+    reader = releases.read("bronze")  # began before the compaction
+    assert releases.compact("bronze", "c", max_files=4) == days[:1]
+    assert releases.release().datasets["bronze"] == {**folders, days[0]: "c"}
+    assert len(glob.glob(releases.folder("bronze", "c", days[0]) + "/*.parquet")) <= 4
+    assert sorted(map(str, reader.collect())) == sorted(map(str, releases.read("bronze").collect()))
+    assert releases.compact("bronze", "d", max_files=4) == []
 
 
 def test_silver_reprocesses_only_changed_dates(spark, data_root):
