@@ -17,6 +17,7 @@ from strata.functions.text import (
     is_blank,
     header_name,
     snake_header_name,
+    repair_garbled,
     sanitize_text,
 )
 from strata.functions.attributes import parse_attributes
@@ -37,6 +38,7 @@ __all__ = [
     "is_blank",
     "header_name",
     "snake_header_name",
+    "repair_garbled",
     "sanitize_text",
     "parse_attributes",
     "discount_ratio",

@@ -1,4 +1,4 @@
-"""Text helpers: key normalisation, blank handling, header names, UTF-8 repair."""
+"""Text helpers: key normalisation, blank handling, header names, garbled and invalid text."""
 
 from __future__ import annotations
 
@@ -42,6 +42,19 @@ def snake_header_name(c: Column | str) -> Column:
     return F.replace(header_name(c), F.lit(" "), F.lit("_"))
 
 
+def repair_garbled(c: Column | str) -> Column:
+    """Text whose UTF-8 bytes were read as ISO-8859-1, read again as UTF-8; any other text as it is.
+
+    Such text has characters from U+0080 to U+00FF, none beyond, and those taken
+    as bytes are valid UTF-8.  It is mended once: text that was garbled twice is
+    still garbled once afterwards.
+    """
+    c = _col(c)
+    latin = c.rlike("[\u0080-\u00ff]") & ~c.rlike("[^\u0000-\u00ff]")
+    mended = F.encode(c, "ISO-8859-1").cast("string")  # the same bytes
+    return F.when(latin, F.when(F.is_valid_utf8(mended), mended).otherwise(c)).otherwise(c)
+
+
 def sanitize_text(df: DataFrame) -> DataFrame:
     """Drop what is not valid UTF-8 from every string column.
 

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.clock import UTC
+from strata.functions import repair_garbled
 from strata.operators import quality
-from strata.plans import analytics, checks, incremental, layers, refresh, reports, snapshots
+from strata.plans import suspect_prices as suspects
+from strata.plans import analytics, change_feed, checks, incremental, layers, refresh, reports, snapshots, star_schema
 from strata.session import run_dir, use_utc
 from strata.sources import catalog, exports, sinks
 from strata.sources.releases import Releases
@@ -288,6 +290,48 @@ def current_products_upsert(spark: SparkSession, root: str) -> DataFrame:
     return snapshots.read_current(spark, table)
 
 
+def product_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """What each daily snapshot added or changed in the current product table.
+
+    The earlier half of the dates makes the feed, the others extend it.
+    """
+    _, bronze = _written_daily_bronze(spark, root, "product_change_feed")
+    releases = Releases(spark, run_dir(spark, "product_change_feed"))
+    dates = sorted(r[0] for r in bronze.select("ingestion_date").distinct().collect())
+    for group in (dates[: len(dates) // 2], dates):
+        change_feed.extend_change_feed(releases, bronze, group)
+    return change_feed.read_change_feed(releases)
+
+
+def gold_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Daily product snapshots as facts with product, brand, category and seller dimensions, read through them."""
+    _, bronze = _written_daily_bronze(spark, root, "gold_star_schema")
+    releases = Releases(spark, run_dir(spark, "gold_star_schema"))
+    star_schema.build_star_schema(releases, layers.to_silver(bronze, NOW), snapshots.current_products(bronze))
+    return star_schema.read_star(releases)
+
+
+def suspect_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Prices far from the product's usual price, written to a quarantine dataset and read back."""
+    path = f"{run_dir(spark, 'suspect_prices')}/quarantine"
+    suspects.suspect_prices(read_crawl_records(spark, root)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def repair_garbled_text(spark: SparkSession, root: str) -> DataFrame:
+    """Crawl records with text mended that was read in the wrong encoding, written as input for bronze."""
+    crawl = read_crawl_records(spark, root)
+    mended = crawl.select("*", *[repair_garbled(c).alias(f"{c}__mended") for c in schemas.RAW_COLUMNS])
+    changed = [(~F.col(c).eqNullSafe(F.col(f"{c}__mended"))).cast("int") for c in schemas.RAW_COLUMNS]
+    path = f"{run_dir(spark, 'repair_garbled_text')}/crawl_records"
+    mended.select(
+        *[F.col(f"{c}__mended").alias(c) for c in schemas.RAW_COLUMNS],
+        "batch_id",
+        reduce(lambda a, b: a + b, changed).alias("repaired_cells"),
+    ).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Quality suite and reports.
 # ---------------------------------------------------------------------------
@@ -415,27 +459,52 @@ def export_malformed_records(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def export_to_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze snapshot for the run date from all export records, written and read back.
+def _exports_bronze(files: DataFrame) -> DataFrame:
+    """Ties on crawl time and record id go to the later file, then the later record."""
+    later = [F.col("file_id").desc(), F.col("record_no").desc()]
+    return layers.to_bronze(exports.scan_exports(files), AS_OF, tie_break=later)
 
-    Ties on crawl time and record id go to the later file, then the later record.
-    """
+
+def export_to_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze snapshot for the run date from all export records, written and read back."""
     use_utc(spark)
-    scanned = exports.scan_exports(read_export_files(spark, root))
-    bronze = layers.to_bronze(
-        scanned, AS_OF, tie_break=[F.col("file_id").desc(), F.col("record_no").desc()]
-    )
     path = f"{run_dir(spark, 'export_to_bronze')}/bronze"
-    sinks.write_snapshot(bronze, path)
+    sinks.write_snapshot(_exports_bronze(read_export_files(spark, root)), path)
     return read_layer(spark, path, AS_OF)
 
 
+def raw_folder_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze snapshot for the run date from a folder of raw CSV files; files that can't be read are reported.
+
+    File names decide ties as file ids do elsewhere.  ``rejected`` beside the
+    snapshot lists each file whose header names collide.
+    """
+    use_utc(spark)
+    sound, rejected = exports.sound_files(exports.read_folder(spark, folder))
+    base = run_dir(spark, "raw_folder_to_bronze")
+    rejected.write.parquet(f"{base}/rejected")
+    bronze = _exports_bronze(sound)
+    sinks.write_snapshot(bronze, f"{base}/bronze")
+    return spark.read.schema(bronze.schema).parquet(f"{base}/bronze").where(F.col("ingestion_date") == F.lit(AS_OF))
+
+
 def transcode_exports(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite each export as UTF-8 CSV with snake-case headers; return the files read back."""
-    scanned = exports.scan_exports(read_export_files(spark, root))
     path = f"{run_dir(spark, 'transcode_exports')}/utf8"
-    exports.write_csv_per_file(scanned, path)
-    return exports.read_csv_files(spark, path)
+    exports.transcode_files(read_export_files(spark, root), path)
+    return exports.read_transcoded(spark, path)
+
+
+def external_csv_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the rewritten CSV files, read by name from external tables over them."""
+    base = run_dir(spark, "external_csv_table")
+    exports.transcode_files(read_export_files(spark, root), f"{base}/utf8")
+    db = "csv_" + base.rsplit("-", 1)[-1]
+    columns = [c for c in schemas.RAW_COLUMNS if c != "_id"]
+    for _ in range(2):  # registering again changes nothing
+        catalog.create_database(spark, db, f"{base}/_warehouse/{db}.db")
+        table = catalog.register_csv_table(spark, db, "raw_csv", f"{base}/utf8", columns)
+    return spark.table(table)
 
 
 # ---------------------------------------------------------------------------

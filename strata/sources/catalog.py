@@ -9,10 +9,12 @@ partitions; after the next release, doing so again points the tables to it.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.sources.exports import parsed_files
 from strata.sources.releases import Releases
 
 
@@ -50,20 +52,35 @@ def register_parquet_table(
     return f"{db}.{name}"
 
 
-def register_csv_table(
-    spark: SparkSession,
-    db: str,
-    name: str,
-    path: str,
-    encoding: str = "ISO-8859-1",
-) -> str:
-    """External CSV table with the raw reader's options: header, quotes, multi-line, Latin-1."""
+def register_csv_table(spark: SparkSession, db: str, name: str, path: str, columns: Sequence[str]) -> str:
+    """One name for the records of CSV files that differ in their columns.
+
+    ``path`` holds files as :func:`strata.sources.exports.transcode_files` lays
+    them out.  A CSV table takes cells by position, so each header found gets an
+    external table of its own, ``<name>_<layout>``, and ``<name>`` is a view of
+    them all with the given ``columns``, text as written; a file's missing
+    columns are NULL.  Dropping view and tables leaves the files.
+    """
     full = f"{_q(db)}.{_q(name)}"
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {full} USING csv OPTIONS ("
-        f"header 'true', multiLine 'true', quote '\"', escape '\"', encoding {_lit(encoding)}) "
-        f"LOCATION {_lit(path)}"
-    )
+    # Files of a layout have the same header, so one of each is read.
+    files = spark.read.format("binaryFile").load(path)
+    first = files.groupBy("layout").agg(F.min("path").alias("path")).collect()
+    headed = spark.read.format("binaryFile").load([unquote(row.path) for row in first]) if first else files
+    named_files = headed.select(F.regexp_extract("path", "/layout=([^/]+)/", 1).alias("file_id"), "content")
+    parts = []
+    for layout, fields in parsed_files(named_files, "UTF-8").select("file_id", "raw_header").collect():
+        table = f"{_q(db)}.{_q(f'{name}_{layout}')}"
+        # Names that aren't asked for may repeat.
+        named = [field if field in columns else f"other_{i}" for i, field in enumerate(fields)]
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(f'{_q(c)} STRING' for c in named)}) USING csv OPTIONS ("
+            "header 'true', multiLine 'true', recursiveFileLookup 'true', quote '\"', escape '\"', encoding 'UTF-8') "
+            f"LOCATION {_lit(f'{path}/layout={layout}')}"
+        )
+        cells = [_q(c) if c in named else f"CAST(NULL AS STRING) AS {_q(c)}" for c in columns]
+        parts.append(f"SELECT {', '.join(cells)} FROM {table}")
+    none = f"SELECT {', '.join(f'CAST(NULL AS STRING) AS {_q(c)}' for c in columns)} WHERE false"
+    spark.sql(f"CREATE OR REPLACE VIEW {full} AS {' UNION ALL '.join(parts) or none}")
     return f"{db}.{name}"
 
 

@@ -14,16 +14,19 @@ are parsed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions import sanitize_text
 
-# One CSV record: quoted runs (which may hold separators and line breaks), an
-# unterminated quote running to the end of the file, or unquoted text.  A lone
-# carriage return is text.  Repeats are possessive, so long cells need no stack.
-RECORD_PATTERN = r'(?:"[^"]*+"|"[^"]*+\z|\r(?!\n)|[^"\r\n]+)++'
+# A cell is quoted only if it starts with a quote; elsewhere quotes are text.  A
+# quoted cell may hold separators and line breaks, and runs to the end of the file
+# if it isn't closed.  A lone carriage return is text.  Repeats are possessive, so
+# long cells need no stack.
+_TEXT = r"(?:[^,\r\n]|\r(?!\n))"
+_CELL = rf'(?:"[^"]*+(?:""[^"]*+)*+(?:"|\z){_TEXT}*+|(?!"){_TEXT}++)?+'
+RECORD_PATTERN = rf"(?:(?![\r\n])|\r(?!\n))(?!\z){_CELL}(?:,{_CELL})*+"
 
 # One field, preceded by its separator (records are prefixed with a comma):
 # a closed quoted field, a quoted field left open at the end, or plain text.
@@ -121,21 +124,25 @@ def scan_exports(
     data records) and the crawl columns.  A column the header lacks is NULL,
     unknown columns are dropped, missing trailing fields are NULL, extra
     fields are ignored, and an empty field is NULL.  A file whose header has
-    two fields normalising to the same crawl column fails the scan.
+    two fields normalising to the same crawl column fails the scan; to go on
+    without such files, see :func:`sound_files`.
     """
     columns = columns or schemas.RAW_COLUMNS
     parsed = parsed_files(files, encoding)
-    known_names = F.filter(F.col("names"), lambda n: n.isin(*columns))
-    clash = F.size(F.array_distinct(known_names)) != F.size(known_names)
-    checked = parsed.withColumn(
-        "names",
-        F.when(
-            clash,
-            F.raise_error(F.concat(F.lit("export file "), F.col("file_id").cast("string"),
-                                   F.lit(": header names collide after normalisation"))),
-        ).otherwise(F.col("names")),
+    clash = _collide(F.filter(F.col("names"), lambda n: n.isin(*columns)))
+    message = F.concat(
+        F.lit("export file "), F.col("file_id").cast("string"), F.lit(": header names collide after normalisation")
     )
-    recs = checked.select("file_id", "names", F.posexplode("records").alias("__pos", "__rec"))
+    checked = parsed.withColumn("names", F.when(clash, F.raise_error(message)).otherwise(F.col("names")))
+    return _records(checked, columns)
+
+
+def _collide(names: Column) -> Column:
+    return F.size(F.array_distinct(names)) != F.size(names)
+
+
+def _records(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    recs = parsed.select("file_id", "names", F.posexplode("records").alias("__pos", "__rec"))
     fields = recs.select("file_id", "names", "__pos", split_fields(F.col("__rec")).alias("__fields"))
     out = fields.select(
         "file_id",
@@ -145,6 +152,31 @@ def scan_exports(
     return sanitize_text(out)
 
 
+def sound_files(files: DataFrame, encoding: str = "ISO-8859-1") -> tuple[DataFrame, DataFrame]:
+    """The files that can be loaded, and a report of the others.
+
+    A file is rejected whole if two of its header fields have the same
+    normalised name: file_id, names (the colliding ones).  Only headers are
+    compared, and the files themselves stay where they are.
+    """
+    names = parsed_files(files, encoding).select("file_id", "names")
+    repeated = F.filter(
+        F.array_distinct("names"), lambda n: F.size(F.filter(F.col("names"), lambda m: m == n)) > 1
+    )
+    rejected = names.where(_collide(F.col("names"))).select("file_id", repeated.alias("names"))
+    return files.join(rejected, "file_id", "left_anti"), rejected
+
+
+def read_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a folder: file_id (the file's name) and content.
+
+    Spark leaves out files of no bytes.  Each file is one value, so it should
+    be well under 2 GB.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(F.substring_index("path", "/", -1).alias("file_id"), "content")
+
+
 def malformed_records(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """Records whose field count differs from their file's header field count."""
     parsed = parsed_files(files, encoding)
@@ -162,38 +194,48 @@ def malformed_records(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFra
     return counted.where(F.col("fields") != F.col("expected"))
 
 
-def write_csv_per_file(records: DataFrame, path: str, key: str = "file_id") -> None:
-    """Write one UTF-8 CSV per ``key`` with a snake-case header, records in order.
+def _csv_line(cells: Column) -> Column:
+    """A line of CSV: text cells quoted, so spaces and line breaks survive, and NULL cells empty."""
+    quoted = F.transform(cells, lambda c: F.concat(F.lit('"'), F.replace(c, F.lit('"'), F.lit('""')), F.lit('"')))
+    return F.array_join(quoted, ",", "")
+
+
+def transcode_files(files: DataFrame, path: str, encoding: str = "ISO-8859-1") -> None:
+    """Rewrite each file as UTF-8 CSV with its own columns under snake-case names.
 
-    Each file's records go to one task and are sorted by record number, so
-    every ``key=<id>/`` folder holds one CSV whose row order is the input
-    order.  Quotes are doubled, every cell is quoted (so surrounding spaces
-    survive) and NULL cells are left empty.
+    A column without a name, such as an index, is left out.  Missing fields are
+    empty and surplus ones dropped.  A file with a header only gives a file with
+    a header only, and an empty one none.
+
+    Files lie in ``layout=<digest of the header>/file_id=<id>``, so those with
+    the same columns in the same order lie together, as external tables need it.
     """
-    data_cols = [c for c in records.columns if c not in (key, "record_no")]
-    ordered = records.repartition(F.col(key)).sortWithinPartitions(key, "record_no")
+    parsed = parsed_files(files, encoding)
+    kept = F.filter(F.sequence(F.lit(0), F.size("names") - 1), lambda i: F.get(F.col("names"), i) != "")
+    laid = parsed.where(F.size("names") > 0).select("file_id", "names", "records", kept.alias("kept"))
+    header = F.transform("kept", lambda i: F.get(F.col("names"), i))
+    cells = F.transform("kept", lambda i: cell(F.get(F.col("fields"), i)))
+    headed = laid.where(F.size("kept") > 0).select(
+        "file_id", header.alias("header"), "kept", F.posexplode_outer("records").alias("at", "record")
+    )
+    layout = F.md5(F.to_json("header")).alias("layout")
+    rows = headed.withColumn("fields", split_fields(F.col("record"))).select(
+        layout, "file_id", "at", "header", F.when(F.col("record").isNotNull(), _csv_line(cells)).alias("line")
+    )
+    first = F.coalesce(F.col("at"), F.lit(0)) == 0
+    lines = F.when(first, F.concat_ws("\n", _csv_line(F.col("header")), "line")).otherwise(F.col("line"))
     (
-        ordered.select(key, *data_cols)
+        rows.select("layout", "file_id", "at", lines.alias("value"))
+        .repartition("file_id")
+        .sortWithinPartitions("layout", "file_id", "at")
+        .drop("at")
         .write.mode("overwrite")
-        .partitionBy(key)
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("quoteAll", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "UTF-8")
-        .option("lineSep", "\n")
-        .csv(path)
+        .partitionBy("layout", "file_id")
+        .text(path)
     )
 
 
-def read_csv_files(spark, path: str, key: str = "file_id", encoding: str = "UTF-8") -> DataFrame:
-    """Read back CSVs written by :func:`write_csv_per_file` under the export scan's rules."""
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .load(path)
-        .select(F.col(key).cast("bigint").alias("file_id"), "content")
-    )
-    return scan_exports(files, encoding)
+def read_transcoded(spark: SparkSession, path: str) -> DataFrame:
+    """The records of files written by :func:`transcode_files`, as :func:`scan_exports` gives them."""
+    files = spark.read.format("binaryFile").load(path)
+    return scan_exports(files.select(F.col("file_id").cast("bigint"), "content"), "UTF-8")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs, schemas
-from strata.sources import exports
+from strata.sources import catalog, exports
 
 
 def brute_force_scan(path):
@@ -127,3 +127,65 @@ def test_records_with_many_quotes_and_lone_returns(spark):
     assert records == ["pid,brand", "P1,a\rb", f"P2,{cell}"]
     fields = row.select(exports.split_fields(F.col("r")[2]).alias("f")).first().f
     assert len(fields) == 2
+
+
+def test_a_quote_inside_a_cell_is_text(spark):
+    text = 'pid,title\nP1,12" belt\nP2,"a ""b"", c"\n"P3",plain "x\n\n,\n'
+    row = spark.createDataFrame([(text,)], "t string").select(exports.split_records(F.col("t")).alias("r"))
+    assert row.first().r == ["pid,title", 'P1,12" belt', 'P2,"a ""b"", c"', '"P3",plain "x', ","]
+
+
+def made_up_files(spark):
+    """Files with other column orders, an index, unknown and colliding columns, no rows, and nothing."""
+    files = {
+        1: b"_id,pid,brand,category\na,P1,B1,C1\nb,P2, B2 ,\n",
+        2: b"Category,Brand,pid,Note,_id\nC3,B3,P1,hi,c\n",
+        3: b",pid,Title\n0,P4,\"two\nlines, \"\"q\"\"\"\n1,P5\n2,P6,t,x\n",
+        4: b"pid,title\n",
+        5: b"",
+        6: b"pid, PID\nx,y\n",
+    }
+    return spark.createDataFrame(list(files.items()), "file_id bigint, content binary")
+
+
+def test_files_with_rows_headers_or_nothing_are_transcoded(spark, tmp_path):
+    files = made_up_files(spark).where("file_id < 6")
+    exports.transcode_files(files, f"{tmp_path}/utf8")
+    written = {p.parent.name: p.read_text() for p in (tmp_path / "utf8").rglob("part-*")}
+    assert written["file_id=2"] == '"category","brand","pid","note","_id"\n"C3","B3","P1","hi","c"\n'
+    assert written["file_id=3"] == '"pid","title"\n"P4","two\nlines, ""q"""\n"P5",\n"P6","t"\n'
+    assert written["file_id=4"] == '"pid","title"\n' and len(written) == 4
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(exports.read_transcoded(spark, f"{tmp_path}/utf8")) == rows(exports.scan_exports(files))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_external_table_holds_every_record(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    found = jobs.external_csv_table(spark, root)
+    want = jobs.export_csv_scan(spark, root).select(*found.columns)
+    key = lambda r: tuple(x or "" for x in r)
+    assert sorted(map(tuple, found.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+
+
+def test_dropping_the_external_table_leaves_the_files(spark, tmp_path):
+    exports.transcode_files(made_up_files(spark).where("file_id < 6"), f"{tmp_path}/utf8")
+    catalog.create_database(spark, "drop_csv", f"{tmp_path}/db")
+    table = catalog.register_csv_table(spark, "drop_csv", "t", f"{tmp_path}/utf8", ["pid", "brand", "title"])
+    assert {tuple(r) for r in spark.table(table).collect()} == {
+        ("P1", "B1", None), ("P2", " B2 ", None), ("P1", "B3", None),
+        ("P4", None, 'two\nlines, "q"'), ("P5", None, None), ("P6", None, "t"),
+    }
+    spark.sql("DROP DATABASE drop_csv CASCADE")
+    assert len(list((tmp_path / "utf8").rglob("part-*"))) == 4
+
+
+def test_folder_with_a_colliding_header_loads_the_other_files(spark, tmp_path):
+    for file_id, content in made_up_files(spark).collect():
+        (tmp_path / f"{file_id}.csv").write_bytes(content)
+    sound, rejected = exports.sound_files(exports.read_folder(spark, str(tmp_path)))
+    assert [tuple(r) for r in rejected.collect()] == [("6.csv", ["pid"])]
+    # The file of no bytes has nothing to load and isn't listed.
+    assert {r.file_id for r in sound.select("file_id").collect()} == {"1.csv", "2.csv", "3.csv", "4.csv"}
+    bronze = {r.pid: r for r in jobs.raw_folder_to_bronze(spark, str(tmp_path)).collect()}
+    assert set(bronze) == {"P1", "P2", "P4", "P5", "P6"} and bronze["P1"].brand == "B3"
