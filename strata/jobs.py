@@ -177,7 +177,11 @@ def _written_daily_bronze(spark: SparkSession, root: str, name: str) -> tuple[st
 
 def bronze_daily_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Every run date's bronze snapshot, written partitioned by date and read back."""
-    return _written_daily_bronze(spark, root, "bronze_daily_snapshots")[1]
+    use_utc(spark)
+    path = f"{run_dir(spark, 'bronze_daily_snapshots')}/bronze"
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    incremental.update_daily_snapshots(spark, crawl, landing, path)
+    return read_layer(spark, path)
 
 
 def silver_for_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -231,9 +235,16 @@ def daily_quality_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def batch_quality_checks(spark: SparkSession, root: str) -> DataFrame:
-    """Per landed file: rows, missing keys, bad prices, bad ratings and a pass flag."""
+    """Per landed file: rows, missing keys, bad prices, bad ratings and a pass flag.
+
+    The first thousand files are checked in one run and the others in the next.
+    """
     use_utc(spark)
-    return snapshots.batch_quality(read_crawl_records(spark, root), read_landing_batches(spark, root))
+    path = f"{run_dir(spark, 'batch_quality_checks')}/results"
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    incremental.check_landed_files(spark, crawl, landing, path, max_steps=1)
+    incremental.check_landed_files(spark, crawl, landing, path)
+    return spark.read.parquet(path)
 
 
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
@@ -256,8 +267,8 @@ def price_history(spark: SparkSession, root: str) -> DataFrame:
     """Selling-price versions per product, kept as a table that later runs extend.
 
     This run extends an empty history table with every landed file; a later
-    run passing only its new files recomputes just the product buckets they
-    touch (:func:`strata.plans.snapshots.extend_price_history`).
+    run naming its new files recomputes only their products, from the earliest
+    new record on (:func:`strata.plans.snapshots.extend_price_history`).
     """
     use_utc(spark)
     crawl = read_crawl_records(spark, root)
@@ -634,12 +645,8 @@ def incremental_gold_brand(spark: SparkSession, root: str) -> DataFrame:
     path, _ = _written_daily_bronze(spark, root, "incremental_gold_brand")
     base = path.rsplit("/", 1)[0]
     silver, state, gold = f"{base}/silver", f"{base}/brand_state", f"{base}/brand_summary"
-    dates = incremental.update_silver(spark, path, silver, NOW)
-    for day in dates:
-        incremental.fold_brand_state(spark, silver, state, [day])
-        sinks.write_replace(
-            incremental.brand_summary_from_state(spark.read.parquet(state), NOW), gold
-        )
+    incremental.update_silver(spark, path, silver, NOW)
+    incremental.update_brand_summary(spark, silver, state, gold, NOW)
     return spark.read.parquet(gold)
 
 

@@ -28,7 +28,7 @@ def value_versions(
     version starts at the key's first record and wherever the value differs
     from the previous record's.  Output: key, version (from 1), valid_from
     (first record's ts), valid_to (next version's valid_from, NULL for the
-    last), value, records.
+    last), value, records, start (the first record's whole order).
 
     Records are windowed per (key, ``chunk_seconds`` time chunk): the value
     changes inside a chunk and their running count come from that window.  A
@@ -75,6 +75,7 @@ def value_versions(
 
     versions = numbered.groupBy(key, "__version").agg(
         F.min(F.col(ts)).alias("valid_from"),
+        F.min(order_struct).alias("start"),
         F.min_by(F.col(value), order_struct).alias(value),
         F.count(F.lit(1)).alias("records"),
     )
@@ -89,7 +90,7 @@ def value_versions(
         "left",
     )
     return out.select(
-        key, versions["__version"].alias("version"), "valid_from", "valid_to", value, "records"
+        key, versions["__version"].alias("version"), "valid_from", "valid_to", value, "records", "start"
     )
 
 

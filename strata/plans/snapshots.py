@@ -245,26 +245,24 @@ def merge_current(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     return combine_current(current, current_products(snapshot))
 
 
-def price_versions(crawl: DataFrame, chunk_seconds: int = 60) -> DataFrame:
-    """Numbered selling-price versions per product over the full crawl history.
+def priced_records(crawl: DataFrame) -> DataFrame:
+    """Records with a pid, a crawl time and a selling price, those equal in these and the record id once."""
+    columns = ["pid", "crawled_ts", "_id", "selling_price_num"]
+    return type_raw(crawl).select(*columns).dropna(subset=["pid", "crawled_ts", "selling_price_num"]).distinct()
 
-    Records need a pid, a crawl time and a selling price; records equal in
-    (pid, crawl time, record id, price) count once.
-    """
-    typed = type_raw(crawl)
-    recs = (
-        typed.where(
-            F.col("pid").isNotNull() & F.col("crawled_ts").isNotNull() & F.col("selling_price_num").isNotNull()
-        )
-        .select("pid", "crawled_ts", "_id", "selling_price_num")
-        .distinct()
-    )
-    return value_versions(recs, "pid", "crawled_ts", "selling_price_num", ["_id"], chunk_seconds)
+
+def _versions(records: DataFrame, chunk_seconds: int) -> DataFrame:
+    return value_versions(records, "pid", "crawled_ts", "selling_price_num", ["_id"], chunk_seconds)
+
+
+def price_versions(crawl: DataFrame, chunk_seconds: int = 60) -> DataFrame:
+    """Numbered selling-price versions per product over the full crawl history."""
+    return _versions(priced_records(crawl), chunk_seconds)
 
 
 def price_history(crawl: DataFrame, chunk_seconds: int = 60) -> DataFrame:
     """When each product had which selling price: its versions without their numbers."""
-    return price_versions(crawl, chunk_seconds).drop("version")
+    return price_versions(crawl, chunk_seconds).drop("version", "start")
 
 
 def pid_bucket(buckets: int) -> Column:
@@ -314,17 +312,37 @@ def extend_price_history(
 ) -> None:
     """Extend the price-history table with the records of newly landed files.
 
-    The table is partitioned by a hash bucket of pid.  Only buckets holding a
-    product that appears in ``new_batches`` (a frame of ``batch_id``) are
-    recomputed, from those products' full record history in ``crawl`` (late
-    records may fall anywhere in a product's timeline), and swapped in by a
-    dynamic partition overwrite; other buckets are left as they are.
+    ``crawl`` holds the records landed so far, ``new_batches`` (a frame of
+    ``batch_id``) names the new files.  A product without new records keeps its
+    periods as they are.  For the others, periods that began before the one
+    around the earliest new record stay, and only the records from that one on
+    are read again, so late records are spliced in where they belong.
+
+    The table is partitioned by a hash bucket of pid, and buckets with a changed
+    product are replaced by a dynamic partition overwrite.
     """
-    fresh = crawl.join(new_batches.select("batch_id"), "batch_id", "left_semi")
-    touched = fresh.where(F.col("pid").isNotNull()).select(pid_bucket(buckets).alias("bucket")).distinct()
-    scope = crawl.withColumn("bucket", pid_bucket(buckets)).join(F.broadcast(touched), "bucket", "left_semi")
-    versions = price_history(scope.drop("bucket"), chunk_seconds).withColumn("bucket", pid_bucket(buckets))
-    sinks.write_snapshot(versions, history_path, partition_by="bucket")
+    order = F.struct("crawled_ts", "_id", "selling_price_num")
+    records = priced_records(crawl)
+    fresh = priced_records(crawl.join(new_batches.select("batch_id"), "batch_id", "left_semi"))
+    touched = fresh.groupBy("pid").agg(F.min(order).alias("earliest")).checkpoint()
+    stored = read_if_present(spark, history_path)
+    if stored is None:
+        merged = _versions(records.join(touched, "pid", "left_semi"), chunk_seconds).drop("version")
+    else:
+        # At most ``buckets`` numbers; as literals they prune the scan.
+        numbers = [r[0] for r in touched.select(pid_bucket(buckets)).distinct().collect()]
+        periods = stored.where(F.col("bucket").isin(numbers)).drop("bucket").join(touched, "pid", "left")
+        since = F.max(F.when(F.col("start") <= F.col("earliest"), F.col("start"))).alias("since")
+        since = periods.where("earliest IS NOT NULL").groupBy("pid").agg(since)
+        resumed = touched.join(since, "pid", "left").select("pid", "since").checkpoint()
+        again = records.join(resumed, "pid").where(F.col("since").isNull() | (order >= F.col("since")))
+        spliced = _versions(again.drop("since"), chunk_seconds).drop("version")
+        kept = periods.join(resumed, "pid", "left").where(
+            F.col("earliest").isNull() | (F.col("start") < F.col("since"))
+        )
+        merged = kept.select(*spliced.columns).unionByName(spliced)
+    # Written from a checkpoint, so no file is read while it is replaced.
+    sinks.write_snapshot(merged.withColumn("bucket", pid_bucket(buckets)).checkpoint(), history_path, "bucket")
 
 
 def brand_price_changes(crawl: DataFrame, versions: DataFrame) -> DataFrame:

@@ -51,52 +51,46 @@ def crawl_volume_rows(stream: DataFrame) -> DataFrame:
     ).where(F.col("crawl_date").isNotNull())
 
 
-def volume_totals(partials: DataFrame) -> DataFrame:
-    """Per (crawl_date, category_norm): records and distinct non-NULL pids over all partials."""
-    per_pid = partials.groupBy("crawl_date", "category_norm", "pid").agg(F.sum("n").alias("n"))
-    return per_pid.groupBy("crawl_date", "category_norm").agg(
-        F.sum("n").cast("bigint").alias("records"),
-        F.count("pid").alias("products"),
-    )
-
-
 def start_crawl_volume(
     stream: DataFrame,
     out_path: str,
     checkpoint: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Count records per crawl day and category, keeping day totals current.
-
-    Each micro-batch stores its per-(day, category, pid) counts as the
-    partition of its batch id (a replay overwrites the same partition), then
-    recomputes the totals of the days it touched from all stored counts, so
-    late rows update their day and nothing is counted twice.
+    """Count records and products per crawl day and category, however late they arrive.
+
+    Spark's state store remembers each day's products, so a micro-batch brings
+    its own records and the products that are new on their day, and costs what
+    its own rows do.  It writes what they add to the totals as the partition of
+    its batch id; a replay overwrites the same partition, so nothing is counted
+    twice.  State is kept for good, as late rows may belong to any day: for
+    long histories, use the RocksDB state store.
     """
-    partial_path, total_path = f"{out_path}/partials", f"{out_path}/totals"
+    rows = crawl_volume_rows(stream)
+    products = rows.where(F.col("pid").isNotNull()).dropDuplicates(["crawl_date", "category_norm", "pid"])
+    one = lambda df, records, products: df.select(
+        "crawl_date", "category_norm", F.lit(records).alias("records"), F.lit(products).alias("products")
+    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        partial = (
-            batch.groupBy("crawl_date", "category_norm", "pid")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        added = batch.groupBy("crawl_date", "category_norm").agg(
+            F.sum("records").alias("records"), F.sum("products").alias("products")
         )
-        sinks.write_snapshot(partial, partial_path, partition_by="batch_id")
-        # Declared, as a batch without readable crawl times leaves no file to infer from.
-        stored = spark.read.schema(partial.schema).parquet(partial_path)
-        days = stored.where(F.col("batch_id") == batch_id).select("crawl_date").distinct()
-        touched = stored.join(days, "crawl_date", "left_semi")
-        sinks.write_snapshot(volume_totals(touched), total_path, partition_by="crawl_date")
-
-    writer = crawl_volume_rows(stream).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+        sinks.write_snapshot(added.withColumn("batch_id", F.lit(batch_id)), f"{out_path}/added", partition_by="batch_id")
+
+    both = one(rows, 1, 0).unionByName(one(products, 0, 1))
+    writer = both.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def read_crawl_volume(spark: SparkSession, out_path: str) -> DataFrame:
-    totals = spark.read.schema(VOLUME_SCHEMA).parquet(f"{out_path}/totals")
-    return totals.select("crawl_date", "category_norm", "records", "products")
+    """The totals of all micro-batches so far."""
+    # Declared, as batches without readable crawl times leave no file to infer from.
+    added = spark.read.schema(VOLUME_SCHEMA).parquet(f"{out_path}/added")
+    return added.groupBy("crawl_date", "category_norm").agg(
+        F.sum("records").alias("records"), F.sum("products").alias("products")
+    )
 
 
 # ---------------------------------------------------------------------------

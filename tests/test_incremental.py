@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs, schemas
-from strata.plans import incremental, layers
+from strata.plans import incremental, layers, snapshots
 from strata.sources import sinks
 from strata.sources.releases import Releases
 from strata.sources.tables import read_crawl_records, read_landing_batches
@@ -88,3 +88,43 @@ def test_folding_a_date_twice_changes_nothing(spark, data_root):
     twice = incremental.brand_summary_from_state(spark.read.parquet(f"{base}/state"), NOW)
     assert sorted(map(str, once)) == sorted(map(str, twice.collect()))
     assert_same(twice, root, layers.SNAPSHOT_GOLD_BRAND_SQL)
+
+
+def test_stopped_fold_goes_on_where_it_ended(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    base = tempfile.mkdtemp(prefix="strata-fold-")
+    daily = layers.daily_bronze(read_crawl_records(spark, root), read_landing_batches(spark, root))
+    sinks.write_snapshot(daily, f"{base}/bronze")
+    dates = incremental.update_silver(spark, f"{base}/bronze", f"{base}/silver", NOW)
+    paths = (f"{base}/silver", f"{base}/state", f"{base}/gold")
+    assert incremental.update_brand_summary(spark, *paths, NOW, max_dates=2) == dates[:2]
+    # Silver has nothing new, but the state lacks dates.
+    assert incremental.update_silver(spark, f"{base}/bronze", f"{base}/silver", NOW) == []
+    assert incremental.update_brand_summary(spark, *paths, NOW) == dates[2:]
+    assert_same(spark.read.parquet(f"{base}/gold"), root, layers.SNAPSHOT_GOLD_BRAND_SQL)
+
+
+def test_late_file_rewrites_only_its_date(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    path = f"{tempfile.mkdtemp(prefix='strata-late-')}/bronze"
+    days = landing.groupBy("run_date").count().where("count > 1").orderBy("run_date").collect()
+    late = landing.where(F.col("run_date") == days[0].run_date).agg(F.max("batch_id")).first()[0]
+    incremental.update_daily_snapshots(spark, crawl, landing.where(F.col("batch_id") != late), path)
+    files = lambda: {f for f in glob.glob(f"{path}/*/*.parquet") if str(days[0].run_date) not in f}
+    before = files()
+    assert incremental.update_daily_snapshots(spark, crawl, landing, path) == [days[0].run_date]
+    assert files() == before
+    assert incremental.update_daily_snapshots(spark, crawl, landing, path) == []
+    assert_same(spark.read.parquet(path), root, layers.DAILY_BRONZE_SQL)
+
+
+def test_stopped_file_checks_count_every_file_once(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    path = f"{tempfile.mkdtemp(prefix='strata-checks-')}/results"
+    assert incremental.check_landed_files(spark, crawl, landing, path, files_per_step=3, max_steps=2) == 2
+    first = [r[0] for r in landing.orderBy("landed_at", "batch_id").limit(6).select("batch_id").collect()]
+    assert sorted(r.batch_id for r in spark.read.parquet(path).collect()) == sorted(first)
+    incremental.check_landed_files(spark, crawl, landing, path, files_per_step=4)
+    assert_same(spark.read.parquet(path), root, snapshots.BATCH_QUALITY_CHECKS_SQL)

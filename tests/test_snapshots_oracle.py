@@ -66,6 +66,26 @@ def test_price_history_extends_across_runs(spark, data_root):
     assert_same(out, root, snapshots.PRICE_HISTORY_SQL)
 
 
+def test_new_records_are_spliced_into_stored_periods(spark, tmp_path):
+    time = lambda day: f"{day:02d}/03/2024, 10:00:00"
+    record = lambda pid, n, day, price, file: (pid, f"r{n:02d}", time(day), str(price), file)
+    old = [record("a", i, i, price, 1) for i, price in enumerate([5, 5, 7, 7, 7, 9], 1)] + [record("b", 50, 1, 3, 1)]
+    late = [record("a", 20, 4, 8, 2), record("a", 21, 4, 7, 2), record("c", 30, 2, 4, 2)]
+    schema = "pid string, _id string, crawled_at string, selling_price string, batch_id long"
+    crawl = lambda rows: spark.createDataFrame(rows, schema).selectExpr(
+        "*", "'' AS actual_price", "'' AS average_rating", "'' AS out_of_stock"
+    )
+    file = lambda n: spark.createDataFrame([(n,)], "batch_id long")
+    path = f"{tmp_path}/history"
+    snapshots.extend_price_history(spark, crawl(old), file(1), path, buckets=2)
+    # Records from before the period that the late ones fall into aren't needed.
+    snapshots.extend_price_history(spark, crawl(old[2:6] + late), file(2), path, buckets=2)
+    found = spark.read.parquet(path).select("pid", "valid_from", "valid_to", "selling_price_num", "records")
+    want = snapshots.price_history(crawl(old + late)).select(*found.columns)
+    assert sorted(map(str, found.collect())) == sorted(map(str, want.collect()))
+    assert [r.records for r in found.where("pid = 'a'").orderBy("valid_from", "valid_to").collect()] == [2, 2, 1, 2, 1]
+
+
 @pytest.mark.parametrize("chunk_seconds", [1, 3600 * 24 * 400])
 def test_price_history_any_chunk_size(spark, data_root, chunk_seconds):
     from strata.sources.tables import read_crawl_records
