@@ -31,8 +31,8 @@ PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 #: Pre-tokens up to this many bytes are merged by scanning.
 SHORT = 64
-#: Distinct words and pre-tokens a worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+#: Distinct short words a worker remembers before it starts forgetting those not met lately.
+REMEMBERED = 250_000
 _NEVER = 1 << 60
 
 
@@ -52,14 +52,25 @@ class _Spaces(Exception):
 
 
 class _Memo(dict):
-    """What a function gives for each argument met so far."""
+    """What a function gives for each short argument met lately.
+
+    When it is full, what it holds becomes the older half, from which arguments
+    are taken over as they are met again, and the half before is forgotten.
+    """
 
     def __init__(self, function):
         super().__init__()
-        self.function = function
+        self.function, self.older = function, {}
 
     def __missing__(self, key):
-        value = self[key] = self.function(key)
+        value = self.older.get(key)
+        if value is None:
+            value = self.function(key)
+        if len(key) <= SHORT:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
         return value
 
 
@@ -97,8 +108,12 @@ class BytePairs:
 
     def _spaced(self, word: str) -> tuple[int, ...]:
         """The ids of a word with the single space before it."""
+        if word.isalpha():
+            return self._merge(" " + word)  # letters are one pre-token
         if not word or word[0].isspace() or word[-1].isspace():
             raise _Spaces
+        if word[:-1].isalpha():
+            return self.words[word[:-1]] + self.pre_tokens[word[-1]]
         return tuple(self._split_ids(" " + word))
 
     def _split_ids(self, text: str):
@@ -145,9 +160,6 @@ class BytePairs:
         return [p for p in parts if p >= 0]
 
     def encode(self, text: str) -> list[int]:
-        if len(self.words) + len(self.pre_tokens) > REMEMBERED:
-            self.words.clear()
-            self.pre_tokens.clear()
         ids: list[int] = []
         for piece in self.cut(text) if self.special else [text]:
             if piece in self.special:
