@@ -7,9 +7,12 @@ their signatures are candidates, and their full sets decide.
 
 Documents with equal sets count as one from the start.  Within a band's bucket,
 members are first compared with one leader, and again with other leaders while
-that finds many links; then only members that are still in different
-components remain to be compared, each pair of them.  So a large group of
-copies costs a few comparisons a document, and no bucket is capped.
+that finds many links.  What is left are members of different components.  In
+small buckets each pair of them is compared.  Members of crowded buckets, such as
+texts around a common passage, meet by their rarest shingles instead: two sets
+that are alike share one so early in the order of rarity that most other pairs
+never meet, and none that is alike is missed.  So a large group costs a few
+comparisons a document, and no bucket is capped.
 
 Null and empty texts have no shingles and link with nothing; a text with fewer
 words than a shingle is one shingle.  Documents that share an id share their
@@ -22,7 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -40,6 +43,9 @@ FAR = 20
 #: Buckets get new leaders while those link so large a share of the documents.
 FEW = 0.001
 
+#: Buckets with more members of different components than this are crowded.
+CROWD = 32
+
 #: The values of a signature that each band takes.  A hash function's smallest and largest
 #: value agree together less often than independent ones, so no band has both: the largest
 #: are shifted by one band.
@@ -133,6 +139,52 @@ def similar(a: Column | str, b: Column | str, words: int, percent: int) -> Colum
     return alike(a, b)
 
 
+def shingles_of(text: Column | str, words: int) -> Column:
+    """The distinct shingles of a text column, as an array of 64-bit hashes."""
+
+    @F.arrow_udf("array<bigint>")
+    def found(texts: pa.Array) -> pa.Array:
+        sets = [shingles(text.as_py(), words).view(np.int64) for text in texts]
+        offsets = np.cumsum([0, *map(len, sets)])
+        return pa.ListArray.from_arrays(
+            pa.array(offsets, pa.int32()), pa.array(np.concatenate([*sets, np.zeros(0, np.int64)]))
+        )
+
+    return found(text)
+
+
+def rare_in_common(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs x and y of ``texts`` (doc_id, text, root) that may be alike, of different roots.
+
+    Each set is put in order of how many texts have a shingle.  From the first
+    shingle that two sets share, at most the rest of either can be common; pairs
+    for which that is too little are left out.  Most that remain are nearly alike.
+    """
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text")).dropDuplicates(["row"])
+    sets = texts.select("doc_id", "root", "row", shingles_of("text", words).alias("all"))
+    each = sets.select(
+        "doc_id", "root", "row", F.size("all").alias("n"), F.explode("all").alias("shingle")
+    ).checkpoint()
+    # Shingles of one text only come first in its order, and join with nothing.
+    texts_with = each.groupBy("shingle").agg(F.count("*").alias("texts")).where("texts > 1")
+    last_first = Window.partitionBy("row").orderBy(F.desc("texts"), F.desc("shingle"))
+    ordered = (
+        each.join(texts_with, "shingle")
+        .withColumn("left", F.row_number().over(last_first))
+        .where(100 * F.col("left") >= percent * F.col("n"))
+        .select("shingle", F.struct("doc_id", "root", "n", "left").alias("y"))
+        .checkpoint()
+    )
+    x, y = F.col("x"), F.col("y")
+    # Of two sets, the smaller one has to share an earlier shingle.
+    smaller = ordered.where((100 + percent) * y["left"] >= 2 * percent * y["n"])
+    return smaller.withColumnRenamed("y", "x").join(ordered, "shingle").where(
+        (x["root"] != y["root"])
+        & (x["n"] <= y["n"])
+        & ((100 + percent) * F.least(x["left"], y["left"]) >= percent * (x["n"] + y["n"]))
+    )
+
+
 def link_texts(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame | None:
     """The smallest document that each of ``sets`` is linked to, directly or not: node, root.
 
@@ -198,12 +250,21 @@ def link_texts(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
         turn += 1
 
     # Leaders hardly link any more: compare what is left, across components.
-    other = rooted.select("band", F.col("member").alias("y"), F.col("root").alias("other"))
+    sizes = rooted.groupBy("band").agg(F.count("*").alias("members"))
+    left = rooted.join(sizes, "band").select("band", "member", "root", "members").checkpoint()
+    few = left.where(F.col("members") <= CROWD)
+    other = few.select("band", F.col("member").alias("y"), F.col("root").alias("other"))
     rest = (
-        rooted.withColumnRenamed("member", "x")
+        few.withColumnRenamed("member", "x")
         .join(other, "band")
         .where((F.col("root") < F.col("other")) & possible)
+        .select("x", "y")
     )
+    crowded = left.where(F.col("members") > CROWD).select("member.doc_id", "root").distinct()
+    if not crowded.isEmpty():
+        pairs = rare_in_common(texts.join(crowded, "doc_id"), words, percent)
+        ids = [F.struct(F.col(f"{c}.doc_id")).alias(c) for c in "xy"]
+        rest = rest.select(ids).union(pairs.select(ids))
     found = confirmed(rest).union(found).checkpoint()
     if not found.isEmpty():
         stars = connected_components(found if stars is None else found.union(stars))

@@ -60,6 +60,44 @@ def test_near_duplicates_equal_brute_force(spark):
             assert r.kept == (r.component_id == r.doc_id)
 
 
+def edited(rng, base, share):
+    """A text made up for the test: ``base`` with a share of its words replaced."""
+    return " ".join(f"x{rng.randrange(10**9)}" if rng.random() < share else w for w in base)
+
+
+def test_rare_shingles_miss_no_pair_that_is_alike(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = [edited(rng, base, rng.choice([0.01, 0.05, 0.1])) for _ in range(60)]
+    texts += [edited(rng, t.split()[: rng.choice([105, 120])], 0.03) for t in texts[:40]]
+    texts += texts[:2]  # the same row twice and, below, two texts under one id
+    rows = [(i if i < 100 else i - 100, t, i % 100) for i, t in enumerate(texts)] + [(3, texts[50], 3)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, root long")
+    found = near_duplicates.rare_in_common(table, words=2, percent=80).select("x.doc_id", "y.doc_id")
+    found = {frozenset(pair) for pair in found.collect()}
+
+    sets = [(i, set(near_duplicates.shingles(t, 2).tolist())) for i, t, _ in rows]
+    alike = {
+        frozenset((i, j)) for i, a in sets for j, b in sets if i < j and 5 * len(a & b) >= 4 * len(a | b)
+    }
+    assert 100 < len(alike) and alike <= found
+
+
+def test_a_large_group_that_is_not_alike_makes_few_pairs(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(4000):  # made-up texts that share most words
+        words = [f"w{j}" for j in range(150)]
+        for j in rng.sample(range(150), 10):
+            words[j] = f"x{rng.randrange(10**9)}"
+        rows.append((i, " ".join(words), i))
+    a, b = (set(near_duplicates.shingles(rows[i][1], 2).tolist()) for i in (0, 1))
+    assert 0.55 < len(a & b) / len(a | b) < 0.7
+    table = spark.createDataFrame(rows, "doc_id long, text string, root long")
+    # Of eight million pairs.
+    assert near_duplicates.rare_in_common(table, words=2, percent=80).count() < len(rows)
+
+
 def test_each_band_takes_values_of_different_hash_functions():
     taken, functions = near_duplicates.BAND_VALUES, near_duplicates._HASHES.shape[1]
     assert sorted(taken.ravel()) == list(range(2 * functions))
