@@ -41,7 +41,7 @@ BANDS, ROWS = 20, 4
 #: deviations from what is expected at a similarity of 0.8.
 FAR = 20
 #: Buckets get new leaders while those link so large a share of the documents.
-FEW = 0.001
+FEW = 0.01
 
 #: Buckets with more members of different components than this are crowded.
 CROWD = 32
