@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.session import shared_dir
@@ -14,6 +14,10 @@ def _digest(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(hashes)).first())
 
 
+def _links(*ends: tuple[str, str]) -> Column:
+    return F.array(*[F.struct(F.col(a).alias("node"), F.col(b).alias("root")) for a, b in ends])
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node of ``links`` but a component's smallest, that smallest node: node, root.
 
@@ -33,19 +37,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     )
     before = _digest(stars)
     while before[0]:
-        both = stars.unionByName(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        # Links both ways come from one scan: a union would double the tasks, and their files.
+        both = stars.select(F.inline(_links(("node", "root"), ("root", "node"))))
         least = both.groupBy("node").agg(F.least("node", F.min("root")).alias("least"))
         # Larger neighbours of a node move to its smallest one.
         large = (
             both.join(least, "node")
             .where("root > node")
             .select(F.col("root").alias("node"), F.col("least").alias("root"))
-            .distinct()
         )
         # So do smaller neighbours, and the node itself.
         least = large.groupBy("node").agg(F.min("root").alias("least"))
-        moved = large.join(least, "node").where("root > least").select("root", "least")
-        stars = least.union(moved).toDF("node", "root").distinct().checkpoint()
+        moved = large.join(least, "node").select(F.inline(_links(("node", "least"), ("root", "least"))))
+        stars = moved.where("node > root").distinct().checkpoint()
         after = _digest(stars)
         if after == before:
             break
