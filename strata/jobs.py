@@ -21,7 +21,7 @@ from strata.clock import UTC
 from strata.functions import repair_garbled
 from strata.operators import quality
 from strata.plans import suspect_prices as suspects
-from strata.plans import analytics, change_feed, checks, incremental, layers, refresh, reports, snapshots, star_schema
+from strata.plans import analytics, change_feed, checks, incremental, layers, price_reports, refresh, reports, snapshots, star_schema
 from strata.session import run_dir, use_utc
 from strata.sources import catalog, exports, sinks
 from strata.sources.releases import Releases
@@ -329,6 +329,24 @@ def suspect_prices(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def seller_price_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Per seller and week: the share of its products whose selling price changed."""
+    use_utc(spark)
+    return price_reports.seller_price_changes(read_crawl_records(spark, root))
+
+
+def discount_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every advertised discount against the product's lowest price of the 30 days before."""
+    use_utc(spark)
+    return price_reports.discount_audit(read_crawl_records(spark, root))
+
+
+def category_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly price index per category that follows the same products from week to week."""
+    use_utc(spark)
+    return price_reports.category_price_index(read_crawl_records(spark, root))
+
+
 def repair_garbled_text(spark: SparkSession, root: str) -> DataFrame:
     """Crawl records with text mended that was read in the wrong encoding, written as input for bronze."""
     crawl = read_crawl_records(spark, root)

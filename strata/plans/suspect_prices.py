@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions import parse_price
@@ -15,9 +17,9 @@ FACTOR = 10
 RANGES = 256
 
 
-def price_records(crawl: DataFrame) -> DataFrame:
+def price_records(crawl: DataFrame, columns: Sequence[str] = PRICE_COLUMNS) -> DataFrame:
     """pid, _id, price_column, price_text and price of every readable price, repeats once."""
-    texts = F.inline(F.array(*[F.struct(F.lit(c).alias("price_column"), F.col(c).alias("price_text")) for c in PRICE_COLUMNS]))
+    texts = F.inline(F.array(*[F.struct(F.lit(c).alias("price_column"), F.col(c).alias("price_text")) for c in columns]))
     rows = crawl.where(F.col("pid").isNotNull()).select("pid", "_id", texts).distinct()
     return rows.withColumn("price", parse_price("price_text")).where(F.col("price").isNotNull())
 
@@ -49,6 +51,11 @@ def usual_prices(prices: DataFrame) -> DataFrame:
     )
 
 
+def is_suspect(price: str) -> Column:
+    """Whether a price is over ten times ``usual_price``, or under a tenth of it."""
+    return (F.col(price) > FACTOR * F.col("usual_price")) | (F.col(price) * FACTOR < F.col("usual_price"))
+
+
 def suspect_prices(crawl: DataFrame) -> DataFrame:
     """Prices over ten times the product's usual price, or under a tenth of it.
 
@@ -56,8 +63,7 @@ def suspect_prices(crawl: DataFrame) -> DataFrame:
     a large share of all records in the join with them.
     """
     prices = price_records(crawl)
-    far = (F.col("price") > FACTOR * F.col("usual_price")) | (F.col("price") * FACTOR < F.col("usual_price"))
-    return prices.join(usual_prices(prices), ["pid", "price_column"]).where(far).select(
+    return prices.join(usual_prices(prices), ["pid", "price_column"]).where(is_suspect("price")).select(
         "pid", "_id", "price_column", "price_text", "price", "usual_price"
     )
 
