@@ -22,7 +22,7 @@ from strata.functions import repair_garbled
 from strata.operators import quality
 from strata.plans import suspect_prices as suspects
 from strata.plans import analytics, change_feed, checks, incremental, layers, price_reports, refresh, reports, snapshots, star_schema
-from strata.session import run_dir, use_utc
+from strata.session import run_dir, shared_dir, use_utc
 from strata.sources import catalog, exports, sinks
 from strata.sources.releases import Releases
 from strata.sources.tables import (
@@ -338,6 +338,7 @@ def seller_price_changes(spark: SparkSession, root: str) -> DataFrame:
 def discount_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every advertised discount against the product's lowest price of the 30 days before."""
     use_utc(spark)
+    shared_dir(spark)
     return price_reports.discount_audit(read_crawl_records(spark, root))
 
 

@@ -98,13 +98,10 @@ def discount_audit(crawl: DataFrame) -> DataFrame:
     ``real_discount`` is negative if the price rose, and NULL without an
     earlier price or if that was 0.  Suspect prices take no part.
     """
-    prices = trusted_prices(crawl)
-    advertised = (
-        prices.withColumn("claimed_discount", discount_pct("discount") / 100)
-        .where("claimed_discount > 0")
-        .select("pid", "_id", "crawled_ts", "selling_price", "discount", "selling_price_num", "claimed_discount")
-        .distinct()
-    )
+    columns = ["pid", "_id", "crawled_ts", "selling_price", "discount", "selling_price_num"]
+    # Read several times below, so the usual prices are worked out once.
+    prices = trusted_prices(crawl).select(*columns).distinct().checkpoint()
+    advertised = prices.withColumn("claimed_discount", discount_pct("discount") / 100).where("claimed_discount > 0")
     lowest = F.col("lowest_before")
     return (
         advertised.join(lowest_before(prices), ["pid", "crawled_ts"])

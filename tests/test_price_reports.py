@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.plans import price_reports
-from strata.session import use_utc
+from strata.session import shared_dir, use_utc
 from strata.sources.tables import read_crawl_records
 from tests.oracle import assert_same
 
@@ -28,6 +28,7 @@ def test_matches_reference_sql(spark, data_root, scale, name, sql):
 @pytest.mark.parametrize("name", ["seller_price_changes", "discount_audit"])
 def test_repeated_files_change_nothing(spark, data_root, name):
     use_utc(spark)
+    shared_dir(spark)
     crawl = read_crawl_records(spark, os.path.join(data_root, "odd"))
     again = crawl.unionByName(crawl.withColumn("batch_id", F.col("batch_id") + 1000))
     once, twice = (getattr(price_reports, name)(c) for c in (crawl, again))
@@ -37,6 +38,7 @@ def test_repeated_files_change_nothing(spark, data_root, name):
 def crawl_of(spark, rows):
     """Records from (pid, crawled_at, selling_price, discount, category, seller)."""
     use_utc(spark)
+    shared_dir(spark)
     columns = ["pid", "crawled_at", "selling_price", "discount", "category", "seller"]
     others = ["title", "brand", "sub_category", "actual_price", "description", "average_rating", "out_of_stock",
               "product_details", "url", "images"]
