@@ -10,6 +10,8 @@ start inside its range, so an archive of any size is read in parallel and
 a damaged part costs only the records that it holds.
 
 Null pages have an empty payload.  A page without an id is never referred to.
+Repeated rows of one page are stored a record each, none referring to another.
+No pages give no archives, and no archives no records.
 """
 
 from __future__ import annotations
@@ -33,12 +35,19 @@ from strata.sources.tables import read_table
 #: Payloads of fewer bytes are stored again rather than referred to.
 LEAST_SHARED = 100
 SPLIT_BYTES = 64 << 20
+#: Archives with more ranges than this are read by as many tasks, several ranges each.
+MOST_TASKS = 100_000
 
 _MAGIC = b"\x1f\x8b\x08"
 _CHUNK = 1 << 20
 _PAGE = "urn:page:"
 
 
+def _store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path on it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+
+
 def _record(page: dict, date: str) -> bytes:
     payload, first = page["payload"], page["refers_to"]
     http = (
@@ -91,7 +100,7 @@ def write_archives(pages: DataFrame, folder: str, date: dt.datetime | None = Non
     )
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, top = fs.FileSystem.from_uri(folder)
+        store, top = _store(folder)
         store.create_dir(top, recursive=True)
         name, size, file = f"{uuid.uuid4().hex}.warc.gz", 0, None
         for batch in batches:
@@ -182,14 +191,14 @@ _PARSED = pa.schema(
 
 
 def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
-    """The records of archives, given their paths and sizes."""
+    """The records of archives, given their paths and sizes; each range of bytes is read by a task."""
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(split_bytes).cast("long"))
     ranges = archives.where("size > 0").select("path", "size", F.explode(starts).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                store, path = fs.FileSystem.from_uri(row["path"])
+                store, path = _store(row["path"])
                 with store.open_input_file(path) as file:
                     end = min(row["start"] + split_bytes, row["size"])
                     rows, held = [], 0
@@ -202,7 +211,9 @@ def read_archives(archives: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFr
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, _PARSED)
 
-    return ranges.repartition(F.col("path"), F.col("start")).mapInArrow(
+    # With a number given, adaptive execution doesn't merge the few bytes that name the ranges.
+    tasks = min(max(ranges.count(), 1), MOST_TASKS)
+    return ranges.repartitionByRange(tasks, "path", "start").mapInArrow(
         read,
         "record_id string, record_type string, url string, refers_to string, digest string, "
         "http_length long, payload binary",

@@ -1,11 +1,13 @@
 """Operators that search or compare whole tables, against brute force and exact round trips."""
 
+import hashlib
 import os
 import random
 import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm import embedding_duplicates, near_duplicates, personal_data, secrets, warc
@@ -196,6 +198,34 @@ def test_archives_read_back_whole_at_any_split(spark, split):
     assert found["3"].payload == b"" and found["4"].payload.decode() == "\x1f\x8b\x08 é"
 
 
+def test_every_range_of_an_archive_has_its_own_task(spark):
+    pages = spark.range(400).selectExpr("id AS page_id", "'u' AS url", "sha2(string(id), 512) AS html").repartition(3)
+    archives = warc.write_archives(pages, f"{run_dir(spark, 'test')}/pages")
+    split = 10_000
+    tasks = warc.read_archives(archives, split).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == sum(-(-r["size"] // split) for r in archives.collect()) > 8
+    assert sum(r["count"] for r in tasks) == 400
+
+
+def test_archived_pages_equal_brute_force(spark, tmp_path):
+    long = "é" * 50  # 100 bytes
+    texts = ["", None, long, long, long[1:] + "x", long[1:] + "x", "x" * 100_000, "WARC/1.1\r\n\r\n" * 9, long, "x" * 100_000]
+    pages = [(20 - i, None if i % 2 else f"http://a/{i} b", text, "extra") for i, text in enumerate(texts)]
+    schema = "page_id long, url string, html string, digest string"
+    spark.createDataFrame(pages, schema).write.parquet(f"{tmp_path}/some/pages.parquet")
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/none/pages.parquet")
+    want = set()
+    for page, _, text, _ in pages:
+        payload = (text or "").encode()
+        first = min(p for p, _, t, _ in pages if (t or "") == (text or ""))
+        shared = len(payload) >= 100 and first != page
+        digest = hashlib.sha256(payload).hexdigest()
+        want.add((page, len(payload), digest, "revisit" if shared else "response", first if shared else None))
+    found = warc.archive_pages(spark, f"{tmp_path}/some").collect()
+    assert len(found) == len(pages) and {tuple(r) for r in found} == want
+    assert warc.archive_pages(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_one_whole_test_item_decides_and_short_answers_never_do(spark, tmp_path):
     items = [(1, "Which river flows through Cairo?"), (2, "yes"), (3, " ".join(f"w{i}" for i in range(30)))]
     spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
