@@ -129,6 +129,12 @@ def test_quality_scores_hold_on_unseen_labels(spark, data_root, odd):
     assert {r[0] for r in odd.select(quality_classifier.score_quality(odd, none)).collect()} == {0.5}
 
 
+def test_repeated_rows_teach_nothing_more(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.001/{t}.parquet") for t in ("documents", "labels"))
+    once, often = (quality_classifier.learn(d, labels, 40) for d in (docs, docs.union(docs).union(docs)))
+    assert np.array_equal(once.weights, often.weights) and np.array_equal(once.vectors, often.vectors)
+
+
 def test_factorisation_machine_sums_all_pairs():
     rows = [([float(i)] * quality_classifier.N_STATISTICS, [i, i + 1], [0.6, 0.8]) for i in range(40)]
     model = quality_classifier.fit(rows, [i % 2 for i in range(40)])
