@@ -138,7 +138,7 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Factorisa
 
     ``labels`` has doc_id and quality.  Where a document has several labels,
     the largest counts, and of several rows with one id that with the smallest
-    text, so at most ``sample`` rows reach the driver.
+    inputs, so at most ``sample`` rows reach the driver.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -169,9 +169,9 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Factorisa
     found = (
         docs.select("doc_id", "text", "n_chars")
         .join(F.broadcast(chosen), "doc_id")
+        .select("doc_id", "quality", extract("text", "n_chars").alias("x"))
         .groupBy("doc_id", "quality")
-        .agg(F.min(F.struct("text", "n_chars")).alias("doc"))
-        .select("doc_id", "quality", extract("doc.text", "doc.n_chars").alias("x"))
+        .agg(F.min("x").alias("x"))
         .toArrow()
         .sort_by("doc_id")
     )
