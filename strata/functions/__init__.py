@@ -8,6 +8,7 @@ from strata.functions.parsing import (
     parse_timestamp,
     parse_crawl_time,
     discount_pct,
+    first_price,
     TRUTHY_TOKENS,
     CRAWL_TIME_FORMAT,
 )
@@ -31,6 +32,7 @@ __all__ = [
     "parse_timestamp",
     "parse_crawl_time",
     "discount_pct",
+    "first_price",
     "TRUTHY_TOKENS",
     "CRAWL_TIME_FORMAT",
     "normalize_key",

@@ -62,3 +62,8 @@ def parse_timestamp(c: Column | str, fmt: str) -> Column:
 def parse_crawl_time(c: Column | str) -> Column:
     """Crawl time in ``dd/MM/yyyy, HH:mm:ss`` (UTC session); anything else is NULL."""
     return parse_timestamp(c, CRAWL_TIME_FORMAT)
+
+
+def first_price(c: Column | str) -> Column:
+    """The first number in a price text, thousands commas dropped: 1499 for ``'Rs. 1,499'`` and ``'1,499-1,999'``."""
+    return F.replace(F.regexp_extract(_col(c), r"[0-9][0-9,]*(\.[0-9]+)?", 0), F.lit(",")).try_cast("double")

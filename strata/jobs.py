@@ -21,7 +21,21 @@ from strata.clock import UTC
 from strata.functions import repair_garbled
 from strata.operators import quality
 from strata.plans import suspect_prices as suspects
-from strata.plans import analytics, change_feed, checks, incremental, layers, price_reports, refresh, reports, snapshots, star_schema
+from strata.plans import product_master as master
+from strata.plans import (
+    analytics,
+    change_feed,
+    checks,
+    incremental,
+    layers,
+    price_reports,
+    refresh,
+    reports,
+    restatement,
+    snapshots,
+    star_schema,
+    upload_check,
+)
 from strata.session import run_dir, shared_dir, use_utc
 from strata.sources import catalog, exports, sinks
 from strata.sources.releases import Releases
@@ -348,6 +362,32 @@ def category_price_index(spark: SparkSession, root: str) -> DataFrame:
     return price_reports.category_price_index(read_crawl_records(spark, root))
 
 
+def product_master(spark: SparkSession, root: str) -> DataFrame:
+    """One master record per real product; records without any product key go to a quarantine dataset."""
+    use_utc(spark)
+    crawl = read_crawl_records(spark, root)
+    base = run_dir(spark, "product_master")
+    master.without_key(crawl).write.parquet(f"{base}/quarantine")
+    master.product_master(crawl).write.parquet(f"{base}/products")
+    return spark.read.parquet(f"{base}/products")
+
+
+def restate_prices(spark: SparkSession, root: str) -> DataFrame:
+    """The stored daily layers with prices read by their first number; returns the effect per brand."""
+    use_utc(spark)
+    releases = Releases(spark, run_dir(spark, "restate_prices"))
+    releases.write(_daily_bronze(spark, root), "bronze", "daily", dated=True)
+    bronze = releases.written("bronze", "daily")
+    if not bronze:  # no file has landed
+        return restatement.restatement_effect(_daily_silver(spark, root))
+    releases.write(layers.to_silver(releases.read_folders("bronze", bronze), NOW), "silver", "daily", dated=True)
+    silver = releases.read_folders("silver", bronze)
+    releases.write(layers.brand_summary(silver, NOW), "gold_brand_summary", "daily")
+    stored = {"bronze": bronze, "silver": bronze, "gold_brand_summary": {None: "daily"}}
+    releases.publish(stored, since=releases.release())
+    return restatement.restate_prices(releases, "restated")
+
+
 def repair_garbled_text(spark: SparkSession, root: str) -> DataFrame:
     """Crawl records with text mended that was read in the wrong encoding, written as input for bronze."""
     crawl = read_crawl_records(spark, root)
@@ -518,6 +558,14 @@ def raw_folder_to_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(bronze.schema).parquet(f"{base}/bronze").where(F.col("ingestion_date") == F.lit(AS_OF))
 
 
+def upload_crawl_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every uploaded record compared with what the crawler had last seen of its product by then."""
+    use_utc(spark)
+    shared_dir(spark)
+    uploads = exports.scan_exports(read_export_files(spark, root))
+    return upload_check.upload_differences(uploads, read_crawl_records(spark, root))
+
+
 def transcode_exports(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite each export as UTF-8 CSV with snake-case headers; return the files read back."""
     path = f"{run_dir(spark, 'transcode_exports')}/utf8"
