@@ -28,7 +28,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from strata.session import run_dir
 from strata.sources.tables import read_table
@@ -41,34 +40,14 @@ DEPTH = 2
 DIVERGENCE = 0.02
 #: How many observations the shorter state's distribution counts for.
 SMOOTHING = 5.0
-#: Words that a worker reads, and runs that it counts, at a time.
-READ, HELD = 100_000, 2_000_000
+#: Bytes of text that a worker reads, and runs that it counts, at a time.
+READ, HELD = 1 << 20, 2_000_000
 #: Numbers of 64 bits in a filter of runs.
 FILTER = 1 << 21
 
-#: The token after a text's last word; no word has a space.
-END = b" "
-_END = np.uint64(xxh3_64_intdigest(END))
-_LOWER = bytes(range(256)).lower()
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").translate(_LOWER).split()
-
-
-def read_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Hashes of the tokens of some texts, after the end before them, and where each text ends."""
-    tokens, ends = [END], []
-    for i, text in enumerate(texts, 1):
-        tokens += words_of(text.as_py())
-        ends.append(len(tokens))
-        tokens.append(END)
-        if len(tokens) > READ or i == len(texts):
-            yield np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens)), np.array(ends)
-            tokens, ends = [END], []
-
-
 def extend(state: np.ndarray, word: np.ndarray) -> np.ndarray:
     """The hash of a run from that of its state, which is 0 for the root, and its last word's."""
     run = state * _MIX + word
@@ -77,6 +56,72 @@ def extend(state: np.ndarray, word: np.ndarray) -> np.ndarray:
     return run ^ run >> np.uint64(29)
 
 
+_ZERO = np.zeros(1, np.uint64)
+#: The token after a text's last word.
+_END = extend(_ZERO, _ZERO + 1)[0]
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8) + np.uint64(2)
+#: A number for each byte, the same for both cases of A-Z.
+_BYTES = extend(extend(_ZERO, _LOWER), _LOWER)
+_IS_SPACE = np.isin(np.arange(256), [*b" \t\n\v\f\r"])
+_BASE = 0xD6E8FEB86659FD93
+
+
+def _powers(base: int) -> np.ndarray:
+    """The powers of an odd number from 0 to READ, modulo 2 ** 64."""
+    return np.multiply.accumulate(np.append(np.uint64(1), np.full(READ, base, np.uint64)))
+
+
+_UP, _DOWN = _powers(_BASE), _powers(pow(_BASE, -1, 1 << 64))
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each word of a text, a polynomial of its bytes.
+
+    It is the difference of two running sums over all bytes, so words can have
+    any length.
+    """
+    hashes, total = np.zeros(len(starts), np.uint64), _ZERO
+    parts = range(0, len(data), READ)
+    for at in parts:
+        part = data[at : at + READ]
+        terms = _BYTES[part] * _UP[: len(part)] * np.uint64(pow(_BASE, at, 1 << 64))
+        sums = np.append(total, terms).cumsum(dtype=np.uint64)
+        first, last = np.searchsorted(starts, [at, at + len(part)])
+        hashes[first:last] -= sums[starts[first:last] - at]
+        first, last = np.searchsorted(ends, [at, at + len(part)], "right")
+        hashes[first:last] += sums[ends[first:last] - at]
+        total = sums[-1:]
+    # A word's hash doesn't depend on where it starts.
+    back = np.array([pow(_BASE, -at, 1 << 64) for at in parts], np.uint64)
+    return hashes * _DOWN[starts % READ] * back[starts // READ]
+
+
+def read_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the tokens of some texts, after the end before them, and where each text ends."""
+    if not len(texts):
+        return
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    offsets, data = texts.buffers()[1:]
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + READ, "right")) - 1)
+        own, edges = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        outside = np.concatenate([[True], _IS_SPACE[own], [True]])
+        edge = np.zeros(len(own) + 1, bool)
+        edge[edges] = True
+        starts = np.flatnonzero(~outside[1:-1] & (outside[:-2] | edge[:-1]))
+        ends = np.flatnonzero(~outside[1:-1] & (outside[2:] | edge[1:])) + 1
+        text_ends = np.searchsorted(starts, edges[1:]) + np.arange(1, last - first + 1)
+        tokens = np.full(len(starts) + last - first + 1, _END)
+        is_word = np.ones(len(tokens), bool)
+        is_word[0] = is_word[text_ends] = False
+        tokens[is_word] = hash_words(own, starts, ends)
+        yield tokens, text_ends
+        first = last
+
+
 def _extended(state: Column | str, word: Column | str) -> Column:
     @F.arrow_udf("bigint")
     def extended(states: pa.Array, words: pa.Array) -> pa.Array:
@@ -135,7 +180,9 @@ def count_runs(docs: DataFrame, length: int, repeated=None) -> DataFrame:
         def flush() -> pa.RecordBatch:
             states, words, runs = np.concatenate([*held, np.zeros((3, 0), np.uint64)], axis=1)
             held.clear()
-            _, first, n = np.unique(runs, return_index=True, return_counts=True)
+            order = np.argsort(runs)
+            first = np.flatnonzero(np.diff(runs[order], prepend=~runs[order][:1]))
+            n, first = np.diff(first, append=len(runs)), order[first]
             columns = [states[first].view(np.int64), words[first].view(np.int64), n]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, pa.int64()) for c in columns], names=["state", "word", "n"]
@@ -171,14 +218,14 @@ def _written(table: DataFrame, folder: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
-def longer_states(counts: DataFrame, shorter: DataFrame, folder: str) -> DataFrame:
-    """The repeated runs with a next word, and what their states make of that word.
+def longer_states(counts: DataFrame, shorter: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The repeated runs with a next word, and the kept ones among their states.
 
     ``shorter`` has the runs one word shorter: run, suffix (the run without its
     first word), n, alone (the last word's own probability) and gain (the log10
-    probability after the run's state, less that of the word alone).  Returns
-    the same columns, and state, total, left (log10 of what the state leaves to
-    its shorter one; null if it isn't kept) and more (the gain over that).
+    probability after the run's state, less that of the word alone).  The runs
+    have the same columns, and more (the gain over what the shorter state gives);
+    the kept states have run, n and left (log10 of what they leave to the shorter one).
     """
     states = (
         counts.groupBy("state")
@@ -199,31 +246,33 @@ def longer_states(counts: DataFrame, shorter: DataFrame, folder: str) -> DataFra
         f"{folder}/found",
     )
     saved = F.sum(F.col("n") * F.log(F.col("found") / before)) + F.first(others * F.log("rest"))
-    kept = (
+    kept = _written(
         runs.groupBy("state")
         .agg(saved.alias("saved"), F.first("total").alias("total"), F.first("rest").alias("rest"))
         .where(F.col("saved") >= DIVERGENCE * F.col("total"))
-        .select("state", F.log10("rest").alias("left"))
+        .select(F.col("state").alias("run"), F.col("total").alias("n"), F.log10("rest").alias("left")),
+        f"{folder}/kept",
     )
     gain = F.when(F.col("left").isNull(), F.col("shorter")).otherwise(F.log10(F.col("found") / F.col("alone")))
-    level = runs.join(kept, "state", "left").select(
-        "run", "suffix", "n", "alone", gain.alias("gain"), "state", "total", "left",
+    level = runs.join(kept.select(F.col("run").alias("state"), "left"), "state", "left").select(
+        "run", "suffix", "n", "alone", gain.alias("gain"),
         F.coalesce(gain - F.col("shorter") - F.col("left"), F.lit(0.0)).alias("more"),
     )
-    return _written(level, f"{folder}/runs")
+    return _written(level, f"{folder}/runs"), kept
 
 
 def grow_tree(training: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
     """The terms of the training texts' suffix tree, and their tokens, all and distinct.
 
     Terms are run, n (how often it occurs), known (1 for a word), base (a word's
-    log10 count, plus one) and gain.
+    log10 count, plus one) and gain.  A run can have two: as a run and as a state.
     """
-    words = _written(count_runs(training, 1), f"{folder}/words")
+    words = count_runs(training, 1).select(_extended("state", "word").alias("run"), "state", "n")
+    words = _written(words, f"{folder}/words")
     total, distinct = words.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
     level = words.select(
-        _extended("state", "word").alias("run"),
+        "run",
         F.col("state").alias("suffix"),
         "n",
         ((F.col("n") + 1) / (total + distinct + 1)).alias("alone"),
@@ -236,22 +285,18 @@ def grow_tree(training: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
         # Runs that occur once tell nothing about the next time.
         counts = count_runs(training, length, repeated).where("n > 1")
         counts = _written(counts, f"{folder}/{length}/counts")
-        level = longer_states(counts, level, f"{folder}/{length}")
-        left = level.where("left IS NOT NULL").groupBy("state").agg(F.first("total"), F.first("left"))
-        for found in (level.select("run", "n", "more"), left):
+        level, kept = longer_states(counts, level, f"{folder}/{length}")
+        for found in (level.select("run", "n", "more"), kept):
             terms = terms.union(found.toDF("run", "n", "gain").select("run", "n", F.lit(0), none, "gain"))
         repeated.unpersist()
-    terms = terms.groupBy("run").agg(
-        F.max("n").alias("n"), *[F.sum(c).alias(c) for c in ("known", "base", "gain")]
-    )
-    return _written(terms, f"{folder}/terms"), total, distinct
+    return terms, total, distinct
 
 
 class CommonTerms:
     """The terms of common runs, and a filter of all others that have any."""
 
     def __init__(self, common: DataFrame, others: DataFrame):
-        found = common.toArrow()
+        found = common.groupBy("run").agg(*[F.sum(c).alias(c) for c in ("known", "base", "gain")]).toArrow()
         runs = found["run"].to_numpy().view(np.uint64)
         order = np.argsort(runs)
         # A last run that no other exceeds, so that each search ends at one.

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -147,6 +148,30 @@ def test_factorisation_machine_sums_all_pairs():
     assert abs(model.margin(at, x)[0] - (model.bias + model.weights[at] @ x + pairs)) < 1e-9
 
 
+END = b" "  # no word has a space
+
+
+def words_of(text):
+    return (text or "").encode().lower().split()
+
+
+@pytest.mark.parametrize("size", [5, 64, 1 << 20])
+def test_tokens_are_told_apart_by_their_words_alone(monkeypatch, size):
+    monkeypatch.setattr(language_model, "READ", size)
+    texts = ["a bc", None, "", " Bc\x1f\tA\x0b", "cb", "ünï\u00a0x é", "long" * 50 + " a", "x", "a", " \n ", "LONG" * 50, "É a"]
+    found = {}
+    for array in (pa.array(texts), pa.array(["gone", *texts])[1:]):
+        hashes, n_texts = [], 0
+        for tokens, ends in language_model.read_tokens(array):
+            hashes += tokens[1:].tolist()
+            n_texts += len(ends)
+        split = [word for text in texts for word in [*words_of(text), END]]
+        assert len(hashes) == len(split) and n_texts == len(texts)
+        for word, number in zip(split, hashes):
+            assert found.setdefault(word, number) == number
+    assert len({*found.values()}) == len(found)
+
+
 def test_language_model_prefers_words_in_learned_order(spark, odd):
     train = spark.createDataFrame([(i, "the cat sat on the mat " * 9) for i in range(20)], "doc_id long, text string")
     texts = [(7, "the cat sat"), (8, "sat the cat the"), (9, "xqz vvk")]
@@ -164,7 +189,7 @@ def test_base_scores_equal_brute_force_and_states_beat_them(spark, data_root, mo
     monkeypatch.setattr(language_model, "COMMON", 1e-4)
     root = os.path.join(data_root, "sf0.001")
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{root}/documents.parquet").collect()}
-    split = {i: [*language_model.words_of(t), language_model.END] for i, t in texts.items()}
+    split = {i: [*words_of(t), END] for i, t in texts.items()}
     learned = {i for i in split if zlib.crc32(str(i).encode()) % 7 != 2}
     counts = Counter(w for i in learned for w in split[i])
     total, distinct = sum(counts.values()), len(counts)
@@ -212,7 +237,7 @@ def assert_scores_equal_definition(spark, texts, learned):
     """Score all texts with a model of the first ones, and return its definition."""
     docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r for r in language_model.score_texts(docs, docs.where(f"doc_id < {learned}")).collect()}
-    split = [[language_model.END, *language_model.words_of(t), language_model.END] for t in texts]
+    split = [[END, *words_of(t), END] for t in texts]
     gain, alone, size = tree_by_definition(split[:learned])
     for i, text in enumerate(split):
         states = [tuple(text[max(0, at - language_model.DEPTH) : at]) for at in range(1, len(text))]
@@ -234,7 +259,7 @@ def test_suffix_tree_distributions_sum_to_one(spark):
     words = [*"abcd", "unseen"]
     texts = ["a b a c a b a b d " * 20, *map(" ".join, itertools.product(words, repeat=3))]
     gain, alone, size = assert_scores_equal_definition(spark, texts, 1)
-    symbols = [language_model.END, *(w.encode() for w in words)]
+    symbols = [END, *(w.encode() for w in words)]
     assert sum(gain((x,), b"b") != 0 for x in symbols) > 1
     assert sum(gain((x, y), b"b") != gain((y,), b"b") for x in symbols for y in symbols) > 1
     for state in itertools.product(symbols, repeat=2):
