@@ -5,7 +5,7 @@ import tempfile
 
 from strata.operators.projection import normalize_headers
 from strata.plans import layers
-from strata.sources import csv_files, sinks
+from strata.sources import csv_files, exports, sinks
 from strata.sources.catalog import create_database, register_csv_table
 
 
@@ -57,10 +57,12 @@ def test_transcode_round_trip(spark):
 def test_register_csv_table(spark):
     base = tempfile.mkdtemp(prefix="strata-csv-")
     write_latin1_file(f"{base}/raw")
+    exports.transcode_files(exports.read_folder(spark, f"{base}/raw"), f"{base}/utf8")
     create_database(spark, "csv_raw_test", f"{base}/wh")
     for _ in range(2):
-        register_csv_table(spark, "csv_raw_test", "raw_data", f"{base}/raw")
+        register_csv_table(spark, "csv_raw_test", "raw_data", f"{base}/utf8", ["pid", "brand"])
     assert spark.table("csv_raw_test.raw_data").count() == 3
+    assert {tuple(r) for r in spark.table("csv_raw_test.raw_data").collect()} == {("P1", "Café"), ("P2", "B2"), ("P3", "B3")}
 
 
 def test_rerun_replaces_only_its_date(spark):
