@@ -28,6 +28,24 @@ def test_incremental_bronze_equals_daily(spark, root):
     assert_same(jobs.bronze_incremental_restart(spark, root), root, layers.DAILY_BRONZE_SQL)
 
 
+def test_a_step_ingests_a_file_of_every_date(spark, root):
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    base = tempfile.mkdtemp(prefix="strata-files-")
+    paths = (f"{base}/bronze", f"{base}/progress")
+    incremental.ingest_landed_files(spark, crawl, landing, *paths, max_files=3)
+    first = landing.orderBy("landed_at", "batch_id").limit(3)
+    assert sorted(r[0] for r in spark.read.parquet(paths[1]).select("batch_id").collect()) == sorted(
+        r[0] for r in first.select("batch_id").collect()
+    )
+    stored, daily = spark.read.parquet(paths[0]).drop("batch_id"), layers.daily_bronze(crawl, first)
+    assert stored.exceptAll(daily).count() == daily.exceptAll(stored).count() == 0
+    rest = landing.join(first.select("batch_id"), "batch_id", "left_anti")
+    most = rest.groupBy("run_date").count().agg(F.max("count")).first()[0]
+    assert incremental.ingest_landed_files(spark, crawl, landing, *paths) == most < rest.count()
+    assert incremental.ingest_landed_files(spark, crawl, landing, *paths) == 0
+    assert_same(spark.read.parquet(paths[0]).select(*schemas.BRONZE_COLUMNS), root, layers.DAILY_BRONZE_SQL)
+
+
 def test_incremental_gold_equals_snapshot_gold(spark, root):
     assert_same(jobs.incremental_gold_brand(spark, root), root, layers.SNAPSHOT_GOLD_BRAND_SQL)
 
