@@ -18,9 +18,9 @@ from pyspark.sql.types import StructType
 from strata.functions import normalize_key, parse_crawl_time
 from strata.plans import snapshots
 from strata.plans.layers import type_raw
-from strata.sources import sinks
+from strata.sources import runs
 
-VOLUME_SCHEMA = "crawl_date date, category_norm string, records long, products long"
+VOLUME_SCHEMA = "crawl_date date, category_norm string, pid string, records long"
 
 
 def read_crawl_stream(
@@ -59,37 +59,30 @@ def start_crawl_volume(
 ) -> StreamingQuery:
     """Count records and products per crawl day and category, however late they arrive.
 
-    Spark's state store remembers each day's products, so a micro-batch brings
-    its own records and the products that are new on their day, and costs what
-    its own rows do.  It writes what they add to the totals as the partition of
-    its batch id; a replay overwrites the same partition, so nothing is counted
-    twice.  State is kept for good, as late rows may belong to any day: for
-    long histories, use the RocksDB state store.
+    A micro-batch adds how many records each product has per day and category,
+    as the run of its batch id (see :mod:`strata.sources.runs`).  It costs what
+    its own rows do, and a replay replaces its run, so nothing is counted twice.
     """
-    rows = crawl_volume_rows(stream)
-    products = rows.where(F.col("pid").isNotNull()).dropDuplicates(["crawl_date", "category_norm", "pid"])
-    one = lambda df, records, products: df.select(
-        "crawl_date", "category_norm", F.lit(records).alias("records"), F.lit(products).alias("products")
-    )
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        added = batch.groupBy("crawl_date", "category_norm").agg(
-            F.sum("records").alias("records"), F.sum("products").alias("products")
-        )
-        sinks.write_snapshot(added.withColumn("batch_id", F.lit(batch_id)), f"{out_path}/added", partition_by="batch_id")
+        counted = _add_up(batch.withColumn("records", F.lit(1)))
+        runs.write_run(counted, f"{out_path}/counts", batch_id, _add_up)
 
-    both = one(rows, 1, 0).unionByName(one(products, 0, 1))
-    writer = both.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
+    writer = crawl_volume_rows(stream).writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("crawl_date", "category_norm", "pid").agg(F.sum("records").alias("records"))
+
+
 def read_crawl_volume(spark: SparkSession, out_path: str) -> DataFrame:
     """The totals of all micro-batches so far."""
     # Declared, as batches without readable crawl times leave no file to infer from.
-    added = spark.read.schema(VOLUME_SCHEMA).parquet(f"{out_path}/added")
-    return added.groupBy("crawl_date", "category_norm").agg(
-        F.sum("records").alias("records"), F.sum("products").alias("products")
+    counts = _add_up(runs.read_runs(spark, f"{out_path}/counts", VOLUME_SCHEMA))
+    return counts.groupBy("crawl_date", "category_norm").agg(
+        F.sum("records").alias("records"), F.count("pid").alias("products")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.plans import snapshots
+from strata.sources import runs
 from strata.sources.tables import read_crawl_records, read_landing_batches
 from strata.streaming import crawl_stream
 from tests.oracle import assert_same
@@ -58,3 +59,10 @@ def test_restart_resumes_without_loss_or_double_count(spark, root):
     assert_same(
         crawl_stream.read_current_products(spark, f"{base}/current"), root, snapshots.CURRENT_PRODUCTS_SQL
     )
+
+
+def test_live_runs_hold_every_write_once():
+    assert runs.live_runs(0, 6) == [6, 5, 4, 3, 2, 1, 0]
+    assert runs.live_runs(0, 7) == [7]
+    assert runs.live_runs(0, 73) == [73, 72, 71, 63]
+    assert runs.live_runs(0, -1) == []
