@@ -17,7 +17,7 @@ from strata.functions import normalize_key
 from strata.operators.aggregates import conditional_count
 from strata.operators.history import latest_state, status_changes, value_versions
 from strata.operators.quality import bronze_suite, run_checks
-from strata.sources import sinks
+from strata.sources import runs, sinks
 from strata.sources.tables import read_if_present
 from strata.plans.layers import (
     DAILY_BRONZE_SQL,
@@ -271,35 +271,28 @@ def pid_bucket(buckets: int) -> Column:
 
 
 def upsert_current(
-    spark,
     incoming: DataFrame,
     table_path: str,
+    number: int,
     buckets: int = 64,
     file_col: str | None = None,
 ) -> None:
     """Merge current-state rows into the current product table at ``table_path``.
 
-    The table is partitioned by a hash bucket of pid; only buckets holding an
-    incoming pid are read, merged (:func:`combine_current`) and replaced by a
-    dynamic partition overwrite.  The merged rows are checkpointed first, so
-    the write never reads the files it replaces.  Merging the same rows again
-    changes nothing.
+    Upserts are numbered from 0.  Each adds its rows as a run (see
+    :mod:`strata.sources.runs`) of at most ``buckets`` files, so it costs what it
+    brings and not what the table holds.  Runs are combined by
+    :func:`combine_current`, so merging the same rows again changes nothing.
     """
-    staged = incoming.withColumn("bucket", pid_bucket(buckets)).checkpoint(eager=True)
-    merged = staged.drop("bucket")
-    existing = read_if_present(spark, table_path)
-    if existing is not None:
-        # At most ``buckets`` numbers; as literals they prune the scan.
-        touched = [r["bucket"] for r in staged.select("bucket").distinct().collect()]
-        existing = existing.where(F.col("bucket").isin(touched)).drop("bucket")
-        merged = combine_current(existing, merged, file_col=file_col)
-    merged = merged.withColumn("bucket", pid_bucket(buckets)).checkpoint(eager=True)
-    sinks.write_snapshot(merged, table_path, partition_by="bucket")
+    merge = lambda rows: combine_current(rows, file_col=file_col).coalesce(buckets)
+    runs.write_run(incoming.coalesce(buckets), table_path, number, merge)
 
 
 def read_current(spark, table_path: str) -> DataFrame:
-    """The current product table without its bucket column."""
-    return spark.read.parquet(table_path).select("pid", *CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen")
+    """The current product table: the latest row of each product over all upserts."""
+    rows = runs.read_runs(spark, table_path)
+    table = combine_current(rows, file_col="batch_id" if "batch_id" in rows.columns else None)
+    return table.select("pid", *CURRENT_PRODUCT_COLUMNS, "first_seen", "last_seen")
 
 
 def extend_price_history(

@@ -102,18 +102,17 @@ def start_current_products(
     """Upsert the current product table from each micro-batch of crawl records.
 
     Records are joined to their file's run date (a stream-static join),
-    typed, reduced per pid within the batch, and merged into the table,
-    which is partitioned by a hash bucket of pid: only buckets the batch
-    touches are read, merged and replaced.  The merge is max/min based, so
-    repeated rows, re-delivered files, late rows and replayed batches change
-    nothing beyond the true latest state.
+    typed, reduced per pid within the batch, and merged into the table as the
+    upsert of the batch's id.  The merge is max/min based, so repeated rows,
+    re-delivered files, late rows and replayed batches change nothing beyond
+    the true latest state.
     """
     files = landing.select("batch_id", "run_date")
     typed = type_raw(stream.join(files, "batch_id"), F.col("run_date"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         incoming = snapshots.current_products(batch, file_col="batch_id")
-        snapshots.upsert_current(batch.sparkSession, incoming, table_path, buckets, file_col="batch_id")
+        snapshots.upsert_current(incoming, table_path, batch_id, buckets, file_col="batch_id")
 
     writer = typed.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

@@ -61,6 +61,23 @@ def test_restart_resumes_without_loss_or_double_count(spark, root):
     )
 
 
+def test_micro_batches_add_runs_that_are_merged_now_and_then(spark, root):
+    crawl, landing = read_crawl_records(spark, root), read_landing_batches(spark, root)
+    base = tempfile.mkdtemp(prefix="strata-stream-")
+    crawl.repartition(11, "_id").write.parquet(f"{base}/landing")
+    stream = lambda: crawl_stream.read_crawl_stream(spark, f"{base}/landing", crawl.schema, max_files_per_trigger=1)
+    crawl_stream.start_crawl_volume(stream(), f"{base}/volume", f"{base}/ck_volume").awaitTermination()
+    crawl_stream.start_current_products(stream(), landing, f"{base}/current", f"{base}/ck_current").awaitTermination()
+    assert_same(crawl_stream.read_crawl_volume(spark, f"{base}/volume"), root, crawl_stream.CRAWL_VOLUME_SQL)
+    current = crawl_stream.read_current_products(spark, f"{base}/current")
+    assert_same(current, root, snapshots.CURRENT_PRODUCTS_SQL)
+    # The second batch added its own products only; the eighth merged those of all before it.
+    pids = lambda run: spark.read.parquet(f"{base}/current/run={run}").select("pid")
+    brought = landing.join(spark.read.parquet(f"{base}/landing"), "batch_id").select("pid").dropna().distinct().count()
+    assert pids(1).count() < pids(7).count() <= brought
+    assert pids(7).distinct().count() == pids(7).count()
+
+
 def test_live_runs_hold_every_write_once():
     assert runs.live_runs(0, 6) == [6, 5, 4, 3, 2, 1, 0]
     assert runs.live_runs(0, 7) == [7]
