@@ -4,7 +4,8 @@ A text is cut into pre-tokens, and each distinct pre-token is merged once per
 worker.  A short pre-token keeps its parts and the merge ranks of adjacent
 parts in two contiguous lists: the lowest rank is found by a scan, its boundary
 deleted, and the two neighbouring ranks refreshed.  Long pre-tokens, where
-repeated scans would be quadratic, take the same merges from a heap.
+repeated scans would be quadratic, take the same merges from a heap.  Ids are
+kept as the bytes of 32-bit numbers, so those of a text are joined, not listed.
 
 A null or empty text has no ids; no ids decode to the empty text.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 import heapq
 import json
 import os
-from itertools import chain
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +95,7 @@ class BytePairs:
         ]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.bytes_of |= {i: token.encode() for token, i in self.special.items()}
+        self.special = {token: array("i", [i]).tobytes() for token, i in self.special.items()}
         self.split = regex.compile(PRE_TOKEN).findall
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")").split
@@ -102,11 +104,11 @@ class BytePairs:
     def __reduce__(self):
         return BytePairs, (self.definition,)
 
-    def _merge(self, pre_token: str) -> tuple[int, ...]:
+    def _merge(self, pre_token: str) -> bytes:
         letters = pre_token.encode("utf-8", "replace")
-        return tuple(self._scan(letters) if len(letters) <= SHORT else self._heap(letters))
+        return array("i", self._scan(letters) if len(letters) <= SHORT else self._heap(letters)).tobytes()
 
-    def _spaced(self, word: str) -> tuple[int, ...]:
+    def _spaced(self, word: str) -> bytes:
         """The ids of a word with the single space before it."""
         if word.isalpha():
             return self._merge(" " + word)  # letters are one pre-token
@@ -114,10 +116,10 @@ class BytePairs:
             raise _Spaces
         if word[:-1].isalpha():
             return self.words[word[:-1]] + self.pre_tokens[word[-1]]
-        return tuple(self._split_ids(" " + word))
+        return self._split_ids(" " + word)
 
-    def _split_ids(self, text: str):
-        return chain.from_iterable(map(self.pre_tokens.__getitem__, self.split(text)))
+    def _split_ids(self, text: str) -> bytes:
+        return b"".join(map(self.pre_tokens.__getitem__, self.split(text)))
 
     def _scan(self, letters: bytes) -> list[int]:
         size, rank_of = self.size, self.ranks.get
@@ -160,7 +162,11 @@ class BytePairs:
         return [p for p in parts if p >= 0]
 
     def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+        return self.encode_array(text).tolist()
+
+    def encode_array(self, text: str) -> np.ndarray:
+        """The ids of a text, as an array."""
+        ids: list[bytes] = []
         for piece in self.cut(text) if self.special else [text]:
             if piece in self.special:
                 ids.append(self.special[piece])
@@ -171,12 +177,11 @@ class BytePairs:
             try:
                 if words and start[-1:].isspace():
                     raise _Spaces
-                spaced = list(chain.from_iterable(map(self.words.__getitem__, words)))
-                ids.extend(self._split_ids(start))
-                ids.extend(spaced)
+                spaced = b"".join(map(self.words.__getitem__, words))
+                ids += self._split_ids(start), spaced
             except _Spaces:
-                ids.extend(self._split_ids(piece))
-        return ids
+                ids.append(self._split_ids(piece))
+        return np.frombuffer(b"".join(ids), np.int32)
 
     def decode(self, ids) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
@@ -199,8 +204,8 @@ def encode(vocabulary, text: Column | str) -> Column:
     def ids(texts: pa.Array) -> pa.Array:
         encoder, found, ends = vocabulary.value, [], [0]
         for text in texts:
-            own = encoder.encode(text.as_py() or "")
-            found.append(np.array(own, dtype=np.int32))
+            own = encoder.encode_array(text.as_py() or "")
+            found.append(own)
             ends.append(ends[-1] + len(own))
         values = np.concatenate(found) if found else np.empty(0, np.int32)
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))
