@@ -23,13 +23,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.session import run_dir
+from strata.session import WorkTables, freed_shuffles
 from strata.sources.tables import read_table
 
 #: The share of all training tokens from which a run is common: of each length, 1 / COMMON at most are.
@@ -42,6 +43,8 @@ DIVERGENCE = 0.02
 SMOOTHING = 5.0
 #: Bytes of text that a worker reads, and runs that it counts, at a time.
 READ, HELD = 1 << 20, 2_000_000
+#: The texts' rare runs meet their terms in so many turns, so that the disk holds one turn's shuffle at a time.
+TURNS = 8
 #: Numbers of 64 bits in a filter of runs.
 FILTER = 1 << 21
 
@@ -212,63 +215,69 @@ def count_runs(docs: DataFrame, length: int, repeated=None) -> DataFrame:
     )
 
 
-def _written(table: DataFrame, folder: str) -> DataFrame:
-    """The table, written and read again; columns of runs take half the space of a checkpoint."""
-    table.write.parquet(folder)
-    return table.sparkSession.read.schema(table.schema).parquet(folder)
-
-
-def longer_states(counts: DataFrame, shorter: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+def longer_states(
+    counts: DataFrame, shorter: DataFrame, tables: WorkTables, length: int
+) -> tuple[DataFrame, DataFrame]:
     """The repeated runs with a next word, and the kept ones among their states.
 
     ``shorter`` has the runs one word shorter: run, suffix (the run without its
     first word), n, alone (the last word's own probability) and gain (the log10
     probability after the run's state, less that of the word alone).  The runs
-    have the same columns, and more (the gain over what the shorter state gives);
-    the kept states have run, n and left (log10 of what they leave to the shorter one).
+    have more (the gain over what the shorter state gives), and the same columns
+    where longer ones follow; the kept states have run, n and left (log10 of what
+    they leave to the shorter one).
     """
-    states = (
+    counts = tables.write(counts, f"{length}/counts")
+    states = tables.write(
         counts.groupBy("state")
         .agg(F.sum("n").alias("listed"))
-        .join(shorter.select(F.col("run").alias("state"), "suffix", F.col("n").alias("total")), "state")
+        .join(shorter.select(F.col("run").alias("state"), "suffix", F.col("n").alias("total")), "state"),
+        f"{length}/states",
     )
-    others, all_of = F.col("total") - F.col("listed"), F.col("total") + SMOOTHING
-    before = F.col("alone") * F.pow(F.lit(10.0), "shorter")
-    runs = _written(
-        counts.join(states.withColumn("rest", (others + SMOOTHING) / all_of), "state")
+    last = length > DEPTH
+    runs = tables.write(
+        counts.join(states, "state")
         .select(
-            "state", "n", "total", "listed", "rest",
+            "state", "n", "total", "listed",
             _extended("state", "word").alias("run"),
             _extended("suffix", "word").alias("suffix"),
         )
         .join(shorter.select(F.col("run").alias("suffix"), "alone", F.col("gain").alias("shorter")), "suffix")
-        .withColumn("found", F.col("n") / all_of + F.col("rest") * before),
-        f"{folder}/found",
+        .drop(*["suffix"] * last),
+        f"{length}/found",
     )
-    saved = F.sum(F.col("n") * F.log(F.col("found") / before)) + F.first(others * F.log("rest"))
-    kept = _written(
+    tables.drop(f"{length}/counts", f"{length}/states")
+
+    others, all_of = F.col("total") - F.col("listed"), F.col("total") + SMOOTHING
+    rest = (others + SMOOTHING) / all_of
+    before = F.col("alone") * F.pow(F.lit(10.0), "shorter")
+    found = F.col("n") / all_of + rest * before
+    saved = F.sum(F.col("n") * F.log(found / before)) + F.first(others * F.log(rest))
+    kept = tables.write(
         runs.groupBy("state")
-        .agg(saved.alias("saved"), F.first("total").alias("total"), F.first("rest").alias("rest"))
+        .agg(saved.alias("saved"), F.first("total").alias("total"), F.first(rest).alias("rest"))
         .where(F.col("saved") >= DIVERGENCE * F.col("total"))
         .select(F.col("state").alias("run"), F.col("total").alias("n"), F.log10("rest").alias("left")),
-        f"{folder}/kept",
+        f"{length}/kept",
     )
-    gain = F.when(F.col("left").isNull(), F.col("shorter")).otherwise(F.log10(F.col("found") / F.col("alone")))
+    gain = F.when(F.col("left").isNull(), F.col("shorter")).otherwise(F.log10(found / F.col("alone")))
+    more = F.coalesce(gain - F.col("shorter") - F.col("left"), F.lit(0.0)).alias("more")
     level = runs.join(kept.select(F.col("run").alias("state"), "left"), "state", "left").select(
-        "run", "suffix", "n", "alone", gain.alias("gain"),
-        F.coalesce(gain - F.col("shorter") - F.col("left"), F.lit(0.0)).alias("more"),
+        "run", "n", more, *([] if last else ["suffix", "alone", gain.alias("gain")])
     )
-    return _written(level, f"{folder}/runs"), kept
+    level = tables.write(level, f"{length}/runs")
+    tables.drop(f"{length}/found")
+    return level, kept
 
 
-def grow_tree(training: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
+def grow_tree(training: DataFrame, tables: WorkTables) -> tuple[DataFrame, int, int]:
     """The terms of the training texts' suffix tree, and their tokens, all and distinct.
 
     Terms are run, n (how often it occurs), known (1 for a word), base (a word's
     log10 count, plus one) and gain.  A run can have two: as a run and as a state.
     """
     words = count_runs(training, 1).select(_extended("state", "word").alias("run"), "state", "n")
-    words = _written(words, f"{folder}/words")
+    words = tables.write(words, "words")
     total, distinct = words.agg(F.sum("n"), F.count("*")).first()
     total = total or 0
     level = words.select(
@@ -284,11 +293,10 @@ def grow_tree(training: DataFrame, folder: str) -> tuple[DataFrame, int, int]:
         repeated = training.sparkSession.sparkContext.broadcast(RunFilter(level.where("n > 1")))
         # Runs that occur once tell nothing about the next time.
         counts = count_runs(training, length, repeated).where("n > 1")
-        counts = _written(counts, f"{folder}/{length}/counts")
-        level, kept = longer_states(counts, level, f"{folder}/{length}")
+        level, kept = longer_states(counts, level, tables, length)
         for found in (level.select("run", "n", "more"), kept):
             terms = terms.union(found.toDF("run", "n", "gain").select("run", "n", F.lit(0), none, "gain"))
-        repeated.unpersist()
+        repeated.destroy()
     return terms, total, distinct
 
 
@@ -348,23 +356,30 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     Returns doc_id, n_tokens, n_known, train_tokens, base_score and score.
     """
     spark = docs.sparkSession
-    folder = run_dir(spark, "language-model")
-    terms, total, distinct = grow_tree(training, folder)
-    is_common = F.col("n") >= COMMON * total
-    rare = terms.where(~is_common & ((F.col("known") > 0) | (F.col("gain") != 0)))
-    model = spark.sparkContext.broadcast(CommonTerms(terms.where(is_common), rare))
-
-    scored = docs.select("doc_id", _score_texts(model, "text").alias("found")).select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"
-    )
-    scored = _written(scored, f"{folder}/scored")
-    sums = ("known", "base", "gain")
-    others = (
-        scored.select("row", F.explode("others").alias("run"))
-        .join(rare, "run")
-        .groupBy("row")
-        .agg(*[F.sum(c).alias(f"rare_{c}") for c in sums])
-    )
+    tables, sums = WorkTables(spark, "language-model"), ("known", "base", "gain")
+    with freed_shuffles(spark):
+        terms, total, distinct = grow_tree(training, tables)
+        is_common = F.col("n") >= COMMON * total
+        rare = terms.where(~is_common & ((F.col("known") > 0) | (F.col("gain") != 0)))
+        rare = tables.write(rare.select("run", *sums), "rare")
+        model = spark.sparkContext.broadcast(CommonTerms(terms.where(is_common), rare))
+        tables.drop("words", *[f"{length}/{x}" for length in range(2, DEPTH + 2) for x in ("runs", "kept")])
+
+        scored = docs.select("doc_id", _score_texts(model, "text").alias("found")).select(
+            F.monotonically_increasing_id().alias("row"), "doc_id", "found.*"
+        )
+        scored = tables.write(scored, "scored")
+        model.destroy()
+        runs = scored.select("row", F.explode("others").alias("run"))
+        others = []
+        for turn in range(TURNS):
+            due = F.pmod("run", F.lit(TURNS)) == turn
+            # A turn's share of the terms is small enough for a hash table in each task.
+            found = runs.where(due).join(rare.where(due).hint("shuffle_hash"), "run")
+            found = found.groupBy("row").agg(*[F.sum(c).alias(c) for c in sums])
+            others.append(tables.write(found, f"others/{turn}"))
+        tables.drop("rare")
+    others = reduce(DataFrame.union, others).groupBy("row").agg(*[F.sum(c).alias(f"rare_{c}") for c in sums])
     known, base, gain = (F.col(c) + F.coalesce(f"rare_{c}", F.lit(0.0)) for c in sums)
     base = base - F.col("n_tokens") * math.log10(total + distinct + 1)
     return scored.join(others, "row", "left").select(

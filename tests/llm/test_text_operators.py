@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from strata.llm import bpe, decontamination, language_model, quality_classifier, token_counts
+from strata.session import shared_dir
 
 SCHEMA = "doc_id long, text string, n_chars long, n_words string, ids string"
 
@@ -184,6 +185,19 @@ def test_language_model_prefers_words_in_learned_order(spark, odd):
     assert all(r.n_known == 0 and r.train_tokens == 0 and r.score == 0 for r in empty)
 
 
+def test_language_model_keeps_no_work_tables_or_shuffle_files(spark):
+    docs = spark.createDataFrame([(i, f"the cat sat on the mat {i % 7} " * 9) for i in range(40)], "doc_id long, text string")
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in f}
+    folder = os.path.join(shared_dir(spark), "strata")
+    before = {*os.listdir(folder)} if os.path.isdir(folder) else set(), shuffled()
+    scored = language_model.score_texts(docs, docs)
+    (own,) = {*os.listdir(folder)} - before[0]
+    assert {x for x in os.listdir(f"{folder}/{own}") if any(files for *_, files in os.walk(f"{folder}/{own}/{x}"))} == {"scored", "others"}
+    assert not shuffled() - before[1]
+    assert scored.count() == 40
+
+
 def test_base_scores_equal_brute_force_and_states_beat_them(spark, data_root, monkeypatch):
     # At this share most words are rare, so their counts are joined.
     monkeypatch.setattr(language_model, "COMMON", 1e-4)
