@@ -6,8 +6,8 @@ half as many hash evaluations as its length.  Documents that agree in a band of
 their signatures are candidates, and their full sets decide.
 
 Documents with equal sets count as one from the start.  Within a band's bucket,
-members are first compared with one leader, and again with other leaders while
-that finds many links.  What is left are members of different components.  In
+members are first compared with one leader, the member that meets most others in
+all its buckets, and again with random leaders while that finds many links.  What is left are members of different components.  In
 small buckets each pair of them is compared.  Members of crowded buckets, such as
 texts around a common passage, meet by their rarest shingles instead: two sets
 that are alike share one so early in the order of rarity that most other pairs
@@ -193,9 +193,10 @@ def link_texts(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
     """
     member = F.struct("doc_id", "n_shingles", "sketch")
     buckets = sets.select(F.explode("bands").alias("band"), member.alias("member"))
-    shared = buckets.groupBy("band").count().where("count > 1").select("band")
+    shared = buckets.groupBy("band").agg(F.count("*").alias("met")).where("met > 1")
     buckets = buckets.join(shared, "band").checkpoint()
-    involved = buckets.select("member.doc_id").distinct().checkpoint()
+    involved = buckets.groupBy("member.doc_id").agg(F.sum("met").alias("met")).checkpoint()
+    buckets = buckets.drop("met")
     texts = docs.select("doc_id", "text").join(involved, "doc_id", "left_semi").checkpoint()
 
     x, y = F.col("x"), F.col("y")
@@ -223,7 +224,11 @@ def link_texts(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
     while True:
         # Members with their components so far, where a bucket has several.
         if stars is None:
-            rooted = buckets.withColumn("root", F.col("member.doc_id"))
+            rooted = buckets.withColumn("root", F.col("member.doc_id")).join(
+                involved.withColumnRenamed("doc_id", "root"), "root"
+            )
+            # The text that near copies were made from meets more of them than any copy does.
+            order = F.struct(-F.col("met"), "root")
         else:
             rooted = (
                 buckets.join(stars, F.col("member.doc_id") == F.col("node"), "left")
@@ -232,7 +237,7 @@ def link_texts(docs: DataFrame, sets: DataFrame, words: int, percent: int) -> Da
             )
             mixed = rooted.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b"))
             rooted = rooted.join(mixed.where("a < b").select("band"), "band")
-        order = F.xxhash64("member.doc_id", F.lit(turn)) if turn else F.col("member.doc_id")
+            order = F.xxhash64("member.doc_id", F.lit(turn))
         leaders = rooted.groupBy("band").agg(
             F.min_by(F.struct("member", "root"), order).alias("leader")
         )

@@ -100,6 +100,30 @@ def test_a_large_group_that_is_not_alike_makes_few_pairs(spark):
     assert near_duplicates.rare_in_common(table, words=2, percent=80).count() < len(rows)
 
 
+def test_near_copies_of_one_text_are_compared_a_few_times_each(spark, monkeypatch):
+    rng = random.Random(8)
+    base = [f"w{j}" for j in range(150)]
+    rows = [(400, " ".join(base))]
+    for i in range(400):  # made-up copies that are alike to the text they come from, but seldom to each other
+        words = list(base)
+        for j in rng.sample(range(150), 2):
+            words[j] = f"x{rng.randrange(10**9)}"
+        rows.append((i, " ".join(words)))
+    compared, similar = spark.sparkContext.accumulator(0), near_duplicates.similar
+
+    @F.udf("boolean")
+    def tally(a, b):
+        compared.add(1)  # it takes both texts, so that it runs on pairs
+        return True
+
+    # The first leaders have to link most copies: otherwise each pair of the rest is compared.
+    monkeypatch.setattr(near_duplicates, "FEW", 0.5)
+    monkeypatch.setattr(near_duplicates, "similar", lambda a, b, *how: tally(a, b) & similar(a, b, *how))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("component_id = 0").count() == len(rows)
+    assert len(rows) <= compared.value + 1 < 10 * len(rows)
+
+
 def test_each_band_takes_values_of_different_hash_functions():
     taken, functions = near_duplicates.BAND_VALUES, near_duplicates._HASHES.shape[1]
     assert sorted(taken.ravel()) == list(range(2 * functions))
