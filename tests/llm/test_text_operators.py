@@ -269,6 +269,36 @@ def test_scores_equal_the_whole_tree_however_rare_its_runs(spark, monkeypatch, c
     assert_scores_equal_definition(spark, [*texts, "w1 unseen w2 w3"], 50)
 
 
+def test_workers_count_runs_in_small_parts(monkeypatch):
+    monkeypatch.setattr(language_model, "HELD", 2000)
+    random.seed(6)
+    texts = pa.array([" ".join(f"w{random.randrange(10**6)}" for _ in range(500)) for _ in range(40)])
+    made = []
+
+    class Texts:
+        """Runs what would run in a worker."""
+
+        select = groupBy = lambda self, *_: self
+        applyInArrow = lambda self, *_: made
+
+        def mapInArrow(self, count, _):
+            made.extend(count(iter([pa.RecordBatch.from_arrays([texts], ["text"])])))
+            return self
+
+    found = pa.Table.from_batches(language_model.count_runs(Texts(), range(1, 3), 9))
+    assert max(batch.num_rows for batch in made) <= language_model.PART
+    assert max(batch.nbytes for batch in made) < found.nbytes / 10
+    assert language_model.unpack(found, "words")[1].sum() == 40 * 501
+
+
+def test_keys_that_differ_in_their_last_bits_are_told_apart():
+    keys = np.array([5, 4, 1 << 63, 5, 6, 4, (1 << 63) + 1, 1 << 63], np.uint64)
+    order, first = language_model.groups_of(keys)
+    assert keys[order].tolist() == sorted(keys.tolist())
+    assert keys[order[first]].tolist() == sorted({*keys.tolist()})
+    assert all(len(x) == 0 for x in language_model.groups_of(keys[:0]))
+
+
 def test_suffix_tree_distributions_sum_to_one(spark):
     words = [*"abcd", "unseen"]
     texts = ["a b a c a b a b d " * 20, *map(" ".join, itertools.product(words, repeat=3))]
